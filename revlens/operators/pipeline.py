@@ -1,0 +1,173 @@
+"""Sales pipeline: the deal mart, bookings, win rate, coverage, aging, velocity and activity measures."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from revlens import config
+from revlens.functions.dates import in_years, lit_date, year_spine
+from revlens.functions.money import arr, ratio, zero_if_null
+from revlens.operators.arr import in_force_at_period_end
+
+DEAL_COLUMNS = ("opportunity_id", "created_at", "account_id", "account_name", "segment", "industry", "account_region",
+                "amount_usd", "pipeline_stage", "current_stage", "forecast_category", "next_step_date", "status",
+                "actual_close", "loss_reason", "sales_rep_id")
+
+
+def sales_opportunities(opps: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Deal mart: every opportunity whose account exists, with the account's attributes, values as stored."""
+    acc = accounts.select("account_id", "account_name", "segment", "industry",
+                          F.col("region").alias("account_region"))
+    return (opps.where(F.col("account_id").isNotNull()).join(acc, "account_id", "inner")
+            .select(*[F.col("amount").alias("amount_usd") if c == "amount_usd" else F.col(c) for c in DEAL_COLUMNS]))
+
+
+def _wins(pipeline: DataFrame, years) -> DataFrame:
+    """Deals with status exactly 'won' closed in one of `years`, tagged with the close year."""
+    return (pipeline.where((F.col("status") == "won") & in_years(F.col("actual_close"), years))
+            .withColumn("fiscal_year", F.year("actual_close")))
+
+
+def bookings(pipeline: DataFrame, years=config.YEARS) -> DataFrame:
+    """Won bookings, mean won deal and number of wins by close year."""
+    per_year = _wins(pipeline, years).groupBy("fiscal_year").agg(
+        F.sum("amount_usd").cast("decimal(22,2)").alias("bookings"),
+        F.avg("amount_usd").cast("double").alias("avg_deal"), F.count(F.lit(1)).alias("won_deals"))
+    return (year_spine(pipeline.sparkSession, years).join(per_year, "fiscal_year", "left")
+            .select("fiscal_year", "bookings", "avg_deal", F.coalesce("won_deals", F.lit(0)).alias("won_deals")))
+
+
+def win_rate(pipeline: DataFrame, years=config.YEARS) -> DataFrame:
+    """Won and lost deals by close year and won / (won + lost)."""
+    per_year = (pipeline.where(in_years(F.col("actual_close"), years))
+                .groupBy(F.year("actual_close").alias("fiscal_year"))
+                .agg(F.count_if(F.col("status") == "won").alias("won"),
+                     F.count_if(F.col("status") == "lost").alias("lost")))
+    return (year_spine(pipeline.sparkSession, years).join(per_year, "fiscal_year", "left")
+            .select("fiscal_year", F.coalesce("won", F.lit(0)).alias("won"), F.coalesce("lost", F.lit(0)).alias("lost"))
+            .withColumn("win_rate", ratio(F.col("won"), F.col("won") + F.col("lost"))))
+
+
+def open_deal_coverage(pipeline: DataFrame, as_of: date = config.AS_OF, fresh_days: int = config.FRESH_DAYS,
+                       target: float = config.BOOKINGS_TARGET) -> DataFrame:
+    """Open pipeline, fresh open pipeline (created within `fresh_days` of `as_of`) and their target coverage."""
+    fresh_from = F.date_sub(lit_date(as_of), fresh_days)
+    is_open = F.col("status") == "open"
+    sums = pipeline.agg(
+        F.sum(F.when(is_open, F.col("amount_usd"))).cast("decimal(22,2)").alias("open_amount"),
+        F.sum(F.when(is_open & (F.col("created_at") >= fresh_from), F.col("amount_usd")))
+        .cast("decimal(22,2)").alias("fresh_open_amount"))
+    return sums.select("open_amount", "fresh_open_amount",
+                       ratio(F.col("open_amount"), F.lit(float(target))).alias("raw_coverage"),
+                       ratio(F.col("fresh_open_amount"), F.lit(float(target))).alias("qualified_coverage"))
+
+
+def deal_age_buckets(pipeline: DataFrame, as_of: date = config.AS_OF, edges=config.AGE_EDGES) -> DataFrame:
+    """Every deal's age at `as_of` and its bucket: 0-e1 days, e1+1-e2 days, over e2 (upper edges inclusive)."""
+    e1, e2 = edges
+    age = F.datediff(lit_date(as_of), F.col("created_at"))
+    return pipeline.select(
+        "opportunity_id", "status", F.col("amount_usd").alias("amount"), age.cast("int").alias("age_days"),
+        F.when(age <= e1, f"0-{e1}d").when(age <= e2, f"{e1 + 1}-{e2}d").when(age.isNotNull(), f">{e2}d")
+        .alias("age_bucket"),
+        F.when(age <= e1, 1).when(age <= e2, 2).when(age.isNotNull(), 3).cast("int").alias("age_order"))
+
+
+def open_deal_aging(buckets: DataFrame) -> DataFrame:
+    """Open deal value, count and share of value per age bucket, in bucket order (NULL bucket last)."""
+    per_bucket = (buckets.where(F.col("status") == "open").groupBy("age_bucket", "age_order")
+                  .agg(F.sum("amount").cast("decimal(22,2)").alias("open_amount"), F.count(F.lit(1)).alias("deals")))
+    # At most four bucket rows reach this window.
+    total = F.sum("open_amount").over(Window.partitionBy())
+    return (per_bucket.withColumn("amount_share", ratio(F.col("open_amount"), total))
+            .orderBy(F.asc_nulls_last("age_order")))
+
+
+def fresh_stage_funnel(pipeline: DataFrame, as_of: date = config.AS_OF,
+                       fresh_days: int = config.FRESH_DAYS) -> DataFrame:
+    """Fresh open deals per current stage, largest first (not cumulative)."""
+    fresh_from = F.date_sub(lit_date(as_of), fresh_days)
+    return (pipeline.where((F.col("status") == "open") & (F.col("created_at") >= fresh_from))
+            .groupBy("current_stage").agg(F.count(F.lit(1)).alias("open_deals"))
+            .orderBy(F.desc("open_deals"), F.asc("current_stage")))
+
+
+def sales_velocity(pipeline: DataFrame, years=config.YEARS) -> DataFrame:
+    """Exact median days from creation to close of each year's wins (mean of the middle two when even).
+
+    Wins are first counted per (year, day count), a partial aggregate whose size is bounded by the number
+    of distinct day counts, and the median is read off the cumulative counts. No group ever holds the raw
+    list of a year's wins.
+    """
+    hist = (_wins(pipeline, years).where(F.col("created_at").isNotNull())
+            .groupBy("fiscal_year", F.datediff("actual_close", "created_at").alias("days"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("fiscal_year")
+    hist = (hist.withColumn("total", F.sum("n").over(w))
+            .withColumn("upto", F.sum("n").over(w.orderBy("days").rowsBetween(Window.unboundedPreceding, 0))))
+    lo_rank = F.floor((F.col("total") + 1) / 2)
+    hi_rank = F.floor(F.col("total") / 2) + 1
+    per_year = hist.groupBy("fiscal_year").agg(
+        F.min(F.when(F.col("upto") >= lo_rank, F.col("days"))).alias("lo"),
+        F.min(F.when(F.col("upto") >= hi_rank, F.col("days"))).alias("hi"),
+        F.first("total").alias("wins"))
+    return (year_spine(pipeline.sparkSession, years).join(per_year, "fiscal_year", "left")
+            .select("fiscal_year", ((F.col("lo") + F.col("hi")) / 2).cast("double").alias("median_velocity_days"),
+                    F.coalesce(F.col("wins"), F.lit(0)).cast("bigint").alias("wins")))
+
+
+def approx_deal_velocity(pipeline: DataFrame, years=config.YEARS, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles of days from creation to close of each year's wins (mergeable sketches)."""
+    days = F.datediff("actual_close", "created_at")
+    q = F.percentile_approx(days, [0.25, 0.5, 0.75], accuracy)
+    return (_wins(pipeline, years).where(F.col("created_at").isNotNull())
+            .groupBy(F.col("fiscal_year").cast("int").alias("fiscal_year")).agg(q.alias("q"))
+            .select("fiscal_year", F.col("q")[0].cast("int").alias("p25"), F.col("q")[1].cast("int").alias("p50"),
+                    F.col("q")[2].cast("int").alias("p75")))
+
+
+def dedupe_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows: rows equal in every column (NULL equal to NULL) collapse into one."""
+    return df.dropDuplicates()
+
+
+def touches_per_won_deal(pipeline: DataFrame, activities: DataFrame, years=config.YEARS) -> DataFrame:
+    """Activities of any date per won deal of a close year, counting wins without activity as 0."""
+    wins = _wins(pipeline, years).select("fiscal_year", "opportunity_id")
+    per_deal = (dedupe_rows(activities).where(F.col("opportunity_id").isNotNull())
+                .groupBy("opportunity_id").agg(F.count(F.lit(1)).alias("touches")))
+    per_year = (wins.join(per_deal, "opportunity_id", "left").groupBy("fiscal_year")
+                .agg(F.count_distinct("opportunity_id").alias("won_deals"),
+                     F.coalesce(F.sum("touches"), F.lit(0)).alias("touches")))
+    return (year_spine(pipeline.sparkSession, years).join(per_year, "fiscal_year", "left")
+            .select("fiscal_year", F.coalesce("won_deals", F.lit(0)).alias("won_deals"),
+                    F.coalesce("touches", F.lit(0)).cast("bigint").alias("touches"))
+            .withColumn("touches_per_won_deal", ratio(F.col("touches"), F.col("won_deals"))))
+
+
+def account_overview(accounts: DataFrame, opps: DataFrame, activities: DataFrame, customers: DataFrame,
+                     subs: DataFrame, as_of: date = config.AS_OF) -> DataFrame:
+    """One row per account: open and won deal value, distinct activities and last touch, ARR in force.
+
+    Every fact is reduced to one row per account before the joins; the activity log (the largest and most
+    skewed table) is deduplicated and counted with map-side partial aggregation.
+    """
+    deals = (opps.where(F.col("account_id").isNotNull()).groupBy("account_id")
+             .agg(F.sum(F.when(F.col("status") == "open", F.col("amount"))).cast("decimal(22,2)").alias("open_amount"),
+                  F.sum(F.when(F.col("status") == "won", F.col("amount"))).cast("decimal(22,2)").alias("won_amount")))
+    touches = (dedupe_rows(activities).where(F.col("account_id").isNotNull()).groupBy("account_id")
+               .agg(F.count(F.lit(1)).alias("activities"), F.max("timestamp").alias("last_touch")))
+    arr_per_customer = (subs.where(F.col("customer_id").isNotNull() & in_force_at_period_end(as_of))
+                        .groupBy("customer_id").agg(F.sum(arr(F.col("monthly_value"))).alias("arr")))
+    arr_per_account = (customers.where(F.col("account_id").isNotNull()).select("customer_id", "account_id")
+                       .join(arr_per_customer, "customer_id", "inner")
+                       .groupBy("account_id").agg(F.sum("arr").alias("arr_in_force")))
+    return (accounts.select("account_id", "segment", "region")
+            .join(deals, "account_id", "left").join(touches, "account_id", "left")
+            .join(arr_per_account, "account_id", "left")
+            .select("account_id", "segment", "region", "open_amount", "won_amount",
+                    F.coalesce("activities", F.lit(0)).cast("bigint").alias("activities"), "last_touch",
+                    zero_if_null(F.col("arr_in_force")).alias("arr_in_force")))
