@@ -122,3 +122,70 @@ def customer_churn_rate(customers: DataFrame, by: list[str] | None = None) -> Da
     return (customers.groupBy(*by)
             .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("status") == "churned").alias("churned"))
             .select(*by, "customers", "churned", ratio(F.col("churned"), F.col("customers")).alias("churn_rate")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) at the default parameters.
+
+_SLICE = ("region = 'South' AND churn_date >= DATE '2024-07-01' AND churn_date < DATE '2024-10-01'")
+
+CHURN_SLICE_SQL = f"""
+SELECT churn_event_id, customer_id, churn_date, reason, region FROM churn_events WHERE {_SLICE}
+"""
+
+CHURN_ARR_DETAIL_SQL = f"""
+SELECT e.churn_event_id, e.customer_id, e.churn_date, e.reason, s.subscription_id,
+       CAST(COALESCE(s.monthly_value * 12, 0) AS DECIMAL(38,2)) AS arr_lost
+FROM (SELECT * FROM churn_events WHERE {_SLICE}) e
+LEFT JOIN subscriptions s ON s.customer_id = e.customer_id AND s.start_date <= e.churn_date
+  AND (s.end_date IS NULL OR s.end_date >= e.churn_date)
+"""
+
+TOP_CHURN_REASONS_SQL = f"""
+SELECT reason, customers, CAST(row_number() OVER (ORDER BY customers DESC, reason) AS INTEGER) AS rank
+FROM (SELECT reason, COUNT(DISTINCT customer_id) AS customers FROM churn_events
+      WHERE {_SLICE} AND reason IS NOT NULL AND customer_id IS NOT NULL GROUP BY reason)
+"""
+
+CHURN_DEEP_DIVE_SQL = f"""
+SELECT 'South' AS region, DATE '2024-07-01' AS period_start, DATE '2024-10-01' AS period_end,
+  (SELECT COUNT(DISTINCT customer_id) FROM churn_events WHERE {_SLICE}) AS churned_customers,
+  (SELECT CAST(COALESCE(SUM(arr_lost), 0) AS DECIMAL(38,2)) FROM ({CHURN_ARR_DETAIL_SQL})) AS arr_lost,
+  (SELECT COALESCE(list(reason ORDER BY rank), []) FROM ({TOP_CHURN_REASONS_SQL}) WHERE rank <= 3) AS top_reasons
+"""
+
+CHURN_BY_REGION_SQL = """
+SELECT region, COUNT(DISTINCT customer_id) AS churned_customers, COUNT(*) AS churn_events
+FROM churn_events WHERE churn_date >= DATE '2024-07-01' AND churn_date < DATE '2024-10-01'
+GROUP BY region ORDER BY churned_customers DESC, region
+"""
+
+CHURN_REGION_QUARTER_MATRIX_SQL = """
+SELECT quarter_start, region, events, CAST(events AS DOUBLE) / SUM(events) OVER (PARTITION BY quarter_start) AS share
+FROM (SELECT CAST(date_trunc('quarter', churn_date) AS DATE) AS quarter_start, region, COUNT(*) AS events
+      FROM churn_events WHERE year(churn_date) IN (2023, 2024) GROUP BY 1, 2)
+"""
+
+QUARTERLY_CHURN_ARR_SQL = """
+WITH q AS (SELECT make_date(y, m, 1) AS quarter_start FROM (VALUES (2023), (2024)) a(y), (VALUES (1), (4), (7), (10)) b(m))
+SELECT q.quarter_start, CAST(COALESCE(SUM(s.monthly_value * 12), 0) AS DECIMAL(38,2)) AS churn_arr
+FROM q LEFT JOIN churn_events c ON CAST(date_trunc('quarter', c.churn_date) AS DATE) = q.quarter_start
+LEFT JOIN subscriptions s ON s.customer_id = c.customer_id AND s.start_date <= c.churn_date
+  AND (s.end_date IS NULL OR s.end_date >= c.churn_date)
+GROUP BY 1 ORDER BY 1
+"""
+
+CHURN_ARR_BY_REGION_SQL = """
+SELECT CAST(year(c.churn_date) AS INTEGER) AS fiscal_year, c.region,
+       CAST(COALESCE(SUM(s.monthly_value * 12), 0) AS DECIMAL(38,2)) AS churn_arr,
+       COUNT(DISTINCT c.customer_id) AS churned_customers
+FROM churn_events c LEFT JOIN subscriptions s ON s.customer_id = c.customer_id AND s.start_date <= c.churn_date
+  AND (s.end_date IS NULL OR s.end_date >= c.churn_date)
+WHERE year(c.churn_date) IN (2023, 2024)
+GROUP BY 1, 2
+"""
+
+CUSTOMER_CHURN_RATE_SQL = """
+SELECT COUNT(*) AS customers, COUNT(*) FILTER (WHERE status = 'churned') AS churned,
+       CAST(COUNT(*) FILTER (WHERE status = 'churned') AS DOUBLE) / NULLIF(COUNT(*), 0) AS churn_rate
+FROM customers
+"""

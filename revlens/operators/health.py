@@ -183,3 +183,99 @@ def renewal_flag_reasons(flags: DataFrame, nps_below: float = config.NPS_BELOW,
     many = F.col("recent_tickets") >= F.lit(min_tickets)
     return flags.where(F.col("renewal_flag") == "FLAG").select(
         "customer_id", F.when(low & many, "both").when(low, "low_nps").when(many, "tickets").alias("reason"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) at the default parameters.
+
+CUSTOMER_HEALTH_SQL = """
+WITH u AS (SELECT DISTINCT * FROM product_usage),
+t AS (SELECT customer_id, (created_at - DATE '2023-01-02') // 7 AS week_idx, COUNT(*) AS n
+      FROM support_tickets WHERE customer_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT customer_id, week_idx, score FROM (
+        SELECT customer_id, (date - DATE '2023-01-02') // 7 AS week_idx, score,
+               row_number() OVER (PARTITION BY customer_id, (date - DATE '2023-01-02') // 7
+                                  ORDER BY date DESC, nps_id DESC) AS rn
+        FROM nps_scores WHERE customer_id IS NOT NULL AND date IS NOT NULL) WHERE rn = 1),
+s AS (SELECT customer_id, plan, monthly_value FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id
+                                     ORDER BY start_date DESC NULLS FIRST, subscription_id DESC) AS rn
+        FROM subscriptions WHERE customer_id IS NOT NULL) WHERE rn = 1)
+SELECT u.customer_id, c.account_id, c.segment, c.status, CAST(u.week AS INTEGER) AS week_idx,
+       CAST(DATE '2023-01-02' + 7 * u.week AS DATE) AS week_start, u.active_users, u.logins, u.workflows_run,
+       CAST(CASE WHEN u.logins > 0 THEN round(CAST(u.active_users AS DECIMAL(18,0)) * 100 / u.logins, 2) END
+            AS DECIMAL(10,2)) AS active_users_pct,
+       CAST(COALESCE(t.n, 0) AS BIGINT) AS ticket_volume, n.score AS latest_nps_score, s.plan, s.monthly_value
+FROM u JOIN customers c ON c.customer_id = u.customer_id
+LEFT JOIN t ON t.customer_id = u.customer_id AND t.week_idx = u.week
+LEFT JOIN n ON n.customer_id = u.customer_id AND n.week_idx = u.week
+LEFT JOIN s ON s.customer_id = u.customer_id
+"""
+
+WEEKLY_HEALTH_TREND_SQL = f"""
+SELECT week_start, CAST(SUM(ticket_volume) AS BIGINT) AS ticket_volume,
+       AVG(CAST(latest_nps_score AS DOUBLE)) AS avg_nps_panel, COUNT(*) AS customers
+FROM ({CUSTOMER_HEALTH_SQL}) GROUP BY 1
+"""
+
+WEEKLY_ACTIVE_SHARE_SQL = f"""
+SELECT week_idx, week_start, CAST(SUM(logins) AS BIGINT) AS logins, CAST(SUM(active_users) AS BIGINT) AS active_users,
+       AVG(CAST(active_users_pct AS DOUBLE)) AS mean_active_users_pct
+FROM ({CUSTOMER_HEALTH_SQL}) GROUP BY 1, 2
+"""
+
+AVERAGE_NPS_SQL = """
+SELECT CAST(y AS INTEGER) AS fiscal_year, AVG(CAST(n.score AS DOUBLE)) AS avg_score, COUNT(n.score) AS responses
+FROM (VALUES (2023), (2024)) t(y) LEFT JOIN nps_scores n ON year(n.date) = y GROUP BY 1
+"""
+
+MONTHLY_NPS_SQL = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, AVG(CAST(score AS DOUBLE)) AS avg_score, COUNT(*) AS responses
+FROM nps_scores WHERE date IS NOT NULL AND score IS NOT NULL GROUP BY 1
+"""
+
+LATEST_NPS_SQL = """
+WITH d AS (SELECT customer_id, MAX(date) AS latest_date FROM nps_scores
+           WHERE date IS NOT NULL AND score IS NOT NULL GROUP BY 1),
+s AS (SELECT d.customer_id, d.latest_date, MAX(n.score) AS latest_nps FROM d JOIN nps_scores n
+        ON n.customer_id = d.customer_id AND n.date = d.latest_date AND n.score IS NOT NULL GROUP BY 1, 2)
+SELECT c.customer_id, s.latest_date, s.latest_nps FROM customers c LEFT JOIN s ON s.customer_id = c.customer_id
+"""
+
+RECENT_TICKETS_SQL = """
+SELECT c.customer_id, COUNT(t.ticket_id) AS recent_tickets
+FROM customers c LEFT JOIN support_tickets t ON t.customer_id = c.customer_id AND t.created_at >= DATE '2024-12-01'
+GROUP BY 1
+"""
+
+_RENEWING = ("start_date <= DATE '2024-12-31' AND end_date >= DATE '2025-01-01' AND end_date < DATE '2025-04-01'")
+
+CUSTOMER_RENEWAL_ARR_SQL = f"""
+SELECT customer_id, CAST(COALESCE(SUM(monthly_value * 12), 0) AS DECIMAL(38,2)) AS renewal_arr, COUNT(*) AS subscriptions
+FROM subscriptions WHERE {_RENEWING} AND customer_id IS NOT NULL GROUP BY 1
+"""
+
+RENEWAL_EXPOSURE_SQL = f"""
+SELECT CAST(COALESCE(SUM(monthly_value * 12), 0) AS DECIMAL(38,2)) AS renewal_arr,
+       COUNT(DISTINCT customer_id) AS renewing_customers, COUNT(*) AS renewing_subscriptions
+FROM subscriptions WHERE {_RENEWING}
+"""
+
+RENEWAL_FLAGS_SQL = f"""
+WITH r AS ({CUSTOMER_RENEWAL_ARR_SQL}), l AS ({LATEST_NPS_SQL}), t AS ({RECENT_TICKETS_SQL})
+SELECT c.customer_id, c.segment, c.status, r.renewal_arr, l.latest_nps, COALESCE(t.recent_tickets, 0) AS recent_tickets,
+       CASE WHEN r.renewal_arr > 0 AND ((l.latest_nps IS NOT NULL AND l.latest_nps < 6)
+                                        OR COALESCE(t.recent_tickets, 0) >= 2) THEN 'FLAG' END AS renewal_flag
+FROM customers c LEFT JOIN r ON r.customer_id = c.customer_id LEFT JOIN l ON l.customer_id = c.customer_id
+LEFT JOIN t ON t.customer_id = c.customer_id
+"""
+
+RENEWAL_CALL_LIST_SQL = f"""
+SELECT customer_id, segment, renewal_arr, latest_nps, recent_tickets FROM ({RENEWAL_FLAGS_SQL}) WHERE renewal_flag = 'FLAG'
+"""
+
+RENEWAL_FLAG_REASONS_SQL = f"""
+SELECT customer_id,
+       CASE WHEN latest_nps < 6 AND recent_tickets >= 2 THEN 'both' WHEN latest_nps < 6 THEN 'low_nps'
+            ELSE 'tickets' END AS reason
+FROM ({RENEWAL_FLAGS_SQL}) WHERE renewal_flag = 'FLAG'
+"""

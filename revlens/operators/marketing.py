@@ -110,3 +110,50 @@ def approx_monthly_leads(leads: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy(F.trunc("created_at", "month").alias("month"))
             .agg(F.approx_count_distinct("lead_id", rsd).cast("bigint").alias("leads"),
                  F.approx_count_distinct("account_id", rsd).cast("bigint").alias("accounts")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) at the default parameters.
+
+MARKETING_FUNNEL_SQL = """
+WITH spend AS (SELECT campaign_id, month, SUM(amount) AS spend FROM marketing_spend GROUP BY 1, 2),
+first_deal AS (SELECT account_id, MIN(created_at) AS sql_date FROM opportunities GROUP BY 1)
+SELECT l.lead_id, l.created_at AS lead_created, l.utm_source, l.utm_medium, l.utm_campaign, l.campaign_id,
+       CAST(date_trunc('month', l.created_at) AS DATE) AS month,
+       l.account_id IS NOT NULL AS mql_flag, f.sql_date IS NOT NULL AS sql_flag,
+       a.created_date AS mql_date, f.sql_date, CAST(sp.spend AS DECIMAL(22,2)) AS spend_usd
+FROM leads l
+LEFT JOIN accounts a ON a.account_id = l.account_id
+LEFT JOIN first_deal f ON f.account_id = l.account_id
+LEFT JOIN spend sp ON sp.campaign_id = l.campaign_id AND sp.month = CAST(date_trunc('month', l.created_at) AS DATE)
+"""
+
+FUNNEL_CONVERSION_SQL = f"""
+SELECT COUNT(*) AS leads, COUNT(*) FILTER (WHERE mql_flag) AS mqls, COUNT(*) FILTER (WHERE sql_flag) AS sqls,
+       CAST(COUNT(*) FILTER (WHERE mql_flag) AS DOUBLE) / NULLIF(COUNT(*), 0) AS lead_to_mql_pct,
+       CAST(COUNT(*) FILTER (WHERE sql_flag) AS DOUBLE) / NULLIF(COUNT(*) FILTER (WHERE mql_flag), 0) AS mql_to_sql_pct
+FROM ({MARKETING_FUNNEL_SQL})
+"""
+
+MONTHLY_FUNNEL_SQL = f"""
+SELECT month, COUNT(*) AS leads, COUNT(*) FILTER (WHERE mql_flag) AS mqls, COUNT(*) FILTER (WHERE sql_flag) AS sqls
+FROM ({MARKETING_FUNNEL_SQL}) GROUP BY 1
+"""
+
+QUALIFIED_LEAD_GROWTH_SQL = f"""
+WITH f AS ({MARKETING_FUNNEL_SQL}),
+c AS (SELECT y, (SELECT COUNT(*) FROM f WHERE sql_flag AND year(lead_created) = y) AS sqls,
+             (SELECT COUNT(*) FROM f WHERE sql_flag AND year(lead_created) = y - 1) AS prior
+      FROM (VALUES (2023), (2024)) t(y))
+SELECT CAST(y AS INTEGER) AS fiscal_year, sqls, CAST(sqls - prior AS DOUBLE) / NULLIF(prior, 0) AS sql_growth_pct FROM c
+"""
+
+COST_PER_QUALIFIED_LEAD_SQL = f"""
+WITH sp AS (SELECT c.source, SUM(s.amount) AS spend FROM marketing_spend s
+            LEFT JOIN campaigns c ON c.campaign_id = s.campaign_id GROUP BY 1),
+q AS (SELECT c.source, COUNT(*) FILTER (WHERE f.sql_flag) AS sqls FROM ({MARKETING_FUNNEL_SQL}) f
+      LEFT JOIN campaigns c ON c.campaign_id = f.campaign_id GROUP BY 1),
+j AS (SELECT COALESCE(sp.source, q.source) AS source, sp.spend, COALESCE(q.sqls, 0) AS sqls
+      FROM sp FULL JOIN q ON sp.source IS NOT DISTINCT FROM q.source)
+SELECT source, CAST(spend AS DECIMAL(22,2)) AS spend, sqls, CAST(spend AS DOUBLE) / NULLIF(sqls, 0) AS cost_per_sql
+FROM j ORDER BY cost_per_sql NULLS LAST, source
+"""

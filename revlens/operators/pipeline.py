@@ -171,3 +171,91 @@ def account_overview(accounts: DataFrame, opps: DataFrame, activities: DataFrame
             .select("account_id", "segment", "region", "open_amount", "won_amount",
                     F.coalesce("activities", F.lit(0)).cast("bigint").alias("activities"), "last_touch",
                     zero_if_null(F.col("arr_in_force")).alias("arr_in_force")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) at the default parameters.
+
+SALES_OPPORTUNITIES_SQL = """
+SELECT o.opportunity_id, o.created_at, o.account_id, a.account_name, a.segment, a.industry, a.region AS account_region,
+       o.amount AS amount_usd, o.pipeline_stage, o.current_stage, o.forecast_category, o.next_step_date, o.status,
+       o.actual_close, o.loss_reason, o.sales_rep_id
+FROM opportunities o JOIN accounts a ON a.account_id = o.account_id
+"""
+
+_YEARS = "(VALUES (2023), (2024)) t(y)"
+
+BOOKINGS_SQL = f"""
+SELECT CAST(y AS INTEGER) AS fiscal_year, CAST(SUM(p.amount_usd) AS DECIMAL(22,2)) AS bookings,
+       AVG(CAST(p.amount_usd AS DOUBLE)) AS avg_deal, COUNT(p.opportunity_id) AS won_deals
+FROM {_YEARS} LEFT JOIN ({SALES_OPPORTUNITIES_SQL}) p ON p.status = 'won' AND year(p.actual_close) = y GROUP BY 1
+"""
+
+WIN_RATE_SQL = f"""
+SELECT CAST(y AS INTEGER) AS fiscal_year, COUNT(*) FILTER (WHERE p.status = 'won') AS won,
+       COUNT(*) FILTER (WHERE p.status = 'lost') AS lost,
+       CAST(COUNT(*) FILTER (WHERE p.status = 'won') AS DOUBLE)
+         / NULLIF(COUNT(*) FILTER (WHERE p.status IN ('won', 'lost')), 0) AS win_rate
+FROM {_YEARS} LEFT JOIN ({SALES_OPPORTUNITIES_SQL}) p ON year(p.actual_close) = y GROUP BY 1
+"""
+
+OPEN_DEAL_COVERAGE_SQL = f"""
+SELECT CAST(SUM(amount_usd) AS DECIMAL(22,2)) AS open_amount,
+       CAST(SUM(amount_usd) FILTER (WHERE created_at >= DATE '2024-07-04') AS DECIMAL(22,2)) AS fresh_open_amount,
+       CAST(SUM(amount_usd) AS DOUBLE) / 15000000 AS raw_coverage,
+       CAST(SUM(amount_usd) FILTER (WHERE created_at >= DATE '2024-07-04') AS DOUBLE) / 15000000 AS qualified_coverage
+FROM ({SALES_OPPORTUNITIES_SQL}) WHERE status = 'open'
+"""
+
+DEAL_AGE_BUCKETS_SQL = f"""
+SELECT opportunity_id, status, amount_usd AS amount, CAST(DATE '2024-12-31' - created_at AS INTEGER) AS age_days,
+       CASE WHEN DATE '2024-12-31' - created_at <= 90 THEN '0-90d' WHEN DATE '2024-12-31' - created_at <= 180 THEN '91-180d'
+            WHEN created_at IS NOT NULL THEN '>180d' END AS age_bucket,
+       CAST(CASE WHEN DATE '2024-12-31' - created_at <= 90 THEN 1 WHEN DATE '2024-12-31' - created_at <= 180 THEN 2
+            WHEN created_at IS NOT NULL THEN 3 END AS INTEGER) AS age_order
+FROM ({SALES_OPPORTUNITIES_SQL})
+"""
+
+OPEN_DEAL_AGING_SQL = f"""
+SELECT age_bucket, age_order, CAST(SUM(amount) AS DECIMAL(22,2)) AS open_amount, COUNT(*) AS deals,
+       CAST(SUM(amount) AS DOUBLE) / NULLIF(CAST(SUM(SUM(amount)) OVER () AS DOUBLE), 0) AS amount_share
+FROM ({DEAL_AGE_BUCKETS_SQL}) WHERE status = 'open' GROUP BY 1, 2 ORDER BY age_order NULLS LAST
+"""
+
+FRESH_STAGE_FUNNEL_SQL = f"""
+SELECT current_stage, COUNT(*) AS open_deals FROM ({SALES_OPPORTUNITIES_SQL})
+WHERE status = 'open' AND created_at >= DATE '2024-07-04' GROUP BY 1 ORDER BY open_deals DESC, current_stage
+"""
+
+SALES_VELOCITY_SQL = f"""
+SELECT CAST(y AS INTEGER) AS fiscal_year, CAST(median(p.actual_close - p.created_at) AS DOUBLE) AS median_velocity_days,
+       COUNT(p.opportunity_id) AS wins
+FROM {_YEARS} LEFT JOIN ({SALES_OPPORTUNITIES_SQL}) p
+  ON p.status = 'won' AND year(p.actual_close) = y AND p.created_at IS NOT NULL
+GROUP BY 1
+"""
+
+TOUCHES_PER_WON_DEAL_SQL = f"""
+WITH w AS (SELECT year(actual_close) AS y, opportunity_id FROM ({SALES_OPPORTUNITIES_SQL})
+           WHERE status = 'won' AND year(actual_close) IN (2023, 2024)),
+a AS (SELECT opportunity_id, COUNT(*) AS n FROM (SELECT DISTINCT * FROM sales_activities) GROUP BY 1),
+per AS (SELECT w.y, COUNT(DISTINCT w.opportunity_id) AS won_deals, COALESCE(SUM(a.n), 0) AS touches
+        FROM w LEFT JOIN a ON a.opportunity_id = w.opportunity_id GROUP BY 1)
+SELECT CAST(t.y AS INTEGER) AS fiscal_year, COALESCE(won_deals, 0) AS won_deals, CAST(COALESCE(touches, 0) AS BIGINT) AS touches,
+       CAST(touches AS DOUBLE) / NULLIF(won_deals, 0) AS touches_per_won_deal
+FROM {_YEARS} LEFT JOIN per ON per.y = t.y
+"""
+
+ACCOUNT_OVERVIEW_SQL = """
+WITH d AS (SELECT account_id, SUM(amount) FILTER (WHERE status = 'open') AS open_amount,
+                  SUM(amount) FILTER (WHERE status = 'won') AS won_amount FROM opportunities GROUP BY 1),
+t AS (SELECT account_id, COUNT(*) AS activities, MAX(timestamp) AS last_touch
+      FROM (SELECT DISTINCT * FROM sales_activities) GROUP BY 1),
+r AS (SELECT c.account_id, SUM(s.monthly_value * 12) AS arr FROM customers c JOIN subscriptions s
+        ON s.customer_id = c.customer_id AND s.start_date <= DATE '2024-12-31'
+       AND (s.end_date IS NULL OR s.end_date > DATE '2024-12-31') GROUP BY 1)
+SELECT a.account_id, a.segment, a.region, CAST(d.open_amount AS DECIMAL(22,2)) AS open_amount,
+       CAST(d.won_amount AS DECIMAL(22,2)) AS won_amount, COALESCE(t.activities, 0) AS activities, t.last_touch,
+       CAST(COALESCE(r.arr, 0) AS DECIMAL(38,2)) AS arr_in_force
+FROM accounts a LEFT JOIN d ON d.account_id = a.account_id LEFT JOIN t ON t.account_id = a.account_id
+LEFT JOIN r ON r.account_id = a.account_id
+"""

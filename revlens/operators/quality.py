@@ -157,3 +157,51 @@ def enforce_integrity(report: DataFrame) -> DataFrame:
         listing = ", ".join(f"{r.check_type} {r.target}: {r.status}" for r in failed)
         raise IntegrityError(f"integrity checks failed: {listing}")
     return report
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+CAMPAIGN_DATES_SQL = """
+SELECT campaign_id,
+  CASE WHEN regexp_full_match(start_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(start_date, '%m/%d/%Y') AS DATE)
+       WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE)
+  END AS start_date,
+  CASE WHEN regexp_full_match(end_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(end_date, '%m/%d/%Y') AS DATE)
+       WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE)
+  END AS end_date
+FROM campaigns
+"""
+
+DEDUPE_ACTIVITIES_SQL = "SELECT DISTINCT * FROM sales_activities"
+
+
+def _primary_key_sql() -> str:
+    parts = []
+    for name, cols in PRIMARY_KEYS.items():
+        any_null = " OR ".join(f"{c} IS NULL" for c in cols)
+        key = ", ".join(cols)
+        parts.append(
+            f"SELECT '{name}' AS table_name, '{','.join(cols)}' AS key_columns, "
+            f"(SELECT COUNT(*) FROM {name} WHERE {any_null}) AS null_keys, "
+            f"(SELECT COUNT(*) FROM (SELECT {key} FROM {name} WHERE NOT ({any_null}) GROUP BY {key} HAVING COUNT(*) > 1))"
+            f" AS duplicate_keys")
+    body = "\nUNION ALL ".join(parts)
+    return (f"SELECT *, CASE WHEN null_keys = 0 AND duplicate_keys = 0 THEN 'OK' ELSE 'VIOLATION' END AS status "
+            f"FROM ({body})")
+
+
+CHECK_PRIMARY_KEYS_SQL = _primary_key_sql()
+
+
+def _integrity_sql() -> str:
+    parts = [f"SELECT 'presence' AS check_type, '{t}' AS target, CAST(NULL AS BIGINT) AS observed, 'OK' AS status"
+             for t in RAW_TABLES]
+    parts += [f"SELECT 'row_band', '{t}', COUNT(*), CASE WHEN COUNT(*) BETWEEN {lo} AND {hi} THEN 'OK' "
+              f"ELSE 'OUT OF RANGE' END FROM {t}" for t, (lo, hi) in ROW_BANDS.items()]
+    parts += [f"SELECT 'foreign_key', '{fk.label}', COUNT(*), CASE WHEN COUNT(*) = 0 THEN 'OK' ELSE 'ORPHANS' END "
+              f"FROM {fk.child} c WHERE c.{fk.column} IS NOT NULL AND NOT EXISTS "
+              f"(SELECT 1 FROM {fk.parent} p WHERE p.{fk.parent_column} = c.{fk.column})" for fk in FOREIGN_KEYS]
+    return "\nUNION ALL ".join(parts)
+
+
+INTEGRITY_REPORT_SQL = _integrity_sql()

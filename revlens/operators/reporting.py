@@ -121,7 +121,7 @@ def slice_by_dimension(fact: DataFrame, dimension: DataFrame, key: str, predicat
     A semi-join: a fact row is never repeated however many dimension rows match, and NULL or unknown keys
     drop out, as a report slicer narrows a fact through its dimension.
     """
-    return fact.join(dimension.where(predicate).select(key), key, "left_semi")
+    return fact.join(dimension.where(predicate).select(key), key, "left_semi").select(*fact.columns)
 
 
 def _pct(num: Column, den: Column) -> Column:
@@ -218,3 +218,103 @@ def headline_measures(subs: DataFrame, churn_events: DataFrame, opps: DataFrame,
 def expected_cards(spark) -> DataFrame:
     """The validation page's expected values as (measure, expected, tolerance) rows."""
     return spark.createDataFrame(VALIDATION_CARDS, "measure string, expected double, tolerance double")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) at the default parameters.
+
+def _fiscal_year_kpis_sql() -> str:
+    from revlens.operators.finance import FINANCE_OVERVIEW_SQL
+    from revlens.operators.marketing import MARKETING_FUNNEL_SQL
+    from revlens.operators.pipeline import SALES_OPPORTUNITIES_SQL
+    return f"""
+WITH fin AS ({FINANCE_OVERVIEW_SQL}),
+l AS (SELECT year(lead_created) AS y, COUNT(DISTINCT lead_id) AS new_leads, COUNT(*) FILTER (WHERE mql_flag) AS mqls,
+             COUNT(*) FILTER (WHERE sql_flag) AS sqls
+      FROM ({MARKETING_FUNNEL_SQL}) WHERE year(lead_created) IN (2023, 2024) GROUP BY 1),
+d AS (SELECT year(actual_close) AS y, SUM(amount_usd) AS bookings, AVG(CAST(amount_usd AS DOUBLE)) AS avg_deal
+      FROM ({SALES_OPPORTUNITIES_SQL}) WHERE status = 'won' AND year(actual_close) IN (2023, 2024) GROUP BY 1)
+SELECT fin.fiscal_year, COALESCE(l.new_leads, 0) AS new_leads, l.mqls, l.sqls,
+       CAST(round(CAST(l.mqls AS DECIMAL(20,0)) / NULLIF(COALESCE(l.new_leads, 0), 0), 4) AS DECIMAL(10,4)) AS lead_to_mql_pct,
+       CAST(round(CAST(l.sqls AS DECIMAL(20,0)) / NULLIF(l.mqls, 0), 4) AS DECIMAL(10,4)) AS mql_to_sql_pct,
+       CAST(COALESCE(d.bookings, 0) AS DECIMAL(22,2)) AS pipeline_bookings, d.avg_deal AS avg_deal_size,
+       fin.starting_arr AS arr_start, fin.arr_end, fin.net_retention_pct AS net_dollar_retention_pct
+FROM fin LEFT JOIN l ON l.y = fin.fiscal_year LEFT JOIN d ON d.y = fin.fiscal_year ORDER BY 1
+"""
+
+
+FISCAL_YEAR_KPIS_SQL = _fiscal_year_kpis_sql()
+
+CALENDAR_DIMENSION_SQL = """
+WITH b AS (SELECT MIN(start_date) AS lo, MAX(start_date) AS hi FROM subscriptions)
+SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month_no,
+       monthname(d) AS month_name, CAST(quarter(d) AS INTEGER) AS quarter_no, 'Qtr ' || quarter(d) AS quarter,
+       CAST(day(d) AS INTEGER) AS day
+FROM b, generate_series(make_date(year(b.lo), 1, 1), make_date(year(b.hi), 12, 31), INTERVAL 1 DAY) g(d)
+WHERE b.lo IS NOT NULL
+"""
+
+DATE_ROLLUP_SQL = """
+SELECT 'year' AS level, CAST(year(created_at) AS INTEGER) AS year, CAST(NULL AS INTEGER) AS quarter,
+       CAST(NULL AS INTEGER) AS month, CAST(NULL AS DATE) AS day, COUNT(*) AS value
+FROM leads WHERE created_at IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'quarter', CAST(year(created_at) AS INTEGER), CAST(quarter(created_at) AS INTEGER), NULL, NULL, COUNT(*)
+FROM leads WHERE created_at IS NOT NULL GROUP BY 2, 3
+UNION ALL
+SELECT 'month', CAST(year(created_at) AS INTEGER), CAST(quarter(created_at) AS INTEGER),
+       CAST(month(created_at) AS INTEGER), NULL, COUNT(*)
+FROM leads WHERE created_at IS NOT NULL GROUP BY 2, 3, 4
+UNION ALL
+SELECT 'day', CAST(year(created_at) AS INTEGER), CAST(quarter(created_at) AS INTEGER),
+       CAST(month(created_at) AS INTEGER), created_at, COUNT(*)
+FROM leads WHERE created_at IS NOT NULL GROUP BY 2, 3, 4, 5
+UNION ALL
+SELECT 'total', NULL, NULL, NULL, NULL, COUNT(*) FROM leads
+"""
+
+SLICE_BY_DIMENSION_SQL = """
+SELECT * FROM subscriptions s
+WHERE EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = s.customer_id AND c.segment = 'Enterprise')
+"""
+
+PROFILE_TABLES_SQL = """
+SELECT 'campaigns' AS "table", 'row_count' AS metric, CAST(COUNT(*) AS DOUBLE) AS value FROM campaigns
+UNION ALL SELECT 'marketing_spend', 'row_count', COUNT(*) FROM marketing_spend
+UNION ALL SELECT 'accounts', 'row_count', COUNT(*) FROM accounts
+UNION ALL SELECT 'customers', 'row_count', COUNT(*) FROM customers
+UNION ALL SELECT 'subscriptions', 'row_count', COUNT(*) FROM subscriptions
+UNION ALL SELECT 'product_usage', 'row_count', COUNT(*) FROM product_usage
+UNION ALL SELECT 'support_tickets', 'row_count', COUNT(*) FROM support_tickets
+UNION ALL SELECT 'nps_scores', 'row_count', COUNT(*) FROM nps_scores
+UNION ALL SELECT 'churn_events', 'row_count', COUNT(*) FROM churn_events
+UNION ALL SELECT 'leads', 'row_count', COUNT(*) FROM leads
+UNION ALL SELECT 'opportunities', 'row_count', COUNT(*) FROM opportunities
+UNION ALL SELECT 'sales_activities', 'row_count', COUNT(*) FROM sales_activities
+UNION ALL SELECT 'campaigns', 'evergreen_pct',
+  round(CAST(COUNT(*) FILTER (WHERE end_date IS NULL) AS DECIMAL(20,0)) * 100 / COUNT(*), 2) FROM campaigns
+UNION ALL SELECT 'accounts', 'dup_domain_pct',
+  round(CAST((SELECT COUNT(*) FROM accounts a WHERE a.domain IS NOT NULL AND EXISTS (
+     SELECT 1 FROM accounts b WHERE b.domain = a.domain AND b.account_id < a.account_id)) AS DECIMAL(20,0)) * 100
+     / (SELECT COUNT(*) FROM accounts), 2)
+UNION ALL SELECT 'marketing_spend', 'media_rows', COUNT(*) FILTER (WHERE channel_cost_type = 'media') FROM marketing_spend
+UNION ALL SELECT 'leads', 'pct_no_campaign',
+  round(CAST(COUNT(*) FILTER (WHERE campaign_id IS NULL) AS DECIMAL(20,0)) * 100 / COUNT(*), 2) FROM leads
+UNION ALL SELECT 'leads', 'pct_linked_account',
+  round(CAST(COUNT(*) FILTER (WHERE account_id IS NOT NULL) AS DECIMAL(20,0)) * 100 / COUNT(*), 2) FROM leads
+UNION ALL SELECT 'leads', 'orphan_campaign_ratio',
+  round(CAST(COUNT(*) FILTER (WHERE campaign_id IS NULL OR campaign_id NOT IN (SELECT campaign_id FROM campaigns))
+        AS DECIMAL(20,0)) * 100 / COUNT(*), 2) FROM leads
+UNION ALL SELECT 'opportunities', 'win_rate',
+  round(CAST(COUNT(*) FILTER (WHERE status = 'won') AS DECIMAL(20,0)) * 100 / COUNT(*), 2) FROM opportunities
+UNION ALL SELECT 'opportunities', 'stale_next_step_pct',
+  round(CAST(COUNT(*) FILTER (WHERE next_step_date < DATE '2024-12-31') AS DECIMAL(20,0)) * 100 / COUNT(*), 2)
+  FROM opportunities
+UNION ALL SELECT 'sales_activities', 'avg_touches_per_opp',
+  round(CAST((SELECT COUNT(*) FROM sales_activities) AS DECIMAL(20,0)) / (SELECT COUNT(*) FROM opportunities), 2)
+UNION ALL SELECT 'customers', 'churned_pct',
+  round(CAST(COUNT(*) FILTER (WHERE status = 'churned') AS DECIMAL(20,0)) * 100 / COUNT(*), 2) FROM customers
+UNION ALL SELECT 'nps_scores', 'q4_24_avg',
+  round(AVG(score) FILTER (WHERE date >= DATE '2024-10-01' AND date <= DATE '2024-12-31'), 2) FROM nps_scores
+UNION ALL SELECT 'churn_events', 'south_spike_pct',
+  round(CAST(COUNT(*) FILTER (WHERE region = 'South') AS DECIMAL(20,0)) * 100 / COUNT(*), 2) FROM churn_events
+"""
