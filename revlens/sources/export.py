@@ -13,8 +13,11 @@ from pyspark.sql import types as T
 CSV_WRITE = {"header": "true", "escape": '"', "quoteAll": "false", "emptyValue": '""', "nullValue": "",
              "encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Reading: an unquoted empty field is NULL and a quoted empty field is an empty string. Spark's reader only
+# keeps the two apart when nullValue is not the empty string, so it is set to a text that never occurs.
+NEVER_NULL_TEXT = "\u0000null\u0000"
 CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST", "encoding": "UTF-8",
-            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "emptyValue": "",
+            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "nullValue": NEVER_NULL_TEXT,
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 KPI_SCHEMA = T.StructType([

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions.dates import parse_date_text
+from revlens.sources.export import NEVER_NULL_TEXT
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -35,7 +36,8 @@ def lenient_cast(text: Column, dtype: T.DataType) -> Column:
 def import_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a header-led UTF-8 CSV extract leniently into `schema`; one output row per data line."""
     raw = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
-           .option("mode", "PERMISSIVE").option("encoding", "UTF-8").csv(path))
+           .option("mode", "PERMISSIVE").option("encoding", "UTF-8").option("nullValue", NEVER_NULL_TEXT)
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     present = set(raw.columns)
     return raw.select(*[
         (lenient_cast(F.col(f"`{f.name}`"), f.dataType) if f.name in present else F.lit(None)).cast(f.dataType)
