@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,24 +51,32 @@ def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
 
 
-def _changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    """(table, inserted, updated, total) from the stored and the refreshed table."""
+def _changes(name: str, stored: DataFrame, valid: DataFrame | None) -> DataFrame:
+    """(table, inserted, updated, total) of one batch, from the batch's loaded rows and the stored table.
+
+    Only the batch's keys are matched against the stored table, so the cost follows the batch size and a
+    stored row counts as updated only when some value changed.
+    """
+    stored_rows = stored.agg(F.count(F.lit(1)).alias("n"))
     key = list(PRIMARY_KEYS.get(name, ()))
-    total = new.agg(F.count(F.lit(1)).alias("n"))
-    if not key:
-        old_n = old.agg(F.count(F.lit(1)).alias("o"))
-        stats = total.unionByName(old_n, allowMissingColumns=True).agg(
-            (F.sum("n") - F.coalesce(F.sum("o"), F.lit(0))).alias("rows_inserted"),
-            F.lit(0).cast("bigint").alias("rows_updated"), F.sum("n").alias("rows_total"))
+    if valid is None:
+        stats = stored_rows.select(F.lit(0).alias("rows_inserted"), F.lit(0).alias("rows_updated"),
+                                   F.col("n").alias("rows_total"))
+    elif not key:
+        stats = stored_rows.unionByName(valid.agg(F.count(F.lit(1)).alias("b")), allowMissingColumns=True).agg(
+            F.sum("b").alias("rows_inserted"), F.lit(0).alias("rows_updated"),
+            (F.coalesce(F.sum("n"), F.lit(0)) + F.coalesce(F.sum("b"), F.lit(0))).alias("rows_total"))
     else:
-        values = [c for c in new.columns if c not in key]
-        o = old.select(*key, F.struct(*values).alias("_old"))
-        n = new.select(*key, F.struct(*values).alias("_new"))
-        matched = n.join(o, key, "left")
-        stats = matched.agg(
-            F.count_if(F.col("_old").isNull()).alias("rows_inserted"),
-            F.count_if(F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("rows_updated"),
-            F.count(F.lit(1)).alias("rows_total"))
+        values = [c for c in valid.columns if c not in key]
+        old = stored.join(valid.select(*key), key, "left_semi").select(*key, F.struct(*values).alias("_old"))
+        matched = valid.select(*key, F.struct(*values).alias("_new")).join(old, key, "left")
+        batch = matched.agg(
+            F.count_if(F.col("_old").isNull()).alias("ins"),
+            F.count_if(F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("upd"))
+        stats = stored_rows.unionByName(batch, allowMissingColumns=True).agg(
+            F.coalesce(F.sum("ins"), F.lit(0)).alias("rows_inserted"),
+            F.coalesce(F.sum("upd"), F.lit(0)).alias("rows_updated"),
+            (F.coalesce(F.sum("n"), F.lit(0)) + F.coalesce(F.sum("ins"), F.lit(0))).alias("rows_total"))
     return stats.select(F.lit(name).alias("table_name"), F.col("rows_inserted").cast("bigint"),
                         F.col("rows_updated").cast("bigint"), F.col("rows_total").cast("bigint"))
 
@@ -105,6 +114,7 @@ def apply_batch(spark: SparkSession, dest: str, batch_id: str, batch: dict[str,
     manifest: dict[str, str] = {}
     refreshed: dict[str, DataFrame] = {}
     reports = []
+    held: list[DataFrame] = []
     for name in LOAD_ORDER:
         stored = spark.read.parquet(stored_manifest[name]) if name in stored_manifest else _empty(spark, name)
         columns = [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
@@ -117,7 +127,7 @@ def apply_batch(spark: SparkSession, dest: str, batch_id: str, batch: dict[str,
                 stored.write.mode("overwrite").parquet(table_path(snapshot, name))
                 manifest[name] = table_path(snapshot, name)
             refreshed[name] = spark.read.parquet(manifest[name])
-            reports.append(_changes(name, stored, refreshed[name]))
+            reports.append(_changes(name, stored, None))
             continue
         rows = typed_rows(name, batch[name]) if name in batch else None
         if pending is not None:
@@ -125,24 +135,27 @@ def apply_batch(spark: SparkSession, dest: str, batch_id: str, batch: dict[str,
             rows = retry if rows is None else rows.unionByName(retry)
         if key:
             rows = rows.dropDuplicates()
-        checked = check_rows(name, rows, refreshed)
-        valid = checked.where(F.col("_reason").isNull()).select(*columns)
+        checked = check_rows(name, rows, refreshed).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(checked)
         quarantine = table_path(f"{snapshot}/_quarantine", name)
-        checked.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reject_reason")) \
-            .write.mode("overwrite").parquet(quarantine)
+        (checked.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reject_reason"))
+         .write.mode("overwrite").parquet(quarantine))
         manifest[f"_quarantine/{name}"] = quarantine
+        valid = checked.where(F.col("_reason").isNull()).select(*columns)
         merged = (stored.join(valid.select(*key), key, "left_anti").unionByName(valid) if key
                   else stored.unionByName(valid))
         merged.write.mode("overwrite").parquet(table_path(snapshot, name))
         manifest[name] = table_path(snapshot, name)
         refreshed[name] = spark.read.parquet(manifest[name])
-        reports.append(_changes(name, stored, refreshed[name]))
+        reports.append(_changes(name, stored, valid))
     (spark.createDataFrame(sorted(manifest.items()), "table_name string, path string")
      .coalesce(1).write.mode("overwrite").parquet(f"{snapshot}/_manifest"))
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)
     report.write.mode("overwrite").parquet(f"{dest}/_reports/batch_id={batch_id}")
+    for df in held:
+        df.unpersist()
     (spark.createDataFrame([(batch_id, seq + 1, snapshot)], "batch_id string, seq bigint, snapshot string")
      .write.mode("append").parquet(f"{dest}/_applied"))
     return spark.read.parquet(f"{dest}/_reports/batch_id={batch_id}").select(

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import parse_date_text
@@ -44,22 +45,24 @@ def check_rows(name: str, typed: DataFrame, parents: dict[str, DataFrame]) -> Da
     """Tag every row with the first reason it must be rejected (`_reason`, NULL when it loads).
 
     Reasons: bad_date, null_key, duplicate_key (the key sits on two different rows: all of them go), and
-    orphan_<column> (a non-NULL foreign key matching no loaded parent row).
+    orphan_<column> (a non-NULL foreign key matching no loaded parent row). Rows are hash-partitioned on the
+    primary key once; copy removal and the per-key row count both reuse that partitioning, so the checks
+    cost one shuffle plus one join per foreign key (adaptive execution broadcasts small parents).
     """
     df = typed
+    key = list(PRIMARY_KEYS.get(name, ()))
+    if key:
+        df = df.repartition(*key)
     if name in COLLAPSE_COPIES:
         df = df.dropDuplicates()
-    key = PRIMARY_KEYS.get(name, ())
     reason = F.when(F.col("_bad_date"), F.lit("bad_date"))
     if key:
         null_key = F.lit(False)
         for c in key:
             null_key = null_key | F.col(c).isNull()
         reason = reason.when(null_key, F.lit("null_key"))
-        dupes = (df.where(~null_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                 .select(*key, F.lit(True).alias("_dup")))
-        df = df.join(dupes, list(key), "left")
-        reason = reason.when(F.col("_dup"), F.lit("duplicate_key"))
+        df = df.withColumn("_rows_with_key", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+        reason = reason.when(F.col("_rows_with_key") > 1, F.lit("duplicate_key"))
     for fk in FOREIGN_KEYS:
         if fk.child != name or fk.parent not in parents:
             continue
@@ -71,6 +74,20 @@ def check_rows(name: str, typed: DataFrame, parents: dict[str, DataFrame]) -> Da
     return df.withColumn("_reason", reason)
 
 
+def write_checked(checked: DataFrame, columns: list[str], table_dest: str, quarantine_dest: str) -> None:
+    """Write the loaded rows and the rejected rows (with `reject_reason`) of one checked table.
+
+    The checked rows are persisted (spilling to disk as needed) so the checks run once for both outputs.
+    """
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where(F.col("_reason").isNull()).select(*columns).write.mode("overwrite").parquet(table_dest)
+        (checked.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reject_reason"))
+         .write.mode("overwrite").parquet(quarantine_dest))
+    finally:
+        checked.unpersist()
+
+
 def current_snapshot(spark: SparkSession, dest: str) -> str | None:
     """The warehouse folder of the committed snapshot under `dest`, or None before the first load."""
     try:
@@ -111,10 +128,7 @@ def load_warehouse(spark: SparkSession, raw_folder: str, dest: str, tables=LOAD_
     for name in [t for t in LOAD_ORDER if t in raws]:
         checked = check_rows(name, typed_rows(name, raws[name]), loaded)
         columns = [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
-        checked.where(F.col("_reason").isNull()).select(*columns).write.mode("overwrite").parquet(
-            table_path(snapshot, name))
-        checked.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reject_reason")).write.mode(
-            "overwrite").parquet(table_path(f"{snapshot}/_quarantine", name))
+        write_checked(checked, columns, table_path(snapshot, name), table_path(f"{snapshot}/_quarantine", name))
         loaded[name] = read_table(spark, snapshot, name)
     commit_snapshot(spark, dest, snapshot, next_seq(spark, dest))
     reports = []
