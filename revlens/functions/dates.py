@@ -62,10 +62,12 @@ def month_ends(year: int) -> list[date]:
 
 
 def year_spine(spark: SparkSession, years, name: str = "fiscal_year") -> DataFrame:
-    """One row per year; a fixed handful of rows, safe to broadcast."""
-    return spark.createDataFrame([(int(y),) for y in sorted(set(years))], f"{name} int")
+    """One row per year; a fixed handful of rows, safe to broadcast. Built from literals on the JVM side."""
+    values = [F.lit(int(y)).cast("int") for y in sorted(set(years))]
+    return spark.range(1).select(F.explode(F.array(*values)).alias(name))
 
 
 def quarter_spine(spark: SparkSession, years) -> DataFrame:
-    rows = [(date(y, m, 1),) for y in sorted(set(years)) for m in (1, 4, 7, 10)]
-    return spark.createDataFrame(rows, "quarter_start date")
+    """First day of every quarter of `years`."""
+    values = [lit_date(date(y, m, 1)) for y in sorted(set(years)) for m in (1, 4, 7, 10)]
+    return spark.range(1).select(F.explode(F.array(*values)).alias("quarter_start"))

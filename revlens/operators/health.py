@@ -279,3 +279,21 @@ SELECT customer_id,
             ELSE 'tickets' END AS reason
 FROM ({RENEWAL_FLAGS_SQL}) WHERE renewal_flag = 'FLAG'
 """
+
+
+def support_response_times(tickets: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per ticket category (trimmed, lower-cased; NULL kept) and month of creation: tickets, tickets with a
+    resolution, and approximate quartiles of first-response and resolution minutes.
+
+    Quartiles come from mergeable percentile sketches, so a category-month of any size is summarised with
+    fixed memory; each reported value occurs in the data and sits within 1/accuracy of its exact rank.
+    """
+    q = [0.25, 0.5, 0.75]
+    return (tickets.where(F.col("created_at").isNotNull())
+            .groupBy(F.lower(F.trim(F.col("category"))).alias("category"), F.trunc("created_at", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("tickets"), F.count("resolution_mins").alias("resolved"),
+                 F.percentile_approx("first_response_mins", q, accuracy).alias("fr"),
+                 F.percentile_approx("resolution_mins", q, accuracy).alias("rs"))
+            .select("category", "month", "tickets", "resolved",
+                    *[F.col("fr")[i].alias(f"first_response_p{p}") for i, p in enumerate((25, 50, 75))],
+                    *[F.col("rs")[i].alias(f"resolution_p{p}") for i, p in enumerate((25, 50, 75))]))

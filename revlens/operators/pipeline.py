@@ -259,3 +259,35 @@ SELECT a.account_id, a.segment, a.region, CAST(d.open_amount AS DECIMAL(22,2)) A
 FROM accounts a LEFT JOIN d ON d.account_id = a.account_id LEFT JOIN t ON t.account_id = a.account_id
 LEFT JOIN r ON r.account_id = a.account_id
 """
+
+
+def pipeline_by_owner(pipeline: DataFrame, accounts: DataFrame, as_of: date = config.AS_OF,
+                      fresh_days: int = config.FRESH_DAYS, year: int = config.YEAR) -> DataFrame:
+    """Per account owner (NULL owner included): open deals and value, fresh open value, and won value of
+    deals closed in `year`, for routing pipeline reviews. Deals are summed per account first, so only one
+    row per account meets the accounts table."""
+    fresh_from = F.date_sub(lit_date(as_of), fresh_days)
+    is_open = F.col("status") == "open"
+    won_in_year = (F.col("status") == "won") & in_years(F.col("actual_close"), [year])
+    per_account = pipeline.groupBy("account_id").agg(
+        F.count_if(is_open).alias("open_deals"),
+        F.sum(F.when(is_open, F.col("amount_usd"))).alias("open_amount"),
+        F.sum(F.when(is_open & (F.col("created_at") >= fresh_from), F.col("amount_usd"))).alias("fresh_open_amount"),
+        F.sum(F.when(won_in_year, F.col("amount_usd"))).alias("won_amount"))
+    owners = accounts.select("account_id", "owner_id")
+    return (per_account.join(owners, "account_id", "inner").groupBy("owner_id")
+            .agg(F.sum("open_deals").cast("bigint").alias("open_deals"),
+                 F.sum("open_amount").cast("decimal(22,2)").alias("open_amount"),
+                 F.sum("fresh_open_amount").cast("decimal(22,2)").alias("fresh_open_amount"),
+                 F.sum("won_amount").cast("decimal(22,2)").alias("won_amount")))
+
+
+PIPELINE_BY_OWNER_SQL = f"""
+SELECT a.owner_id, COUNT(*) FILTER (WHERE p.status = 'open') AS open_deals,
+       CAST(SUM(p.amount_usd) FILTER (WHERE p.status = 'open') AS DECIMAL(22,2)) AS open_amount,
+       CAST(SUM(p.amount_usd) FILTER (WHERE p.status = 'open' AND p.created_at >= DATE '2024-07-04') AS DECIMAL(22,2))
+         AS fresh_open_amount,
+       CAST(SUM(p.amount_usd) FILTER (WHERE p.status = 'won' AND year(p.actual_close) = 2024) AS DECIMAL(22,2)) AS won_amount
+FROM ({SALES_OPPORTUNITIES_SQL}) p JOIN accounts a ON a.account_id = p.account_id
+GROUP BY 1
+"""

@@ -60,3 +60,7 @@ def renewal_call_list(spark: SparkSession, path: str) -> DataFrame:
 
 def renewal_flag_reasons(spark: SparkSession, path: str) -> DataFrame:
     return health.renewal_flag_reasons(_flags(spark, path))
+
+
+def support_response_times(spark: SparkSession, path: str) -> DataFrame:
+    return health.support_response_times(Warehouse(spark, path).support_tickets)

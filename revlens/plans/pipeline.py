@@ -52,3 +52,8 @@ def account_overview(spark: SparkSession, path: str) -> DataFrame:
     wh = Warehouse(spark, path)
     return pipeline.account_overview(wh.accounts, wh.opportunities, wh.sales_activities, wh.customers,
                                      wh.subscriptions)
+
+
+def pipeline_by_owner(spark: SparkSession, path: str) -> DataFrame:
+    wh = Warehouse(spark, path)
+    return pipeline.pipeline_by_owner(pipeline_mart(wh), wh.accounts)

@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Recording the Python call site of every DataFrame function costs a JVM round trip per call while plans
+    # are built; error messages still name the failing expression without it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

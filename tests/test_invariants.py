@@ -76,3 +76,20 @@ def test_calendar_and_rollup_cover_their_ranges(spark):
     for level in ("year", "quarter", "month", "day"):
         assert roll.where(F.col("level") == level).agg(F.sum("value")).first()[0] == dated
     assert total == wh.leads.count()
+
+
+def test_support_quartiles_sit_near_their_exact_ranks(spark):
+    from revlens.operators import health
+    tickets = Warehouse(spark, data_dir("sf0.01")).support_tickets
+    got = health.support_response_times(tickets).where("category IS NOT NULL").collect()
+    assert got
+    for r in got[:10]:
+        values = sorted(x.first_response_mins for x in tickets.where(
+            (F.lower(F.trim("category")) == r.category) & (F.trunc("created_at", "month") == r.month)
+            & F.col("first_response_mins").isNotNull()).collect())
+        if not values:
+            continue
+        n = len(values)
+        for frac, v in ((0.25, r.first_response_p25), (0.5, r.first_response_p50), (0.75, r.first_response_p75)):
+            below = sum(1 for x in values if x < v)
+            assert v in values and abs(below - frac * n) <= max(1, 0.01 * n) + values.count(v)
