@@ -49,20 +49,25 @@ def write_fiscal_year_kpis(kpis: DataFrame, dest: str) -> None:
     write_csv(kpis.coalesce(1), f"{dest}/combined")
 
 
-def compare_round_trip(original: DataFrame, read_back: DataFrame) -> DataFrame:
-    """One row: rows on each side and how many distinct rows differ in multiplicity between them.
+def row_checksum(df: DataFrame) -> DataFrame:
+    """One row: the row count and two order-independent checksums of the multiset of rows.
 
-    Both sides are tagged and grouped on every column in a single shuffle (NULL groups with NULL), instead
-    of two set differences.
+    Each row is hashed twice (two independent 64-bit hashes, NULLs included) and the hashes are summed as
+    exact decimals, so the result is a partial aggregate with no shuffle however large the table is; two
+    tables with equal counts and checksums hold the same rows with the same multiplicities except with
+    probability around 2^-128.
     """
-    tagged = (original.withColumn("_side", F.lit(1))
-              .unionByName(read_back.withColumn("_side", F.lit(-1))))
-    per_row = tagged.groupBy(*[F.col(f"`{c}`") for c in original.columns]).agg(
-        F.sum("_side").alias("_net"), F.count_if(F.col("_side") == 1).alias("_w"),
-        F.count_if(F.col("_side") == -1).alias("_r"))
-    return per_row.agg(F.sum("_w").cast("bigint").alias("rows_written"),
-                       F.sum("_r").cast("bigint").alias("rows_read_back"),
-                       F.count_if(F.col("_net") != 0).alias("differing_rows"))
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    first = F.xxhash64(*cols).cast("decimal(38,0)")
+    second = F.xxhash64(F.lit("revlens-second-hash"), *cols).cast("decimal(38,0)")
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(first).alias("h1"), F.sum(second).alias("h2"))
+
+
+def compare_round_trip(original: DataFrame, read_back: DataFrame) -> tuple[int, int, bool]:
+    """(rows written, rows read back, whether both hold the same rows, order aside)."""
+    a = row_checksum(original).first()
+    b = row_checksum(read_back).first()
+    return a.rows, b.rows, (a.rows, a.h1, a.h2) == (b.rows, b.h1, b.h2)
 
 
 def export_marts(spark: SparkSession, marts: dict[str, DataFrame], dest: str) -> DataFrame:
@@ -75,8 +80,8 @@ def export_marts(spark: SparkSession, marts: dict[str, DataFrame], dest: str) ->
     for name, mart in marts.items():
         folder = f"{dest.rstrip('/')}/{name}"
         write_csv(mart, folder)
-        check = compare_round_trip(mart, read_csv(spark, folder, mart.schema)).first()
-        if check.differing_rows or check.rows_written != check.rows_read_back:
+        written, read_back, same = compare_round_trip(mart, read_csv(spark, folder, mart.schema))
+        if not same:
             raise ValueError(f"mart {name} did not read back unchanged from {folder}")
-        rows.append((name, check.rows_written, check.rows_read_back))
+        rows.append((name, written, read_back))
     return spark.createDataFrame(rows, "mart string, rows_written bigint, rows_read_back bigint")

@@ -134,3 +134,10 @@ def test_integrity_report_catches_damage(spark, scratch):
     assert report[("foreign_key", "subscriptions.customer_id->customers")] == "ORPHANS"
     with pytest.raises(quality.IntegrityError):
         quality.enforce_integrity(integrity_report(spark, folder))
+
+
+def test_row_checksum_sees_changed_and_moved_rows(spark):
+    a = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k int, v string")
+    assert export.compare_round_trip(a, a.orderBy(F.desc("k")))[2]
+    assert not export.compare_round_trip(a, spark.createDataFrame([(1, "x"), (2, None), (2, "")], "k int, v string"))[2]
+    assert not export.compare_round_trip(a, spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k int, v string"))[2]
