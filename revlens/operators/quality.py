@@ -120,11 +120,17 @@ def integrity_report(spark: SparkSession, tables: dict[str, DataFrame | None],
     parts = []
     static = []
     for name in expected:
-        present = tables.get(name) is not None
-        static.append(("presence", name, None, "OK" if present else "MISSING"))
-        if not present and name in bands:
-            static.append(("row_band", name, None, "TABLE MISSING"))
-    parts.append(spark.createDataFrame(static, schema))
+        df = tables.get(name)
+        if df is None:
+            static.append(("presence", name, None, "MISSING"))
+            if name in bands:
+                static.append(("row_band", name, None, "TABLE MISSING"))
+        else:
+            parts.append(df.agg(F.count(F.lit(1)).alias("observed")).select(
+                F.lit("presence").alias("check_type"), F.lit(name).alias("target"), "observed",
+                F.lit("OK").alias("status")))
+    if static:
+        parts.append(spark.createDataFrame(static, schema))
     for name, (lo, hi) in bands.items():
         df = tables.get(name)
         if df is None or name not in expected:
@@ -194,7 +200,7 @@ CHECK_PRIMARY_KEYS_SQL = _primary_key_sql()
 
 
 def _integrity_sql() -> str:
-    parts = [f"SELECT 'presence' AS check_type, '{t}' AS target, CAST(NULL AS BIGINT) AS observed, 'OK' AS status"
+    parts = [f"SELECT 'presence' AS check_type, '{t}' AS target, COUNT(*) AS observed, 'OK' AS status FROM {t}"
              for t in RAW_TABLES]
     parts += [f"SELECT 'row_band', '{t}', COUNT(*), CASE WHEN COUNT(*) BETWEEN {lo} AND {hi} THEN 'OK' "
               f"ELSE 'OUT OF RANGE' END FROM {t}" for t, (lo, hi) in ROW_BANDS.items()]
