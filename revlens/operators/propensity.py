@@ -86,7 +86,12 @@ def score_customers(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def churn_propensity(customers: DataFrame, usage: DataFrame, tickets: DataFrame, nps: DataFrame, subs: DataFrame,
                      churn: DataFrame, as_of: date = config.AS_OF) -> DataFrame:
-    """Active customers (status exactly 'active') with their learned probability of churning."""
-    features = customer_features(customers, usage, tickets, nps, subs, churn, as_of).persist()
+    """Active customers (status exactly 'active') with their learned probability of churning.
+
+    The optimiser passes over the features once per iteration, so they are checkpointed to the session's
+    checkpoint folder first: an executor lost mid-fit re-reads the saved features instead of recomputing
+    every per-customer aggregate.
+    """
+    features = customer_features(customers, usage, tickets, nps, subs, churn, as_of).checkpoint(eager=True)
     model = fit_churn_model(features)
     return score_customers(model, features.where(F.col("status") == "active"))
