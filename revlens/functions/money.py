@@ -42,3 +42,10 @@ def fraction(numerator: Column, denominator: Column, places: int = 4, dtype: str
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double; NULL on a zero or NULL denominator."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def mean(c: Column | str) -> Column:
+    """Mean of the non-NULL values as a double: the sum is exact (decimal or integer) and divided once, so
+    no intermediate rounding to a fixed scale happens; NULL when there is no value."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.functions.dates import in_half_open, in_years, lit_date, week_index, week_start, year_spine
-from revlens.functions.money import arr, zero_if_null
+from revlens.functions.money import arr, mean, zero_if_null
 
 
 def weekly_tickets(tickets: DataFrame, anchor: date = config.ANCHOR) -> DataFrame:
@@ -74,7 +74,7 @@ def weekly_health_trend(health: DataFrame) -> DataFrame:
     """Per week: ticket volume, mean of the non-NULL weekly survey scores, and panel rows."""
     return health.groupBy("week_start").agg(
         F.sum("ticket_volume").cast("bigint").alias("ticket_volume"),
-        F.avg("latest_nps_score").cast("double").alias("avg_nps_panel"),
+        mean("latest_nps_score").alias("avg_nps_panel"),
         F.count(F.lit(1)).alias("customers"))
 
 
@@ -83,14 +83,14 @@ def weekly_active_share(health: DataFrame) -> DataFrame:
     return health.groupBy("week_idx", "week_start").agg(
         F.sum("logins").cast("bigint").alias("logins"),
         F.sum("active_users").cast("bigint").alias("active_users"),
-        F.avg("active_users_pct").cast("double").alias("mean_active_users_pct"))
+        mean("active_users_pct").alias("mean_active_users_pct"))
 
 
 def average_nps(nps: DataFrame, years=config.YEARS) -> DataFrame:
     """Plain mean of all survey scores answered in each year (not promoters minus detractors)."""
     per_year = (nps.where(in_years(F.col("date"), years))
                 .groupBy(F.year("date").alias("fiscal_year"))
-                .agg(F.avg("score").cast("double").alias("avg_score"), F.count("score").alias("responses")))
+                .agg(mean("score").alias("avg_score"), F.count("score").alias("responses")))
     return (year_spine(nps.sparkSession, years).join(per_year, "fiscal_year", "left")
             .select("fiscal_year", "avg_score", F.coalesce("responses", F.lit(0)).alias("responses")))
 
@@ -99,7 +99,7 @@ def monthly_nps(nps: DataFrame) -> DataFrame:
     """Mean survey score and responses per calendar month."""
     return (nps.where(F.col("date").isNotNull() & F.col("score").isNotNull())
             .groupBy(F.trunc("date", "month").alias("month"))
-            .agg(F.avg("score").cast("double").alias("avg_score"), F.count(F.lit(1)).alias("responses")))
+            .agg(mean("score").alias("avg_score"), F.count(F.lit(1)).alias("responses")))
 
 
 def latest_nps_per_customer(nps: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.functions.dates import in_years, lit_date, year_spine
-from revlens.functions.money import arr, ratio, zero_if_null
+from revlens.functions.money import arr, mean, ratio, zero_if_null
 from revlens.operators.arr import in_force_at_period_end
 
 DEAL_COLUMNS = ("opportunity_id", "created_at", "account_id", "account_name", "segment", "industry", "account_region",
@@ -35,7 +35,7 @@ def bookings(pipeline: DataFrame, years=config.YEARS) -> DataFrame:
     """Won bookings, mean won deal and number of wins by close year."""
     per_year = _wins(pipeline, years).groupBy("fiscal_year").agg(
         F.sum("amount_usd").cast("decimal(22,2)").alias("bookings"),
-        F.avg("amount_usd").cast("double").alias("avg_deal"), F.count(F.lit(1)).alias("won_deals"))
+        mean("amount_usd").alias("avg_deal"), F.count(F.lit(1)).alias("won_deals"))
     return (year_spine(pipeline.sparkSession, years).join(per_year, "fiscal_year", "left")
             .select("fiscal_year", "bookings", "avg_deal", F.coalesce("won_deals", F.lit(0)).alias("won_deals")))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.functions.dates import in_half_open, in_years, year_spine
-from revlens.functions.money import fraction
+from revlens.functions.money import fraction, mean
 
 
 def fiscal_year_kpis(funnel: DataFrame, pipeline: DataFrame, finance: DataFrame, years=config.YEARS) -> DataFrame:
@@ -25,7 +25,7 @@ def fiscal_year_kpis(funnel: DataFrame, pipeline: DataFrame, finance: DataFrame,
                   F.count_if("sql_flag").alias("sqls")))
     deals = (pipeline.where((F.col("status") == "won") & in_years(F.col("actual_close"), years))
              .groupBy(F.year("actual_close").alias("fiscal_year"))
-             .agg(F.sum("amount_usd").alias("pipeline_bookings"), F.avg("amount_usd").cast("double").alias("avg_deal_size")))
+             .agg(F.sum("amount_usd").alias("pipeline_bookings"), mean("amount_usd").alias("avg_deal_size")))
     fin = finance.where(F.col("fiscal_year").isin([int(y) for y in years]))
     out = fin.join(leads, "fiscal_year", "left").join(deals, "fiscal_year", "left")
     return out.select(
@@ -128,6 +128,11 @@ def _pct(num: Column, den: Column) -> Column:
     return F.when(den != 0, F.round(num.cast("decimal(20,0)") * 100 / den.cast("decimal(20,0)"), 2)).cast("double")
 
 
+def _rounded_mean(c: Column) -> Column:
+    """Mean rounded half-up to 2 places from the exact decimal quotient (rounded once)."""
+    return F.round(F.sum(c) / F.count(c).cast("decimal(20,0)"), 2).cast("double")
+
+
 def profile_tables(tables: dict[str, DataFrame], as_of: date = config.AS_OF) -> DataFrame:
     """(table, metric, value) rows: every table's row count and the generation-report metrics.
 
@@ -143,8 +148,8 @@ def profile_tables(tables: dict[str, DataFrame], as_of: date = config.AS_OF) ->
         "opportunities": {"win_rate": _pct(F.count_if(F.col("status") == "won"), n),
                           "stale_next_step_pct": _pct(F.count_if(F.col("next_step_date") < F.lit(as_of)), n)},
         "customers": {"churned_pct": _pct(F.count_if(F.col("status") == "churned"), n)},
-        "nps_scores": {"q4_24_avg": F.round(F.avg(F.when(
-            in_half_open(F.col("date"), date(2024, 10, 1), date(2025, 1, 1)), F.col("score"))), 2).cast("double")},
+        "nps_scores": {"q4_24_avg": _rounded_mean(F.when(
+            in_half_open(F.col("date"), date(2024, 10, 1), date(2025, 1, 1)), F.col("score")))},
         "churn_events": {"south_spike_pct": _pct(F.count_if(F.col("region") == "South"), n)},
     }
     parts = []

@@ -6,7 +6,7 @@ empty field, so the two survive a round trip; quotes inside values are doubled a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,12 +41,21 @@ def read_csv(spark: SparkSession, src: str, schema: T.StructType) -> DataFrame:
 
 
 def write_fiscal_year_kpis(kpis: DataFrame, dest: str) -> None:
-    """One CSV per fiscal year under `dest/by_year/year=<y>` (each file keeps its fiscal_year column) and one
-    combined CSV of all years under `dest/combined`. The extract has one row per year, so single files are
-    cheap."""
-    (kpis.withColumn("year", F.col("fiscal_year")).repartition("year").write.mode("overwrite")
-     .options(**CSV_WRITE).partitionBy("year").csv(f"{dest}/by_year"))
+    """One combined CSV of all years under `dest/combined` and one CSV per fiscal year under
+    `dest/by_year/year=<y>` (each file keeps its fiscal_year column). The extract has one row per year, so
+    single files are cheap; the per-year files are cut from the written combined file, so the KPIs are
+    computed once."""
     write_csv(kpis.coalesce(1), f"{dest}/combined")
+    combined = read_csv(kpis.sparkSession, f"{dest}/combined", kpis.schema)
+    (combined.withColumn("year", F.col("fiscal_year")).repartition("year").write.mode("overwrite")
+     .options(**CSV_WRITE).partitionBy("year").csv(f"{dest}/by_year"))
+
+
+def _checksum_columns(df: DataFrame) -> list:
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    first = F.xxhash64(*cols).cast("decimal(38,0)")
+    second = F.xxhash64(F.lit("revlens-second-hash"), *cols).cast("decimal(38,0)")
+    return [F.count(F.lit(1)).alias("rows"), F.sum(first).alias("h1"), F.sum(second).alias("h2")]
 
 
 def row_checksum(df: DataFrame) -> DataFrame:
@@ -57,10 +66,7 @@ def row_checksum(df: DataFrame) -> DataFrame:
     tables with equal counts and checksums hold the same rows with the same multiplicities except with
     probability around 2^-128.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    first = F.xxhash64(*cols).cast("decimal(38,0)")
-    second = F.xxhash64(F.lit("revlens-second-hash"), *cols).cast("decimal(38,0)")
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(first).alias("h1"), F.sum(second).alias("h2"))
+    return df.agg(*_checksum_columns(df))
 
 
 def compare_round_trip(original: DataFrame, read_back: DataFrame) -> tuple[int, int, bool]:
@@ -70,6 +76,22 @@ def compare_round_trip(original: DataFrame, read_back: DataFrame) -> tuple[int,
     return a.rows, b.rows, (a.rows, a.h1, a.h2) == (b.rows, b.h1, b.h2)
 
 
+def write_csv_checked(spark: SparkSession, df: DataFrame, dest: str) -> tuple[int, int]:
+    """Write `df` as CSV to `dest`, read it back and confirm the same rows came back (order aside).
+
+    The checksum of the rows being written is observed during the write itself, so the DataFrame is
+    computed once; the read-back side costs one scan. Returns (rows written, rows read back); raises when
+    the two differ.
+    """
+    seen = Observation("csv_export")
+    write_csv(df.observe(seen, *_checksum_columns(df)), dest)
+    written = seen.get
+    back = row_checksum(read_csv(spark, dest, df.schema)).first()
+    if (written["rows"], written["h1"], written["h2"]) != (back.rows, back.h1, back.h2):
+        raise ValueError(f"{dest} did not read back unchanged")
+    return written["rows"], back.rows
+
+
 def export_marts(spark: SparkSession, marts: dict[str, DataFrame], dest: str) -> DataFrame:
     """Write each mart as CSV under `dest/<mart>`, replacing any earlier export, then read every folder back
     with the mart's schema and check the rows came back unchanged (order aside).
@@ -79,9 +101,6 @@ def export_marts(spark: SparkSession, marts: dict[str, DataFrame], dest: str) ->
     rows = []
     for name, mart in marts.items():
         folder = f"{dest.rstrip('/')}/{name}"
-        write_csv(mart, folder)
-        written, read_back, same = compare_round_trip(mart, read_csv(spark, folder, mart.schema))
-        if not same:
-            raise ValueError(f"mart {name} did not read back unchanged from {folder}")
+        written, read_back = write_csv_checked(spark, mart, folder)
         rows.append((name, written, read_back))
     return spark.createDataFrame(rows, "mart string, rows_written bigint, rows_read_back bigint")
