@@ -53,6 +53,13 @@ def top_churn_reasons(churn: DataFrame, region: str = config.CHURN_REGION,
     return ranked.select("reason", "customers", "rank")
 
 
+def churn_summary(detail: DataFrame) -> DataFrame:
+    """Distinct churned customers and total ARR lost of an event-by-subscription detail (0 and 0 if empty).
+    The detail keeps at least one row per event, so its distinct customers are the slice's."""
+    return detail.agg(F.count_distinct("customer_id").alias("churned_customers"),
+                      zero_if_null(F.sum("arr_lost")).alias("arr_lost"))
+
+
 def churn_deep_dive(churn: DataFrame, subs: DataFrame, region: str = config.CHURN_REGION,
                     period: tuple[date, date] = config.CHURN_PERIOD, k: int = config.TOP_REASONS,
                     detail: DataFrame | None = None) -> DataFrame:

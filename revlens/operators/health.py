@@ -12,6 +12,20 @@ from revlens.functions.dates import in_half_open, in_years, lit_date, week_index
 from revlens.functions.money import arr, mean, zero_if_null
 
 
+def active_share(active_users, logins):
+    """active_users / logins x 100 in exact decimal, rounded half-up to 2 places; NULL unless logins > 0."""
+    return F.when(logins > 0, F.round(
+        active_users.cast("decimal(12,0)") * F.lit(100) / logins.cast("decimal(12,0)"), 2)).cast("decimal(10,2)")
+
+
+def weekly_usage(usage: DataFrame, anchor: date = config.ANCHOR) -> DataFrame:
+    """Distinct usage rows with their week's Monday and the active-user share (not capped at 100)."""
+    return usage.dropDuplicates().select(
+        "customer_id", F.col("week").alias("week_idx"), week_start(F.col("week"), anchor).alias("week_start"),
+        "active_users", "logins", "workflows_run",
+        active_share(F.col("active_users"), F.col("logins")).alias("active_users_pct"))
+
+
 def weekly_tickets(tickets: DataFrame, anchor: date = config.ANCHOR) -> DataFrame:
     """Tickets opened per customer and week index (days since `anchor` div 7, truncated toward zero)."""
     return (tickets.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
@@ -55,8 +69,6 @@ def customer_health(usage: DataFrame, customers: DataFrame, tickets: DataFrame,
     panel = usage.select("customer_id", "week", "active_users", "logins", "workflows_run",
                          "usage_score", "feature_x_events", "feature_y_events").dropDuplicates()
     known = customers.select("customer_id", "account_id", "segment", "status")
-    share = F.when(F.col("logins") > 0, F.round(
-        F.col("active_users").cast("decimal(12,0)") * F.lit(100) / F.col("logins").cast("decimal(12,0)"), 2))
     return (panel.join(known, "customer_id", "inner")
             .withColumn("week_idx", F.col("week"))
             .join(weekly_tickets(tickets, anchor), ["customer_id", "week_idx"], "left")
@@ -65,7 +77,7 @@ def customer_health(usage: DataFrame, customers: DataFrame, tickets: DataFrame,
             .select("customer_id", "account_id", "segment", "status", F.col("week_idx").cast("int"),
                     week_start(F.col("week_idx"), anchor).alias("week_start"),
                     "active_users", "logins", "workflows_run",
-                    share.cast("decimal(10,2)").alias("active_users_pct"),
+                    active_share(F.col("active_users"), F.col("logins")).alias("active_users_pct"),
                     F.coalesce(F.col("ticket_volume"), F.lit(0)).cast("bigint").alias("ticket_volume"),
                     "latest_nps_score", "plan", "monthly_value"))
 

@@ -26,15 +26,27 @@ ROW_BANDS: dict[str, tuple[int, int]] = {
 }
 
 
+def normalize_dates(df: DataFrame, cols) -> DataFrame:
+    """Replace text date columns written M/D/YYYY or YYYY-MM-DD by dates (NULL where neither fits)."""
+    return df.withColumns({c: parse_date_text(F.col(c)) for c in cols})
+
+
 def campaign_dates(campaigns: DataFrame) -> DataFrame:
     """Campaign start and end dates from text written M/D/YYYY or YYYY-MM-DD; NULL end = evergreen."""
     return campaigns.select("campaign_id", parse_date_text(F.col("start_date")).alias("start_date"),
                             parse_date_text(F.col("end_date")).alias("end_date"))
 
 
-def dedupe_activities(activities: DataFrame) -> DataFrame:
-    """The activity log without double-emitted rows: rows equal in every column collapse into one."""
-    return activities.dropDuplicates()
+def dedupe_activities(activities: DataFrame, subset: list[str] | None = None) -> DataFrame:
+    """The activity log without double-emitted rows: rows equal in every column collapse into one.
+
+    With `subset`, rows equal in those columns collapse and the one with the lowest activity_id is kept
+    (a partial min-by aggregate, so a repeated key is folded map-side).
+    """
+    if not subset:
+        return activities.dropDuplicates()
+    keep = F.min_by(F.struct(*[F.col(c) for c in activities.columns]), F.col("activity_id"))
+    return activities.groupBy(*subset).agg(keep.alias("_row")).select("_row.*")
 
 
 def copies_removed(raw: DataFrame, deduped: DataFrame) -> DataFrame:
@@ -108,50 +120,67 @@ def orphan_rows(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFram
     return child.where(F.col(fk.column).isNotNull()).join(keys, fk.column, "left_anti")
 
 
-def integrity_report(spark: SparkSession, tables: dict[str, DataFrame | None],
-                     expected=RAW_TABLES, bands: dict[str, tuple[int, int]] = ROW_BANDS,
-                     foreign_keys=FOREIGN_KEYS) -> DataFrame:
-    """Presence, row-band and orphan-key checks over the raw tables, every check run, one row each.
+_CHECK_SCHEMA = "check_type string, target string, observed bigint, status string"
 
-    `tables` maps a name to its DataFrame, or to None when the table is missing. All counts are built into
-    one plan, so the report is a single job however many checks there are.
-    """
-    schema = "check_type string, target string, observed bigint, status string"
-    parts = []
-    static = []
+
+def check_presence(spark: SparkSession, tables: dict[str, DataFrame | None], expected=RAW_TABLES) -> DataFrame:
+    """One row per expected table: OK with its row count, or MISSING."""
+    parts = [spark.createDataFrame([("presence", n, None, "MISSING") for n in expected if tables.get(n) is None],
+                                   _CHECK_SCHEMA)]
     for name in expected:
         df = tables.get(name)
-        if df is None:
-            static.append(("presence", name, None, "MISSING"))
-            if name in bands:
-                static.append(("row_band", name, None, "TABLE MISSING"))
-        else:
+        if df is not None:
             parts.append(df.agg(F.count(F.lit(1)).alias("observed")).select(
                 F.lit("presence").alias("check_type"), F.lit(name).alias("target"), "observed",
                 F.lit("OK").alias("status")))
-    if static:
-        parts.append(spark.createDataFrame(static, schema))
+    return _union_all(parts)
+
+
+def check_row_bands(spark: SparkSession, tables: dict[str, DataFrame | None],
+                    bands: dict[str, tuple[int, int]] = ROW_BANDS) -> DataFrame:
+    """One row per banded table: OK when its row count lies inside the inclusive band, OUT OF RANGE
+    otherwise, TABLE MISSING when absent."""
+    parts = [spark.createDataFrame([("row_band", n, None, "TABLE MISSING") for n in bands if tables.get(n) is None],
+                                   _CHECK_SCHEMA)]
     for name, (lo, hi) in bands.items():
         df = tables.get(name)
-        if df is None or name not in expected:
-            continue
-        parts.append(df.agg(F.count(F.lit(1)).alias("observed")).select(
-            F.lit("row_band").alias("check_type"), F.lit(name).alias("target"), "observed",
-            F.when(F.col("observed").between(lo, hi), "OK").otherwise("OUT OF RANGE").alias("status")))
-    missing_fk = []
+        if df is not None:
+            parts.append(df.agg(F.count(F.lit(1)).alias("observed")).select(
+                F.lit("row_band").alias("check_type"), F.lit(name).alias("target"), "observed",
+                F.when(F.col("observed").between(lo, hi), "OK").otherwise("OUT OF RANGE").alias("status")))
+    return _union_all(parts)
+
+
+def check_foreign_keys(spark: SparkSession, tables: dict[str, DataFrame | None],
+                       foreign_keys=FOREIGN_KEYS) -> DataFrame:
+    """One row per foreign key: child rows whose non-NULL key has no parent (OK at 0, else ORPHANS), or
+    TABLE MISSING when either side is absent. Each check is an anti-join."""
+    missing = [("foreign_key", fk.label, None, "TABLE MISSING") for fk in foreign_keys
+               if tables.get(fk.child) is None or tables.get(fk.parent) is None]
+    parts = [spark.createDataFrame(missing, _CHECK_SCHEMA)]
     for fk in foreign_keys:
         child, parent = tables.get(fk.child), tables.get(fk.parent)
         if child is None or parent is None:
-            missing_fk.append(("foreign_key", fk.label, None, "TABLE MISSING"))
             continue
         parts.append(orphan_rows(child, parent, fk).agg(F.count(F.lit(1)).alias("observed")).select(
             F.lit("foreign_key").alias("check_type"), F.lit(fk.label).alias("target"), "observed",
             F.when(F.col("observed") == 0, "OK").otherwise("ORPHANS").alias("status")))
-    if missing_fk:
-        parts.append(spark.createDataFrame(missing_fk, schema))
     return _union_all(parts)
 
 
+def integrity_report(spark: SparkSession, tables: dict[str, DataFrame | None],
+                     expected=RAW_TABLES, bands: dict[str, tuple[int, int]] = ROW_BANDS,
+                     foreign_keys=FOREIGN_KEYS) -> DataFrame:
+    """Presence, row-band and orphan-key checks over the raw tables, every check run, one row each.
+
+    `tables` maps a name to its DataFrame, or to None when the table is missing. All counts are built into
+    one plan, so the report is a single job however many checks there are.
+    """
+    return (check_presence(spark, tables, expected)
+            .unionByName(check_row_bands(spark, tables, {n: b for n, b in bands.items() if n in expected}))
+            .unionByName(check_foreign_keys(spark, tables, foreign_keys)))
+
+
 class IntegrityError(RuntimeError):
     """Raised when an integrity report holds a status other than OK."""
 

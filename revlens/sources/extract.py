@@ -1,6 +1,9 @@
-"""Lenient import of CSV extracts into declared types.
+"""CSV sources: the strict typed load of raw files and the lenient import of extracts.
 
-Columns bind by header name, so reordered or extra columns are fine; a missing column is all NULL. A value
+`load_csv` binds columns by position and fails the load on the first value that does not fit its type.
+`import_extract` is lenient:
+
+columns bind by header name, so reordered or extra columns are fine; a missing column is all NULL. A value
 that does not convert becomes NULL instead of failing the load. Integer columns also take a decimal form with
 a zero fraction ('12.0' is 12, '12.5' is NULL); dates take YYYY-MM-DD or M/D/YYYY. An unquoted empty field
 is NULL; quoted text keeps its blanks and case.
@@ -43,3 +46,15 @@ def import_extract(spark: SparkSession, path: str, schema: T.StructType) -> Data
         (lenient_cast(F.col(f"`{f.name}`"), f.dataType) if f.name in present else F.lit(None)).cast(f.dataType)
         .alias(f.name)
         for f in schema.fields])
+
+
+def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Strict typed scan of header-led UTF-8 CSV: columns bind by position, an unquoted empty field is NULL,
+    and any value that does not convert to its column's type fails the load (ANSI casts)."""
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    raw = (spark.read.schema(text_schema).option("header", "true").option("escape", '"').option("multiLine", "true")
+           .option("mode", "FAILFAST").option("encoding", "UTF-8").option("nullValue", NEVER_NULL_TEXT)
+           .option("enforceSchema", "true").csv(path))
+    return raw.select(*[(F.col(f.name) if isinstance(f.dataType, T.StringType) else
+                         F.to_date(F.col(f.name), "yyyy-MM-dd") if isinstance(f.dataType, T.DateType) else
+                         F.col(f.name).cast(f.dataType)).alias(f.name) for f in schema.fields])

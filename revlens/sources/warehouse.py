@@ -115,7 +115,18 @@ def next_seq(spark: SparkSession, dest: str) -> int:
         raise
 
 
-def load_warehouse(spark: SparkSession, raw_folder: str, dest: str, tables=LOAD_ORDER) -> DataFrame:
+def read_raw(spark: SparkSession, raw_folder: str, name: str, source_format: str = "parquet") -> DataFrame:
+    """One raw table: `<folder>/<table>.parquet`, or with source_format='csv' the strict typed CSV scan of
+    `<folder>/<table>.csv` (a file or a folder of files)."""
+    if source_format == "csv":
+        from revlens.sources.extract import load_csv
+        from revlens.sources.tables import RAW_SCHEMAS
+        return load_csv(spark, f"{raw_folder.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name])
+    return read_table(spark, raw_folder, name)
+
+
+def load_warehouse(spark: SparkSession, raw_folder: str, dest: str, tables=LOAD_ORDER,
+                   source_format: str = "parquet") -> DataFrame:
     """Load the raw tables of `raw_folder` into a new typed snapshot under `dest` and report per table.
 
     Returns (table_name, rows_read, rows_loaded, rows_rejected); rows_read - rows_loaded - rows_rejected is
@@ -123,7 +134,7 @@ def load_warehouse(spark: SparkSession, raw_folder: str, dest: str, tables=LOAD_
     """
     dest = dest.rstrip("/")
     snapshot = f"{dest}/snapshots/{uuid.uuid4().hex}"
-    raws = {name: read_table(spark, raw_folder, name) for name in tables}
+    raws = {name: read_raw(spark, raw_folder, name, source_format) for name in tables}
     loaded: dict[str, DataFrame] = {}
     for name in [t for t in LOAD_ORDER if t in raws]:
         checked = check_rows(name, typed_rows(name, raws[name]), loaded)

@@ -93,3 +93,16 @@ def test_support_quartiles_sit_near_their_exact_ranks(spark):
         for frac, v in ((0.25, r.first_response_p25), (0.5, r.first_response_p50), (0.75, r.first_response_p75)):
             below = sum(1 for x in values if x < v)
             assert v in values and abs(below - frac * n) <= max(1, 0.01 * n) + values.count(v)
+
+
+def test_yearly_building_blocks_match_the_mart(spark):
+    wh = Warehouse(spark, data_dir("sf0.01"))
+    mart = {r.fiscal_year: r for r in finance.finance_overview(wh.subscriptions, wh.churn_events).collect()}
+    start = {r.fiscal_year: r.starting_arr for r in finance.starting_arr(wh.subscriptions).collect()}
+    end = {r.fiscal_year: r.arr_end for r in finance.ending_arr(wh.subscriptions).collect()}
+    moves = {r.fiscal_year: r for r in finance.new_and_expansion_arr(wh.subscriptions).collect()}
+    churned = {r.fiscal_year: r.churn_arr for r in finance.churn_arr(wh.churn_events, wh.subscriptions).collect()}
+    for y, r in mart.items():
+        assert (start[y], end[y], moves[y].new_arr, moves[y].expansion_arr) == (
+            r.starting_arr, r.arr_end, r.new_arr, r.expansion_arr)
+        assert churned.get(y, 0) == r.churn_arr

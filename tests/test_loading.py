@@ -141,3 +141,38 @@ def test_row_checksum_sees_changed_and_moved_rows(spark):
     assert export.compare_round_trip(a, a.orderBy(F.desc("k")))[2]
     assert not export.compare_round_trip(a, spark.createDataFrame([(1, "x"), (2, None), (2, "")], "k int, v string"))[2]
     assert not export.compare_round_trip(a, spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k int, v string"))[2]
+
+
+def test_strict_csv_load_round_trips_and_fails_on_bad_values(spark, scratch):
+    subs = read_table(spark, data_dir("sf0.001"), "subscriptions")
+    good = os.path.join(scratch, "subscriptions.csv")
+    export.write_csv(subs, good)
+    assert _rows(extract.load_csv(spark, good, RAW_SCHEMAS["subscriptions"])) == _rows(subs)
+    bad = os.path.join(scratch, "bad.csv")
+    with open(bad, "w", encoding="utf-8") as f:
+        # Made-up damaged row for the test: text where a number belongs.
+        f.write("subscription_id,customer_id,plan,start_date,end_date,monthly_value\n1,2,Growth,2024-01-01,,abc\n")
+    with pytest.raises(Exception):
+        extract.load_csv(spark, bad, RAW_SCHEMAS["subscriptions"]).collect()
+
+
+def test_load_warehouse_from_csv_sources(spark, scratch):
+    src = data_dir("sf0.001")
+    raw = os.path.join(scratch, "csv")
+    for name in RAW_TABLES:
+        export.write_csv(read_table(spark, src, name), os.path.join(raw, f"{name}.csv"))
+    from_csv = {r.table_name: tuple(r) for r in
+                warehouse.load_warehouse(spark, raw, os.path.join(scratch, "a"), source_format="csv").collect()}
+    from_parquet = {r.table_name: tuple(r) for r in
+                    warehouse.load_warehouse(spark, src, os.path.join(scratch, "b")).collect()}
+    assert from_csv == from_parquet
+
+
+def test_dedupe_by_subset_keeps_lowest_id(spark):
+    rows = [(5, 1, None, None, "call", None, None, None, None, None),
+            (3, 1, None, None, "call", None, None, None, None, None),
+            (4, 2, None, None, "call", None, None, None, None, None)]
+    acts = spark.createDataFrame(rows, RAW_SCHEMAS["sales_activities"])
+    got = quality.dedupe_activities(acts, ["opportunity_id", "type"])
+    assert sorted(r.activity_id for r in got.collect()) == [3, 4]
+    assert got.columns == acts.columns
