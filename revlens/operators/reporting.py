@@ -124,6 +124,26 @@ def slice_by_dimension(fact: DataFrame, dimension: DataFrame, key: str, predicat
     return fact.join(dimension.where(predicate).select(key), key, "left_semi").select(*fact.columns)
 
 
+# Facts narrowed by each dimension through its key, one direction only, as the report model relates them.
+SLICE_RELATIONSHIPS: dict[str, tuple[str, tuple[str, ...]]] = {
+    "campaigns": ("campaign_id", ("leads", "marketing_spend")),
+    "customers": ("customer_id", ("subscriptions", "churn_events", "product_usage", "nps_scores", "support_tickets")),
+    "opportunities": ("opportunity_id", ("sales_activities",)),
+}
+
+
+def slice_facts(tables: dict[str, DataFrame], dimension: str, predicate: Column) -> dict[str, DataFrame]:
+    """Every fact related to `dimension`, narrowed to rows whose key matches a dimension row satisfying
+    `predicate`; the dimension itself is filtered too. Tables not related to it are returned unchanged."""
+    key, facts = SLICE_RELATIONSHIPS[dimension]
+    out = dict(tables)
+    out[dimension] = tables[dimension].where(predicate)
+    for fact in facts:
+        if fact in tables:
+            out[fact] = slice_by_dimension(tables[fact], tables[dimension], key, predicate)
+    return out
+
+
 def _pct(num: Column, den: Column) -> Column:
     return F.when(den != 0, F.round(num.cast("decimal(20,0)") * 100 / den.cast("decimal(20,0)"), 2)).cast("double")
 

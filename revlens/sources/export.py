@@ -6,7 +6,7 @@ empty field, so the two survive a round trip; quotes inside values are doubled a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,17 +79,14 @@ def compare_round_trip(original: DataFrame, read_back: DataFrame) -> tuple[int,
 def write_csv_checked(spark: SparkSession, df: DataFrame, dest: str) -> tuple[int, int]:
     """Write `df` as CSV to `dest`, read it back and confirm the same rows came back (order aside).
 
-    The checksum of the rows being written is observed during the write itself, so the DataFrame is
-    computed once; the read-back side costs one scan. Returns (rows written, rows read back); raises when
-    the two differ.
+    Both sides are reduced to a row count and two row checksums by shuffle-free aggregates. Returns
+    (rows written, rows read back); raises when the two differ.
     """
-    seen = Observation("csv_export")
-    write_csv(df.observe(seen, *_checksum_columns(df)), dest)
-    written = seen.get
-    back = row_checksum(read_csv(spark, dest, df.schema)).first()
-    if (written["rows"], written["h1"], written["h2"]) != (back.rows, back.h1, back.h2):
+    write_csv(df, dest)
+    written, read_back, same = compare_round_trip(df, read_csv(spark, dest, df.schema))
+    if not same:
         raise ValueError(f"{dest} did not read back unchanged")
-    return written["rows"], back.rows
+    return written, read_back
 
 
 def export_marts(spark: SparkSession, marts: dict[str, DataFrame], dest: str) -> DataFrame:

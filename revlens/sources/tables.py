@@ -119,9 +119,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a warehouse folder."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one table of a warehouse folder, with `schema` when given (otherwise read from the files).
+
+    A declared schema means no footer has to be inspected to plan a query, and a file whose types drifted
+    fails instead of silently changing results.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(folder, name))
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
@@ -136,16 +141,21 @@ def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
 
 
 class Warehouse:
-    """Lazy accessor for the tables of a warehouse folder: `Warehouse(spark, path).subscriptions`."""
+    """Lazy accessor for the tables of a warehouse folder: `Warehouse(spark, path).subscriptions`.
+
+    Tables are read with the declared raw schemas; pass `typed=True` for a folder written by a load, where
+    campaign dates are already dates.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, typed: bool = False):
         self.spark = spark
         self.folder = folder
+        self.schemas = WAREHOUSE_SCHEMAS if typed else RAW_SCHEMAS
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            self._cache[name] = read_table(self.spark, self.folder, name, self.schemas.get(name))
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -106,3 +106,15 @@ def test_yearly_building_blocks_match_the_mart(spark):
         assert (start[y], end[y], moves[y].new_arr, moves[y].expansion_arr) == (
             r.starting_arr, r.arr_end, r.new_arr, r.expansion_arr)
         assert churned.get(y, 0) == r.churn_arr
+
+
+def test_slicing_narrows_every_linked_fact(spark):
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    tables = wh.tables()
+    sliced = reporting.slice_facts(tables, "customers", F.col("segment") == "Enterprise")
+    keep = {r.customer_id for r in wh.customers.where("segment = 'Enterprise'").collect()}
+    for fact in ("subscriptions", "churn_events", "product_usage", "nps_scores", "support_tickets"):
+        got = sliced[fact]
+        assert {r.customer_id for r in got.select("customer_id").collect()} <= keep
+        assert got.count() == tables[fact].where(F.col("customer_id").isin(list(keep))).count()
+    assert sliced["leads"] is tables["leads"]
