@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import quality
+from revlens.session import work_dir
 from revlens.sources.tables import PRIMARY_KEYS, RAW_TABLES, Warehouse, read_table, table_exists
 
+logger = logging.getLogger("revlens")
+
 
 def campaign_dates(spark: SparkSession, path: str) -> DataFrame:
     return quality.campaign_dates(Warehouse(spark, path).campaigns)
 
 
-def dedupe_activities(spark: SparkSession, path: str) -> DataFrame:
-    return quality.dedupe_activities(Warehouse(spark, path).sales_activities)
+def dedupe_activities(spark: SparkSession, path: str, dest: str | None = None) -> DataFrame:
+    """Write the activity log without copies to `dest` (default: a fresh folder under the shared checkpoint
+    folder), log how many copies were removed, and return the written table.
+
+    Writing once means the deduplicating shuffle runs once; both row counts then come from parquet
+    metadata.
+    """
+    raw = Warehouse(spark, path).sales_activities
+    dest = dest or work_dir(spark, "activities")
+    quality.dedupe_activities(raw).write.mode("overwrite").parquet(dest)
+    clean = spark.read.schema(raw.schema).parquet(dest)
+    report = quality.copies_removed(raw, clean).first()
+    logger.info("activity log: %d rows in, %d rows out, %d copies removed",
+                report.rows_in, report.rows_out, report.copies_removed)
+    return clean
 
 
 def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
@@ -24,8 +42,9 @@ def check_types(spark: SparkSession, path: str) -> DataFrame:
     return quality.check_types(spark, Warehouse(spark, path).tables(RAW_TABLES))
 
 
-def integrity_report(spark: SparkSession, path: str, expected=RAW_TABLES) -> DataFrame:
-    """Every presence, band and orphan-key check; pass the result to `quality.enforce_integrity` to fail
-    the run when one of them is not OK."""
+def integrity_report(spark: SparkSession, path: str, expected=RAW_TABLES, enforce: bool = False) -> DataFrame:
+    """Every presence, band and orphan-key check, all run before any verdict. With `enforce`, the run
+    fails (IntegrityError) when a check is not OK, as a gate in front of a load."""
     tables = {n: (read_table(spark, path, n) if table_exists(spark, path, n) else None) for n in expected}
-    return quality.integrity_report(spark, tables, expected)
+    report = quality.integrity_report(spark, tables, expected)
+    return quality.enforce_integrity(report) if enforce else report

@@ -176,3 +176,20 @@ def test_dedupe_by_subset_keeps_lowest_id(spark):
     got = quality.dedupe_activities(acts, ["opportunity_id", "type"])
     assert sorted(r.activity_id for r in got.collect()) == [3, 4]
     assert got.columns == acts.columns
+
+
+def test_integrity_gate_passes_clean_tables(spark, scratch):
+    from revlens.plans.quality import integrity_report
+    folder = os.path.join(scratch, "clean")
+    src = data_dir("sf0.001")
+    loaded = os.path.join(scratch, "wh")
+    warehouse.load_warehouse(spark, src, loaded)
+    snapshot = warehouse.current_snapshot(spark, loaded)
+    for name in RAW_TABLES:
+        table = read_table(spark, snapshot, name)
+        if name == "campaigns":
+            table = table.withColumn("start_date", F.col("start_date").cast("string")).withColumn(
+                "end_date", F.col("end_date").cast("string"))
+        table.write.mode("overwrite").parquet(table_path(folder, name))
+    report = integrity_report(spark, folder, enforce=True)
+    assert {r.status for r in report.collect()} == {"OK"}
