@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.functions.dates import in_half_open, in_years, lit_date, quarter_spine, year_spine
+from revlens.functions.dates import in_half_open, in_years, lit_date, quarter_spine
 from revlens.functions.money import ARR_TYPE, arr, ratio, zero_if_null
-from revlens.operators.arr import arr_in_force_at_events, in_force_at_churn
+from revlens.operators.arr import arr_in_force_at_events
 
 
 def churn_slice(churn: DataFrame, region: str = config.CHURN_REGION,

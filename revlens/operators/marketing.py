@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.functions.dates import in_year, year_spine
+from revlens.functions.dates import in_year
 from revlens.functions.money import ratio
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens import config
-from revlens.functions.dates import in_half_open, in_years, year_spine
+from revlens.functions.dates import in_half_open, in_years
 from revlens.functions.money import fraction, mean
 
 
