@@ -31,7 +31,7 @@ def normalize_dates(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: parse_date_text(F.col(c)) for c in cols})
 
 
-# Tight inclusive row-count bands that fit only the reference company's own extract (tables without a band
+# Tight inclusive row-count bands sized for the original company extract of about 2,000 customers (tables without a band
 # there are checked for presence only).
 STRICT_ROW_BANDS: dict[str, tuple[int, int]] = {
     "accounts": (3_600, 4_400),
