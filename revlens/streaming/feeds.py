@@ -2,8 +2,8 @@
 
 Each feed reads its table as a file stream (new files landing in the table's folder are new rows), keeps
 its progress in a checkpoint so a stopped run resumes without losing or repeating rows, and writes to a sink
-under `dest`. None of them uses a watermark: copies and late rows may arrive at any distance, and the
-a late row must never be dropped, so state keeps every key seen (held in the RocksDB state store at scale).
+under `dest`. None of them uses a watermark: copies and late rows may arrive at any distance and a late row
+must never be dropped, so state keeps every key seen (held in the RocksDB state store at scale).
 The counters' state is small (one entry per customer-week, week or month); the activity cleaner's state is
 one entry per distinct row.
 """
