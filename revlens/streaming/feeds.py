@@ -4,8 +4,8 @@ Each feed reads its table as a file stream (new files landing in the table's fol
 its progress in a checkpoint so a stopped run resumes without losing or repeating rows, and writes to a sink
 under `dest`. None of them uses a watermark: copies and late rows may arrive at any distance and a late row
 must never be dropped, so state keeps every key seen (held in the RocksDB state store at scale).
-The counters' state is small (one entry per customer-week, week or month); the activity cleaner's state is
-one entry per distinct row.
+The counters' state is small (one entry per customer-week, week or month); the activity cleaner keeps one
+fixed-size fingerprint per distinct row.
 """
 
 from __future__ import annotations
@@ -36,9 +36,23 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+def row_fingerprints(df: DataFrame) -> list:
+    """Two independent 64-bit hashes of a whole row. Spark's hashes skip NULL values, so the row's NULL mask
+    is hashed too: rows that differ only in where a NULL sits get different fingerprints."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    null_mask = F.array(*[c.isNull() for c in cols])
+    return [F.xxhash64(*cols, null_mask).alias("_fp1"),
+            F.xxhash64(F.lit("revlens-second-hash"), *cols, null_mask).alias("_fp2")]
+
+
 def dedupe_activity_stream(activities: DataFrame) -> DataFrame:
-    """Distinct rows of the activity log, equal in every column (NULL equal to NULL), however late a copy."""
-    return activities.dropDuplicates()
+    """Distinct rows of the activity log, equal in every column (NULL equal to NULL), however late a copy.
+
+    The deduplication state is keyed by activity_id and a 128-bit fingerprint of the row rather than the
+    row itself, so each distinct row costs about 24 bytes of state however long its text columns are.
+    """
+    return (activities.select("*", *row_fingerprints(activities))
+            .dropDuplicates(["activity_id", "_fp1", "_fp2"]).drop("_fp1", "_fp2"))
 
 
 def start_activity_dedupe(spark: SparkSession, folder: str, dest: str, max_files_per_trigger: int | None = None,

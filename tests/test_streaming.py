@@ -99,3 +99,13 @@ def test_replayed_batch_does_not_duplicate(spark, scratch):
     first = _as_set(feeds.weekly_tickets_table(spark, dest))
     feeds.start_weekly_tickets(spark, source, dest)
     assert _as_set(feeds.weekly_tickets_table(spark, dest)) == first
+
+
+def test_fingerprints_tell_null_positions_apart(spark):
+    # Made-up rows for the test: equal values, NULL in different columns.
+    rows = [(1, None, None, None, "email", None, "x", None, None, None),
+            (1, None, None, None, "email", None, None, "x", None, None),
+            (1, None, None, None, "email", None, None, "x", None, None)]
+    from revlens.sources.tables import RAW_SCHEMAS
+    df = spark.createDataFrame(rows, RAW_SCHEMAS["sales_activities"])
+    assert feeds.dedupe_activity_stream(df).count() == 2
