@@ -309,3 +309,21 @@ def support_response_times(tickets: DataFrame, accuracy: int = 10_000) -> DataFr
             .select("category", "month", "tickets", "resolved",
                     *[F.col("fr")[i].alias(f"first_response_p{p}") for i, p in enumerate((25, 50, 75))],
                     *[F.col("rs")[i].alias(f"resolution_p{p}") for i, p in enumerate((25, 50, 75))]))
+
+
+def weekly_health_by_segment(health: DataFrame) -> DataFrame:
+    """Weekly health panel split by customer segment (as stored; NULL kept): panel rows, tickets, mean
+    active-user share and mean weekly survey score, so success teams can compare segments week by week."""
+    return health.groupBy("week_start", "segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("ticket_volume").cast("bigint").alias("ticket_volume"),
+        mean("active_users_pct").alias("mean_active_users_pct"),
+        mean("latest_nps_score").alias("avg_nps_panel"))
+
+
+WEEKLY_HEALTH_BY_SEGMENT_SQL = f"""
+SELECT week_start, segment, COUNT(*) AS customers, CAST(SUM(ticket_volume) AS BIGINT) AS ticket_volume,
+       AVG(CAST(active_users_pct AS DOUBLE)) AS mean_active_users_pct,
+       AVG(CAST(latest_nps_score AS DOUBLE)) AS avg_nps_panel
+FROM ({CUSTOMER_HEALTH_SQL}) GROUP BY 1, 2
+"""

@@ -64,3 +64,7 @@ def renewal_flag_reasons(spark: SparkSession, path: str) -> DataFrame:
 
 def support_response_times(spark: SparkSession, path: str) -> DataFrame:
     return health.support_response_times(Warehouse(spark, path).support_tickets)
+
+
+def customer_health_by_segment(spark: SparkSession, path: str) -> DataFrame:
+    return health.weekly_health_by_segment(health_mart(Warehouse(spark, path)))
