@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.sources.tables import LOAD_ORDER, PRIMARY_KEYS, WAREHOUSE_SCHEMAS, table_path
-from revlens.sources.warehouse import check_rows, typed_rows
+from revlens.sources.warehouse import check_rows, quarantine_schema, typed_rows
 
 REPORT_SCHEMA = "table_name string, rows_inserted bigint, rows_updated bigint, rows_total bigint"
 
@@ -47,6 +47,11 @@ def current_state(spark: SparkSession, dest: str) -> tuple[int, str | None]:
     return int(row.seq), row.snapshot
 
 
+def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A stored table folder, read with its declared warehouse schema."""
+    return spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(path)
+
+
 def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
 
@@ -93,7 +98,7 @@ def _pending_orphans(spark: SparkSession, manifest: dict[str, str], name: str) -
     path = manifest.get(f"_quarantine/{name}")
     if path is None:
         return None
-    return (spark.read.parquet(path).where(F.col("reject_reason").startswith("orphan_"))
+    return (spark.read.schema(quarantine_schema(name)).parquet(path).where(F.col("reject_reason").startswith("orphan_"))
             .drop("reject_reason").withColumn("_bad_date", F.lit(False)))
 
 
@@ -116,7 +121,7 @@ def apply_batch(spark: SparkSession, dest: str, batch_id: str, batch: dict[str,
     reports = []
     held: list[DataFrame] = []
     for name in LOAD_ORDER:
-        stored = spark.read.parquet(stored_manifest[name]) if name in stored_manifest else _empty(spark, name)
+        stored = _table(spark, stored_manifest[name], name) if name in stored_manifest else _empty(spark, name)
         columns = [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
         key = list(PRIMARY_KEYS.get(name, ()))
         pending = _pending_orphans(spark, stored_manifest, name)
@@ -126,7 +131,7 @@ def apply_batch(spark: SparkSession, dest: str, batch_id: str, batch: dict[str,
             else:
                 stored.write.mode("overwrite").parquet(table_path(snapshot, name))
                 manifest[name] = table_path(snapshot, name)
-            refreshed[name] = spark.read.parquet(manifest[name])
+            refreshed[name] = _table(spark, manifest[name], name)
             reports.append(_changes(name, stored, None))
             continue
         rows = typed_rows(name, batch[name]) if name in batch else None
@@ -146,7 +151,7 @@ def apply_batch(spark: SparkSession, dest: str, batch_id: str, batch: dict[str,
                   else stored.unionByName(valid))
         merged.write.mode("overwrite").parquet(table_path(snapshot, name))
         manifest[name] = table_path(snapshot, name)
-        refreshed[name] = spark.read.parquet(manifest[name])
+        refreshed[name] = _table(spark, manifest[name], name)
         reports.append(_changes(name, stored, valid))
     (spark.createDataFrame(sorted(manifest.items()), "table_name string, path string")
      .coalesce(1).write.mode("overwrite").parquet(f"{snapshot}/_manifest"))
@@ -176,5 +181,5 @@ def current_tables(spark: SparkSession, dest: str) -> dict[str, DataFrame]:
     """The refreshed warehouse as it stands after the last committed batch."""
     _, snapshot = current_state(spark, dest)
     manifest = _manifest(spark, snapshot)
-    return {name: spark.read.parquet(manifest[name]) if name in manifest else _empty(spark, name)
+    return {name: _table(spark, manifest[name], name) if name in manifest else _empty(spark, name)
             for name in LOAD_ORDER}

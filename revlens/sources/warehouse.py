@@ -15,10 +15,11 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.functions.dates import parse_date_text
-from revlens.sources.tables import (FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, WAREHOUSE_SCHEMAS, read_table,
-                                    table_path)
+from revlens.sources.tables import (FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, RAW_SCHEMAS, WAREHOUSE_SCHEMAS,
+                                    read_table, table_path)
 
 # Tables whose exact copies collapse to one row on load.
 COLLAPSE_COPIES = ("sales_activities", "product_usage")
@@ -120,9 +121,23 @@ def read_raw(spark: SparkSession, raw_folder: str, name: str, source_format: str
     `<folder>/<table>.csv` (a file or a folder of files)."""
     if source_format == "csv":
         from revlens.sources.extract import load_csv
-        from revlens.sources.tables import RAW_SCHEMAS
         return load_csv(spark, f"{raw_folder.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name])
-    return read_table(spark, raw_folder, name)
+    return read_table(spark, raw_folder, name, RAW_SCHEMAS[name])
+
+
+def quarantine_schema(name: str) -> T.StructType:
+    """Schema of a table's quarantined rows: its warehouse columns plus the reason it was rejected."""
+    return T.StructType(WAREHOUSE_SCHEMAS[name].fields + [T.StructField("reject_reason", T.StringType(), True)])
+
+
+def _tagged_counts(frames: dict[str, DataFrame], label: str) -> DataFrame:
+    """Row count of every frame in one grouped aggregate: each frame contributes only its table name, so
+    the scans read no columns and all counts share one shuffle."""
+    parts = [df.select(F.lit(name).alias("table_name")) for name, df in frames.items()]
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    return tagged.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias(label))
 
 
 def load_warehouse(spark: SparkSession, raw_folder: str, dest: str, tables=LOAD_ORDER,
@@ -140,20 +155,13 @@ def load_warehouse(spark: SparkSession, raw_folder: str, dest: str, tables=LOAD_
         checked = check_rows(name, typed_rows(name, raws[name]), loaded)
         columns = [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
         write_checked(checked, columns, table_path(snapshot, name), table_path(f"{snapshot}/_quarantine", name))
-        loaded[name] = read_table(spark, snapshot, name)
+        loaded[name] = read_table(spark, snapshot, name, WAREHOUSE_SCHEMAS[name])
     commit_snapshot(spark, dest, snapshot, next_seq(spark, dest))
-    reports = []
-    for name in raws:
-        quarantined = read_table(spark, f"{snapshot}/_quarantine", name)
-        parts = (raws[name].agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit("read"))
-                 .unionByName(loaded[name].agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit("loaded")))
-                 .unionByName(quarantined.agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit("rejected"))))
-        reports.append(parts.agg(
-            F.sum(F.when(F.col("k") == "read", F.col("n"))).cast("bigint").alias("rows_read"),
-            F.sum(F.when(F.col("k") == "loaded", F.col("n"))).cast("bigint").alias("rows_loaded"),
-            F.sum(F.when(F.col("k") == "rejected", F.col("n"))).cast("bigint").alias("rows_rejected"),
-        ).select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded", "rows_rejected"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
+    read = _tagged_counts({n: raws[n] for n in raws}, "rows_read")
+    kept = _tagged_counts({n: loaded[n] for n in raws}, "rows_loaded")
+    rejected = _tagged_counts({n: read_table(spark, f"{snapshot}/_quarantine", n, quarantine_schema(n)) for n in raws},
+                              "rows_rejected")
+    out = (read.join(kept, "table_name", "left").join(rejected, "table_name", "left")
+           .select("table_name", "rows_read", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+                   F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected")))
     return out
