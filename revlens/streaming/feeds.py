@@ -139,3 +139,28 @@ def weekly_usage_table(spark: SparkSession, dest: str) -> DataFrame:
 
 def monthly_funnel_table(spark: SparkSession, dest: str) -> DataFrame:
     return UpsertSink(f"{dest}/table", ["month"]).read(spark).select("month", "leads", "mqls", "sqls")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for what each sink holds once the
+# whole table has streamed through.
+
+ACTIVITY_DEDUPE_SQL = "SELECT DISTINCT * FROM sales_activities"
+
+WEEKLY_TICKETS_SQL = """
+SELECT customer_id, CAST((created_at - DATE '2023-01-02') // 7 AS INTEGER) AS week_idx, COUNT(*) AS tickets
+FROM support_tickets GROUP BY 1, 2
+"""
+
+WEEKLY_USAGE_SQL = """
+SELECT CAST(week AS INTEGER) AS week, COUNT(DISTINCT customer_id) AS customers, CAST(SUM(logins) AS BIGINT) AS logins,
+       CAST(SUM(active_users) AS BIGINT) AS active_users
+FROM (SELECT DISTINCT * FROM product_usage) GROUP BY 1
+"""
+
+
+def _monthly_funnel_sql() -> str:
+    from revlens.operators.marketing import MONTHLY_FUNNEL_SQL
+    return MONTHLY_FUNNEL_SQL
+
+
+MONTHLY_FUNNEL_SQL = _monthly_funnel_sql()
