@@ -13,7 +13,7 @@ from revlens.functions.dates import in_half_open, in_years
 from revlens.functions.money import fraction, mean
 
 
-def fiscal_year_kpis(funnel: DataFrame, pipeline: DataFrame, finance: DataFrame, years=config.YEARS) -> DataFrame:
+def fiscal_year_kpis(funnel: DataFrame, deals: DataFrame, finance: DataFrame, years=config.YEARS) -> DataFrame:
     """One row per year of the finance mart: funnel counts and conversions, bookings, mean deal, ARR, NDR.
 
     With no lead in a year, new_leads is 0 while MQLs and SQLs are NULL; with no win, bookings are 0 and the
@@ -23,11 +23,11 @@ def fiscal_year_kpis(funnel: DataFrame, pipeline: DataFrame, finance: DataFrame,
              .groupBy(F.year("lead_created").alias("fiscal_year"))
              .agg(F.count_distinct("lead_id").alias("new_leads"), F.count_if("mql_flag").alias("mqls"),
                   F.count_if("sql_flag").alias("sqls")))
-    deals = (pipeline.where((F.col("status") == "won") & in_years(F.col("actual_close"), years))
-             .groupBy(F.year("actual_close").alias("fiscal_year"))
-             .agg(F.sum("amount_usd").alias("pipeline_bookings"), mean("amount_usd").alias("avg_deal_size")))
+    won = (deals.where((F.col("status") == "won") & in_years(F.col("actual_close"), years))
+           .groupBy(F.year("actual_close").alias("fiscal_year"))
+           .agg(F.sum("amount_usd").alias("pipeline_bookings"), mean("amount_usd").alias("avg_deal_size")))
     fin = finance.where(F.col("fiscal_year").isin([int(y) for y in years]))
-    out = fin.join(leads, "fiscal_year", "left").join(deals, "fiscal_year", "left")
+    out = fin.join(leads, "fiscal_year", "left").join(won, "fiscal_year", "left")
     return out.select(
         F.col("fiscal_year").cast("int"), F.coalesce("new_leads", F.lit(0)).cast("bigint").alias("new_leads"),
         "mqls", "sqls",
@@ -204,10 +204,10 @@ def headline_measures(subs: DataFrame, churn_events: DataFrame, opps: DataFrame,
 
     Each measure comes from the operator that defines it, at its default parameters for `year`.
     """
-    from revlens.operators import churn, finance, health, marketing, pipeline
+    from revlens.operators import churn, finance, health, marketing, sales
 
     yy = f"FY{year % 100:02d}"
-    deals = pipeline.sales_opportunities(opps, accounts)
+    deals = sales.sales_opportunities(opps, accounts)
     funnel = marketing.marketing_funnel(leads, accounts, opps, spend)
     flags = health.renewal_flags(customers, subs, nps, tickets)
     headline = finance.arr_headline(subs, churn_events, year)
@@ -219,12 +219,12 @@ def headline_measures(subs: DataFrame, churn_events: DataFrame, opps: DataFrame,
                       {f"Started ARR {yy}": "started_arr", f"Ended ARR {yy}": "ended_arr"}),
         measures_from(churn.churn_deep_dive(churn_events, subs),
                       {"ARR Lost S Q3": "arr_lost", "Churned Customers S Q3": "churned_customers"}),
-        measures_from(pipeline.bookings(deals, one_year), {f"Bookings {yy}": "bookings"}),
-        measures_from(pipeline.win_rate(deals, one_year), {f"Win Rate {yy}": "win_rate"}),
-        measures_from(pipeline.sales_velocity(deals, one_year), {"Median Velocity Days": "median_velocity_days"}),
-        measures_from(pipeline.touches_per_won_deal(deals, activities, one_year),
+        measures_from(sales.bookings(deals, one_year), {f"Bookings {yy}": "bookings"}),
+        measures_from(sales.win_rate(deals, one_year), {f"Win Rate {yy}": "win_rate"}),
+        measures_from(sales.sales_velocity(deals, one_year), {"Median Velocity Days": "median_velocity_days"}),
+        measures_from(sales.touches_per_won_deal(deals, activities, one_year),
                       {"Touches per Won Deal": "touches_per_won_deal"}),
-        measures_from(pipeline.open_deal_coverage(deals), {"Open Pipe $": "open_amount",
+        measures_from(sales.open_deal_coverage(deals), {"Open Pipe $": "open_amount",
                                                            "Open Pipe Fresh $": "fresh_open_amount",
                                                            "Qualified Coverage": "qualified_coverage"}),
         measures_from(health.renewal_exposure(subs), {"Renewal ARR Q1-25": "renewal_arr",
@@ -250,7 +250,7 @@ def expected_cards(spark) -> DataFrame:
 def _fiscal_year_kpis_sql() -> str:
     from revlens.operators.finance import FINANCE_OVERVIEW_SQL
     from revlens.operators.marketing import MARKETING_FUNNEL_SQL
-    from revlens.operators.pipeline import SALES_OPPORTUNITIES_SQL
+    from revlens.operators.sales import SALES_OPPORTUNITIES_SQL
     return f"""
 WITH fin AS ({FINANCE_OVERVIEW_SQL}),
 l AS (SELECT year(lead_created) AS y, COUNT(DISTINCT lead_id) AS new_leads, COUNT(*) FILTER (WHERE mql_flag) AS mqls,

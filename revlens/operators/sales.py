@@ -25,38 +25,38 @@ def sales_opportunities(opps: DataFrame, accounts: DataFrame) -> DataFrame:
             .select(*[F.col("amount").alias("amount_usd") if c == "amount_usd" else F.col(c) for c in DEAL_COLUMNS]))
 
 
-def _wins(pipeline: DataFrame, years) -> DataFrame:
+def _wins(deals: DataFrame, years) -> DataFrame:
     """Deals with status exactly 'won' closed in one of `years`, tagged with the close year."""
-    return (pipeline.where((F.col("status") == "won") & in_years(F.col("actual_close"), years))
+    return (deals.where((F.col("status") == "won") & in_years(F.col("actual_close"), years))
             .withColumn("fiscal_year", F.year("actual_close")))
 
 
-def bookings(pipeline: DataFrame, years=config.YEARS) -> DataFrame:
+def bookings(deals: DataFrame, years=config.YEARS) -> DataFrame:
     """Won bookings, mean won deal and number of wins by close year."""
-    per_year = _wins(pipeline, years).groupBy("fiscal_year").agg(
+    per_year = _wins(deals, years).groupBy("fiscal_year").agg(
         F.sum("amount_usd").cast("decimal(22,2)").alias("bookings"),
         mean("amount_usd").alias("avg_deal"), F.count(F.lit(1)).alias("won_deals"))
-    return (year_spine(pipeline.sparkSession, years).join(per_year, "fiscal_year", "left")
+    return (year_spine(deals.sparkSession, years).join(per_year, "fiscal_year", "left")
             .select("fiscal_year", "bookings", "avg_deal", F.coalesce("won_deals", F.lit(0)).alias("won_deals")))
 
 
-def win_rate(pipeline: DataFrame, years=config.YEARS) -> DataFrame:
+def win_rate(deals: DataFrame, years=config.YEARS) -> DataFrame:
     """Won and lost deals by close year and won / (won + lost)."""
-    per_year = (pipeline.where(in_years(F.col("actual_close"), years))
+    per_year = (deals.where(in_years(F.col("actual_close"), years))
                 .groupBy(F.year("actual_close").alias("fiscal_year"))
                 .agg(F.count_if(F.col("status") == "won").alias("won"),
                      F.count_if(F.col("status") == "lost").alias("lost")))
-    return (year_spine(pipeline.sparkSession, years).join(per_year, "fiscal_year", "left")
+    return (year_spine(deals.sparkSession, years).join(per_year, "fiscal_year", "left")
             .select("fiscal_year", F.coalesce("won", F.lit(0)).alias("won"), F.coalesce("lost", F.lit(0)).alias("lost"))
             .withColumn("win_rate", ratio(F.col("won"), F.col("won") + F.col("lost"))))
 
 
-def open_deal_coverage(pipeline: DataFrame, as_of: date = config.AS_OF, fresh_days: int = config.FRESH_DAYS,
+def open_deal_coverage(deals: DataFrame, as_of: date = config.AS_OF, fresh_days: int = config.FRESH_DAYS,
                        target: float = config.BOOKINGS_TARGET) -> DataFrame:
     """Open pipeline, fresh open pipeline (created within `fresh_days` of `as_of`) and their target coverage."""
     fresh_from = F.date_sub(lit_date(as_of), fresh_days)
     is_open = F.col("status") == "open"
-    sums = pipeline.agg(
+    sums = deals.agg(
         F.sum(F.when(is_open, F.col("amount_usd"))).cast("decimal(22,2)").alias("open_amount"),
         F.sum(F.when(is_open & (F.col("created_at") >= fresh_from), F.col("amount_usd")))
         .cast("decimal(22,2)").alias("fresh_open_amount"))
@@ -65,11 +65,11 @@ def open_deal_coverage(pipeline: DataFrame, as_of: date = config.AS_OF, fresh_da
                        ratio(F.col("fresh_open_amount"), F.lit(float(target))).alias("qualified_coverage"))
 
 
-def deal_age_buckets(pipeline: DataFrame, as_of: date = config.AS_OF, edges=config.AGE_EDGES) -> DataFrame:
+def deal_age_buckets(deals: DataFrame, as_of: date = config.AS_OF, edges=config.AGE_EDGES) -> DataFrame:
     """Every deal's age at `as_of` and its bucket: 0-e1 days, e1+1-e2 days, over e2 (upper edges inclusive)."""
     e1, e2 = edges
     age = F.datediff(lit_date(as_of), F.col("created_at"))
-    return pipeline.select(
+    return deals.select(
         "opportunity_id", "status", F.col("amount_usd").alias("amount"), age.cast("int").alias("age_days"),
         F.when(age <= e1, f"0-{e1}d").when(age <= e2, f"{e1 + 1}-{e2}d").when(age.isNotNull(), f">{e2}d")
         .alias("age_bucket"),
@@ -86,23 +86,23 @@ def open_deal_aging(buckets: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("age_order")))
 
 
-def fresh_stage_funnel(pipeline: DataFrame, as_of: date = config.AS_OF,
+def fresh_stage_funnel(deals: DataFrame, as_of: date = config.AS_OF,
                        fresh_days: int = config.FRESH_DAYS) -> DataFrame:
     """Fresh open deals per current stage, largest first (not cumulative)."""
     fresh_from = F.date_sub(lit_date(as_of), fresh_days)
-    return (pipeline.where((F.col("status") == "open") & (F.col("created_at") >= fresh_from))
+    return (deals.where((F.col("status") == "open") & (F.col("created_at") >= fresh_from))
             .groupBy("current_stage").agg(F.count(F.lit(1)).alias("open_deals"))
             .orderBy(F.desc("open_deals"), F.asc("current_stage")))
 
 
-def sales_velocity(pipeline: DataFrame, years=config.YEARS) -> DataFrame:
+def sales_velocity(deals: DataFrame, years=config.YEARS) -> DataFrame:
     """Exact median days from creation to close of each year's wins (mean of the middle two when even).
 
     Wins are first counted per (year, day count), a partial aggregate whose size is bounded by the number
     of distinct day counts, and the median is read off the cumulative counts. No group ever holds the raw
     list of a year's wins.
     """
-    hist = (_wins(pipeline, years).where(F.col("created_at").isNotNull())
+    hist = (_wins(deals, years).where(F.col("created_at").isNotNull())
             .groupBy("fiscal_year", F.datediff("actual_close", "created_at").alias("days"))
             .agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("fiscal_year")
@@ -114,16 +114,16 @@ def sales_velocity(pipeline: DataFrame, years=config.YEARS) -> DataFrame:
         F.min(F.when(F.col("upto") >= lo_rank, F.col("days"))).alias("lo"),
         F.min(F.when(F.col("upto") >= hi_rank, F.col("days"))).alias("hi"),
         F.first("total").alias("wins"))
-    return (year_spine(pipeline.sparkSession, years).join(per_year, "fiscal_year", "left")
+    return (year_spine(deals.sparkSession, years).join(per_year, "fiscal_year", "left")
             .select("fiscal_year", ((F.col("lo") + F.col("hi")) / 2).cast("double").alias("median_velocity_days"),
                     F.coalesce(F.col("wins"), F.lit(0)).cast("bigint").alias("wins")))
 
 
-def approx_deal_velocity(pipeline: DataFrame, years=config.YEARS, accuracy: int = 10_000) -> DataFrame:
+def approx_deal_velocity(deals: DataFrame, years=config.YEARS, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of days from creation to close of each year's wins (mergeable sketches)."""
     days = F.datediff("actual_close", "created_at")
     q = F.percentile_approx(days, [0.25, 0.5, 0.75], accuracy)
-    return (_wins(pipeline, years).where(F.col("created_at").isNotNull())
+    return (_wins(deals, years).where(F.col("created_at").isNotNull())
             .groupBy(F.col("fiscal_year").cast("int").alias("fiscal_year")).agg(q.alias("q"))
             .select("fiscal_year", F.col("q")[0].cast("int").alias("p25"), F.col("q")[1].cast("int").alias("p50"),
                     F.col("q")[2].cast("int").alias("p75")))
@@ -134,15 +134,15 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def touches_per_won_deal(pipeline: DataFrame, activities: DataFrame, years=config.YEARS) -> DataFrame:
+def touches_per_won_deal(deals: DataFrame, activities: DataFrame, years=config.YEARS) -> DataFrame:
     """Activities of any date per won deal of a close year, counting wins without activity as 0."""
-    wins = _wins(pipeline, years).select("fiscal_year", "opportunity_id")
+    wins = _wins(deals, years).select("fiscal_year", "opportunity_id")
     per_deal = (dedupe_rows(activities).where(F.col("opportunity_id").isNotNull())
                 .groupBy("opportunity_id").agg(F.count(F.lit(1)).alias("touches")))
     per_year = (wins.join(per_deal, "opportunity_id", "left").groupBy("fiscal_year")
                 .agg(F.count_distinct("opportunity_id").alias("won_deals"),
                      F.coalesce(F.sum("touches"), F.lit(0)).alias("touches")))
-    return (year_spine(pipeline.sparkSession, years).join(per_year, "fiscal_year", "left")
+    return (year_spine(deals.sparkSession, years).join(per_year, "fiscal_year", "left")
             .select("fiscal_year", F.coalesce("won_deals", F.lit(0)).alias("won_deals"),
                     F.coalesce("touches", F.lit(0)).cast("bigint").alias("touches"))
             .withColumn("touches_per_won_deal", ratio(F.col("touches"), F.col("won_deals"))))
@@ -261,7 +261,7 @@ LEFT JOIN r ON r.account_id = a.account_id
 """
 
 
-def pipeline_by_owner(pipeline: DataFrame, accounts: DataFrame, as_of: date = config.AS_OF,
+def open_deals_by_owner(deals: DataFrame, accounts: DataFrame, as_of: date = config.AS_OF,
                       fresh_days: int = config.FRESH_DAYS, year: int = config.YEAR) -> DataFrame:
     """Per account owner (NULL owner included): open deals and value, fresh open value, and won value of
     deals closed in `year`, for routing pipeline reviews. Deals are summed per account first, so only one
@@ -269,7 +269,7 @@ def pipeline_by_owner(pipeline: DataFrame, accounts: DataFrame, as_of: date = co
     fresh_from = F.date_sub(lit_date(as_of), fresh_days)
     is_open = F.col("status") == "open"
     won_in_year = (F.col("status") == "won") & in_years(F.col("actual_close"), [year])
-    per_account = pipeline.groupBy("account_id").agg(
+    per_account = deals.groupBy("account_id").agg(
         F.count_if(is_open).alias("open_deals"),
         F.sum(F.when(is_open, F.col("amount_usd"))).alias("open_amount"),
         F.sum(F.when(is_open & (F.col("created_at") >= fresh_from), F.col("amount_usd"))).alias("fresh_open_amount"),
@@ -282,7 +282,7 @@ def pipeline_by_owner(pipeline: DataFrame, accounts: DataFrame, as_of: date = co
                  F.sum("won_amount").cast("decimal(22,2)").alias("won_amount")))
 
 
-PIPELINE_BY_OWNER_SQL = f"""
+OPEN_DEALS_BY_OWNER_SQL = f"""
 SELECT a.owner_id, COUNT(*) FILTER (WHERE p.status = 'open') AS open_deals,
        CAST(SUM(p.amount_usd) FILTER (WHERE p.status = 'open') AS DECIMAL(22,2)) AS open_amount,
        CAST(SUM(p.amount_usd) FILTER (WHERE p.status = 'open' AND p.created_at >= DATE '2024-07-04') AS DECIMAL(22,2))

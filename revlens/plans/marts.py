@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from revlens import config
-from revlens.operators import finance, health, marketing, pipeline
+from revlens.operators import finance, health, marketing, sales
 from revlens.sources.tables import Warehouse
 
 
@@ -13,8 +13,8 @@ def funnel_mart(wh: Warehouse) -> DataFrame:
     return marketing.marketing_funnel(wh.leads, wh.accounts, wh.opportunities, wh.marketing_spend)
 
 
-def pipeline_mart(wh: Warehouse) -> DataFrame:
-    return pipeline.sales_opportunities(wh.opportunities, wh.accounts)
+def deals_mart(wh: Warehouse) -> DataFrame:
+    return sales.sales_opportunities(wh.opportunities, wh.accounts)
 
 
 def health_mart(wh: Warehouse) -> DataFrame:
@@ -28,7 +28,7 @@ def finance_mart(wh: Warehouse, years=config.YEARS) -> DataFrame:
 
 MART_BUILDERS = {
     "marketing_funnel": funnel_mart,
-    "sales_opportunities": pipeline_mart,
+    "sales_opportunities": deals_mart,
     "customer_health": health_mart,
     "finance_overview": finance_mart,
 }

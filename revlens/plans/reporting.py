@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import reporting
-from revlens.plans.marts import finance_mart, funnel_mart, pipeline_mart
+from revlens.plans.marts import finance_mart, funnel_mart, deals_mart
 from revlens.session import work_dir
 from revlens.sources.export import KPI_SCHEMA, write_fiscal_year_kpis
 from revlens.sources.tables import RAW_TABLES, Warehouse
@@ -16,7 +16,7 @@ def fiscal_year_kpis(spark: SparkSession, path: str, dest: str | None = None) ->
     """Compute the KPI extract, write one CSV per year and one combined CSV to `dest` (default: a fresh
     folder under the shared checkpoint folder) and return the combined extract as read back."""
     wh = Warehouse(spark, path)
-    kpis = reporting.fiscal_year_kpis(funnel_mart(wh), pipeline_mart(wh), finance_mart(wh))
+    kpis = reporting.fiscal_year_kpis(funnel_mart(wh), deals_mart(wh), finance_mart(wh))
     dest = dest or work_dir(spark, "fiscal_year_kpis")
     write_fiscal_year_kpis(kpis, dest)
     return spark.read.csv(f"{dest}/combined", header=True, schema=KPI_SCHEMA)

@@ -2,58 +2,58 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import pipeline
-from revlens.plans.marts import pipeline_mart
+from revlens.operators import sales
+from revlens.plans.marts import deals_mart
 from revlens.sources.tables import Warehouse
 
 
 def sales_opportunities(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline_mart(Warehouse(spark, path))
+    return deals_mart(Warehouse(spark, path))
 
 
 def bookings(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.bookings(pipeline_mart(Warehouse(spark, path)))
+    return sales.bookings(deals_mart(Warehouse(spark, path)))
 
 
 def win_rate(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.win_rate(pipeline_mart(Warehouse(spark, path)))
+    return sales.win_rate(deals_mart(Warehouse(spark, path)))
 
 
 def open_deal_coverage(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.open_deal_coverage(pipeline_mart(Warehouse(spark, path)))
+    return sales.open_deal_coverage(deals_mart(Warehouse(spark, path)))
 
 
 def deal_age_buckets(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.deal_age_buckets(pipeline_mart(Warehouse(spark, path)))
+    return sales.deal_age_buckets(deals_mart(Warehouse(spark, path)))
 
 
 def open_deal_aging(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.open_deal_aging(pipeline.deal_age_buckets(pipeline_mart(Warehouse(spark, path))))
+    return sales.open_deal_aging(sales.deal_age_buckets(deals_mart(Warehouse(spark, path))))
 
 
 def fresh_stage_funnel(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.fresh_stage_funnel(pipeline_mart(Warehouse(spark, path)))
+    return sales.fresh_stage_funnel(deals_mart(Warehouse(spark, path)))
 
 
 def sales_velocity(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.sales_velocity(pipeline_mart(Warehouse(spark, path)))
+    return sales.sales_velocity(deals_mart(Warehouse(spark, path)))
 
 
 def approx_deal_velocity(spark: SparkSession, path: str) -> DataFrame:
-    return pipeline.approx_deal_velocity(pipeline_mart(Warehouse(spark, path)))
+    return sales.approx_deal_velocity(deals_mart(Warehouse(spark, path)))
 
 
 def touches_per_won_deal(spark: SparkSession, path: str) -> DataFrame:
     wh = Warehouse(spark, path)
-    return pipeline.touches_per_won_deal(pipeline_mart(wh), wh.sales_activities)
+    return sales.touches_per_won_deal(deals_mart(wh), wh.sales_activities)
 
 
 def account_overview(spark: SparkSession, path: str) -> DataFrame:
     wh = Warehouse(spark, path)
-    return pipeline.account_overview(wh.accounts, wh.opportunities, wh.sales_activities, wh.customers,
+    return sales.account_overview(wh.accounts, wh.opportunities, wh.sales_activities, wh.customers,
                                      wh.subscriptions)
 
 
-def pipeline_by_owner(spark: SparkSession, path: str) -> DataFrame:
+def open_deals_by_owner(spark: SparkSession, path: str) -> DataFrame:
     wh = Warehouse(spark, path)
-    return pipeline.pipeline_by_owner(pipeline_mart(wh), wh.accounts)
+    return sales.open_deals_by_owner(deals_mart(wh), wh.accounts)

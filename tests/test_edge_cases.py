@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import week_index
-from revlens.operators import finance, health, marketing, pipeline, quality
+from revlens.operators import finance, health, marketing, quality, sales
 from revlens.sources.tables import RAW_SCHEMAS, ForeignKey
 
 SUBS = [
@@ -115,14 +115,14 @@ def test_age_bucket_edges(spark):
     ages = [-1, 90, 91, 180, 181]
     as_of = date(2024, 12, 31)
     rows = [(i, date.fromordinal(as_of.toordinal() - a), "open", D("1"), None, "x") for i, a in enumerate(ages)]
-    got = [r.age_order for r in pipeline.deal_age_buckets(_deals(spark, rows)).orderBy("opportunity_id").collect()]
+    got = [r.age_order for r in sales.deal_age_buckets(_deals(spark, rows)).orderBy("opportunity_id").collect()]
     assert got == [1, 1, 2, 2, 3]
 
 
 def test_exact_median_of_even_count(spark):
     rows = [(i, date(2024, 1, 1), "won", D("1"), date.fromordinal(date(2024, 1, 1).toordinal() + d), "x")
             for i, d in enumerate([1, 2, 3, 10])]
-    got = pipeline.sales_velocity(_deals(spark, rows), [2024]).first()
+    got = sales.sales_velocity(_deals(spark, rows), [2024]).first()
     assert (got.median_velocity_days, got.wins) == (2.5, 4)
 
 
@@ -132,7 +132,7 @@ def test_touches_count_wins_without_activity(spark):
     acts = spark.createDataFrame([(i, 1, 1, 1, "email", None, None, None, None, None) for i in range(3)]
                                  + [(0, 1, 1, 1, "email", None, None, None, None, None)],
                                  RAW_SCHEMAS["sales_activities"])
-    assert pipeline.touches_per_won_deal(deals, acts, [2024]).first().touches_per_won_deal == 1.5
+    assert sales.touches_per_won_deal(deals, acts, [2024]).first().touches_per_won_deal == 1.5
 
 
 def test_spend_repeats_per_lead_and_cost_uses_raw_spend(spark):

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from revlens.operators import finance, marketing, pipeline, reporting
-from revlens.plans.marts import funnel_mart, pipeline_mart
+from revlens.operators import finance, marketing, reporting, sales
+from revlens.plans.marts import funnel_mart, deals_mart
 from revlens.sources.tables import Warehouse
 from tests.conftest import data_dir
 
@@ -29,7 +29,7 @@ def test_arr_views_agree_on_well_formed_rows(spark):
         assert r.s == totals[r.month_end]
 
 
-def test_funnel_and_pipeline_laws(spark):
+def test_funnel_and_deal_laws(spark):
     wh = Warehouse(spark, data_dir("sf0.01"))
     funnel = funnel_mart(wh)
     overall = marketing.funnel_conversion(funnel).first()
@@ -37,9 +37,9 @@ def test_funnel_and_pipeline_laws(spark):
     assert overall.leads == wh.leads.count()
     monthly = marketing.monthly_funnel(funnel).agg(F.sum("leads"), F.sum("mqls"), F.sum("sqls")).first()
     assert tuple(monthly) == (overall.leads, overall.mqls, overall.sqls)
-    deals = pipeline_mart(wh)
-    aging = pipeline.open_deal_aging(pipeline.deal_age_buckets(deals))
-    coverage = pipeline.open_deal_coverage(deals).first()
+    deals = deals_mart(wh)
+    aging = sales.open_deal_aging(sales.deal_age_buckets(deals))
+    coverage = sales.open_deal_coverage(deals).first()
     assert aging.agg(F.sum("open_amount")).first()[0] == coverage.open_amount
     assert abs(aging.agg(F.sum("amount_share")).first()[0] - 1.0) < 1e-9
 
@@ -53,10 +53,10 @@ def test_approximations_stay_within_bounds(spark):
         a = approx[r.month]
         assert abs(a.leads - r.leads) <= 0.05 * r.leads
         assert abs(a.accounts - r.accounts) <= 0.05 * r.accounts
-    deals = pipeline_mart(wh)
+    deals = deals_mart(wh)
     days = (deals.where((F.col("status") == "won") & F.col("created_at").isNotNull() & F.col("actual_close").isNotNull())
             .select(F.year("actual_close").alias("y"), F.datediff("actual_close", "created_at").alias("d")))
-    for q in pipeline.approx_deal_velocity(deals).collect():
+    for q in sales.approx_deal_velocity(deals).collect():
         values = sorted(r.d for r in days.where(F.col("y") == q.fiscal_year).collect())
         n = len(values)
         for frac, v in ((0.25, q.p25), (0.5, q.p50), (0.75, q.p75)):

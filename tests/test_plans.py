@@ -5,13 +5,13 @@ import io
 
 import pytest
 
-from revlens.plans import churn, finance, health, marketing, pipeline, quality, reporting
+from revlens.plans import churn, finance, health, marketing, quality, reporting, sales
 from tests.conftest import data_dir
 
 JOBS = [finance.finance_overview, finance.month_end_arr, finance.month_end_arr_by_segment, churn.quarterly_churn_arr,
         churn.churn_arr_detail, churn.churn_arr_by_region, health.customer_health, health.renewal_flags,
-        marketing.marketing_funnel, marketing.cost_per_qualified_lead, pipeline.account_overview,
-        pipeline.sales_velocity, pipeline.touches_per_won_deal, reporting.headline_measures, reporting.profile_tables,
+        marketing.marketing_funnel, marketing.cost_per_qualified_lead, sales.account_overview,
+        sales.sales_velocity, sales.touches_per_won_deal, reporting.headline_measures, reporting.profile_tables,
         quality.check_primary_keys, quality.integrity_report]
 
 
