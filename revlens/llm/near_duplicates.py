@@ -8,7 +8,7 @@
    inequality, so a text very close to a pivot needs no comparison of its own. This gives groups that hold every link.
 4. Texts of a group are compared exactly, in blocks of bounded size, and each counts its links.
 
-Only group members, edges to a pivot and counts leave a task, never all pairs of a group, and groups of any size are split.
+Only group members, an edge for each and counts leave a task, never all pairs of a group, and groups of any size are split.
 
 Defined results: null texts and texts without words are alone; texts of fewer than five words are alike only if all their
 words are equal; A-Z count as a-z; repeated rows are copies of each other.
@@ -116,18 +116,19 @@ def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 
 
 def _pivot_edges(nodes: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edges from pivots to the texts near them, such that any two texts at the threshold are connected."""
-    u, v, open_ = [], [], np.ones(len(nodes), bool)
+    """An edge from each text to the first one of its group, where any two texts at the threshold share a group."""
+    group, open_ = np.arange(len(nodes)), np.ones(len(nodes), bool)
     while open_.any():
         pivot = int(np.argmax(open_))
         alike = (signatures == signatures[pivot]).mean(1)
-        near = alike >= LINKED
-        near[pivot] = False
-        u.append(np.full(near.sum(), nodes[pivot]))
-        v.append(nodes[near])
+        joined = np.zeros(len(nodes), bool)
+        joined[group[alike >= LINKED]] = True  # groups that the pivot connects
+        members = joined[group]
+        group[members] = group[members].min()
         open_ &= alike < CLOSE
         open_[pivot] = False
-    return np.concatenate(u), np.concatenate(v)
+    linked = group != np.arange(len(nodes))
+    return nodes[linked], nodes[group[linked]]
 
 
 def candidate_groups(texts: DataFrame) -> DataFrame:
@@ -172,7 +173,7 @@ def _shared_runs(owner: np.ndarray, sh: np.ndarray, rows: int) -> np.ndarray:
 
 
 def exact_links(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """(node, first, links) per text and block pair: its links there, and the smallest text it is linked with or itself."""
+    """(node, first, links) per text and block pair: its links there, and the smallest text that they lead to."""
     members = groups.join(texts.select("node", "n", "doc_id"), "node")
     sizes = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_WORDS)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -205,7 +206,12 @@ def exact_links(docs: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFra
             own = table.column("own").to_numpy()[right]
             if not table.column("alone")[0].as_py():
                 linked &= own[:, None] != own[None, :]  # pairs within a block are another task's
-            least = np.where(linked, nodes[None, :], nodes[:, None]).min(1) if len(nodes) else nodes
+            at, other = np.nonzero(linked)
+            begins = np.flatnonzero(np.r_[True, at[1:] != at[:-1]][:len(at)])
+            least, before = nodes.copy(), None
+            while len(at) and not np.array_equal(least, before):  # the smallest text that links lead to
+                before = least.copy()
+                least[at[begins]] = np.minimum(before[at[begins]], np.minimum.reduceat(before[other], begins))
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(least), pa.array(linked.sum(1).astype(np.int64))], names=["node", "first", "links"])
 
     return rows.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "node long, first long, links long")
