@@ -30,7 +30,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Distinct words whose encodings a task keeps; beyond that it starts over.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 _NEVER = np.int64(2**62)
 
 

@@ -190,7 +190,8 @@ def fit(docs: DataFrame, sample: DataFrame) -> ToxicityModel:
             once = np.unique(np.concatenate([row << FEATURE_BITS | f for f in features]))
             feature, toxic = once & ((1 << FEATURE_BITS) - 1), label[once >> FEATURE_BITS] == 1
             for k in (0, 1):
-                seen[k] += np.bincount(feature[toxic == k], minlength=1 << FEATURE_BITS).astype(np.int32)
+                found, n = np.unique(feature[toxic == k], return_counts=True)
+                seen[k][found] += n.astype(np.int32)
         there = np.flatnonzero(seen[1])  # features that no toxic text holds give no evidence
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(seen[1][there])], names=["feature", "toxic"])
         there = np.flatnonzero(seen[0])
