@@ -30,6 +30,3 @@ TICKETS_SINCE = date(2024, 12, 1)
 CHURN_REGION = "South"
 CHURN_PERIOD = (date(2024, 7, 1), date(2024, 10, 1))
 TOP_REASONS = 3
-
-# Far-future stand-in for an open-ended subscription.
-OPEN_END = date(2999, 12, 31)

@@ -31,15 +31,6 @@ def in_force_at_churn(d: Column) -> Column:
     return (F.col("start_date") <= d) & (F.col("end_date").isNull() | (F.col("end_date") >= d))
 
 
-def subscription_arr(subs: DataFrame) -> DataFrame:
-    """Each subscription with its ARR (monthly_value x 12) and an explicit far-future end for open ones."""
-    return subs.select(
-        "subscription_id", "customer_id", "plan", "start_date", "end_date", "monthly_value",
-        arr(F.col("monthly_value")).alias("arr"),
-        F.coalesce(F.col("end_date"), lit_date(config.OPEN_END)).alias("end_date_or_open"),
-    )
-
-
 def arr_sums_at(subs: DataFrame, points: dict[str, date], by: list[str] | None = None,
                 with_counts: bool = False) -> DataFrame:
     """ARR in force at each period end of `points` (name -> date), one pass over subscriptions.

@@ -40,10 +40,12 @@ def churn_arr_detail(churn: DataFrame, subs: DataFrame, region: str = config.CHU
 
 
 def top_churn_reasons(churn: DataFrame, region: str = config.CHURN_REGION,
-                      period: tuple[date, date] = config.CHURN_PERIOD, k: int | None = None) -> DataFrame:
-    """Reasons ranked by distinct churned customers (ties by reason), keeping the first `k` (all by default)."""
+                      period: tuple[date, date] = config.CHURN_PERIOD, k: int | None = None,
+                      without_customer: bool = False) -> DataFrame:
+    """Reasons ranked by distinct churned customers (ties by reason), keeping the first `k` (all by default).
+    `without_customer` also ranks reasons that only events without a customer give, with 0 customers."""
     counted = (churn_slice(churn, region, period)
-               .where(F.col("reason").isNotNull() & F.col("customer_id").isNotNull())
+               .where(F.col("reason").isNotNull() & (F.col("customer_id").isNotNull() | F.lit(without_customer)))
                .groupBy("reason").agg(F.count_distinct("customer_id").alias("customers")))
     # One row per reason value reaches the ranking window.
     ranked = counted.withColumn(
@@ -71,7 +73,7 @@ def churn_deep_dive(churn: DataFrame, subs: DataFrame, region: str = config.CHUR
     and folded by one aggregate; an empty slice gives 0, 0 and an empty list.
     """
     detail = detail if detail is not None else churn_arr_detail(churn, subs, region, period)
-    reasons = top_churn_reasons(churn, region, period, k)
+    reasons = top_churn_reasons(churn, region, period, k, without_customer=True)
     stacked = detail.select(
         "customer_id", "arr_lost", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("reason"),
     ).unionByName(reasons.select(

@@ -200,27 +200,18 @@ def renewal_flag_reasons(flags: DataFrame, nps_below: float = config.NPS_BELOW,
 # Reference SQL (DuckDB, tables registered as views under their names) at the default parameters.
 
 CUSTOMER_HEALTH_SQL = """
-WITH u AS (SELECT DISTINCT * FROM product_usage),
-t AS (SELECT customer_id, (created_at - DATE '2023-01-02') // 7 AS week_idx, COUNT(*) AS n
-      FROM support_tickets WHERE customer_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2),
-n AS (SELECT customer_id, week_idx, score FROM (
-        SELECT customer_id, (date - DATE '2023-01-02') // 7 AS week_idx, score,
-               row_number() OVER (PARTITION BY customer_id, (date - DATE '2023-01-02') // 7
-                                  ORDER BY date DESC, nps_id DESC) AS rn
-        FROM nps_scores WHERE customer_id IS NOT NULL AND date IS NOT NULL) WHERE rn = 1),
-s AS (SELECT customer_id, plan, monthly_value FROM (
-        SELECT *, row_number() OVER (PARTITION BY customer_id
-                                     ORDER BY start_date DESC NULLS FIRST, subscription_id DESC) AS rn
-        FROM subscriptions WHERE customer_id IS NOT NULL) WHERE rn = 1)
-SELECT u.customer_id, c.account_id, c.segment, c.status, CAST(u.week AS INTEGER) AS week_idx,
-       CAST(DATE '2023-01-02' + 7 * u.week AS DATE) AS week_start, u.active_users, u.logins, u.workflows_run,
-       CAST(CASE WHEN u.logins > 0 THEN round(CAST(u.active_users AS DECIMAL(18,0)) * 100 / u.logins, 2) END
-            AS DECIMAL(10,2)) AS active_users_pct,
-       CAST(COALESCE(t.n, 0) AS BIGINT) AS ticket_volume, n.score AS latest_nps_score, s.plan, s.monthly_value
-FROM u JOIN customers c ON c.customer_id = u.customer_id
-LEFT JOIN t ON t.customer_id = u.customer_id AND t.week_idx = u.week
-LEFT JOIN n ON n.customer_id = u.customer_id AND n.week_idx = u.week
-LEFT JOIN s ON s.customer_id = u.customer_id
+SELECT customer_id, account_id, segment, status, CAST(week AS INTEGER) AS week_idx, DATE '2023-01-02' + CAST(7 * week AS INTEGER) AS week_start,
+       active_users, logins, workflows_run,
+       CAST(round(CAST(active_users AS DECIMAL(18,0)) * 100 / CASE WHEN logins > 0 THEN logins END, 2) AS DECIMAL(10,2)) AS active_users_pct,
+       (SELECT COUNT(*) FROM support_tickets t
+        WHERE t.customer_id = p.customer_id AND (t.created_at - DATE '2023-01-02') // 7 = p.week) AS ticket_volume,
+       (SELECT max({'day': n.date, 'id': n.nps_id, 'score': n.score}).score FROM nps_scores n
+        WHERE n.customer_id = p.customer_id AND (n.date - DATE '2023-01-02') // 7 = p.week) AS latest_nps_score,
+       newest.plan, newest.monthly_value
+FROM (SELECT DISTINCT * FROM product_usage) p JOIN customers USING (customer_id)
+LEFT JOIN (SELECT customer_id, max({'start': COALESCE(start_date, DATE '9999-01-01'), 'id': subscription_id, 'plan': plan,
+                                    'monthly_value': monthly_value}) AS newest
+           FROM subscriptions GROUP BY customer_id) USING (customer_id)
 """
 
 WEEKLY_HEALTH_TREND_SQL = f"""

@@ -115,16 +115,13 @@ def approx_monthly_leads(leads: DataFrame, rsd: float = 0.01) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names) at the default parameters.
 
 MARKETING_FUNNEL_SQL = """
-WITH spend AS (SELECT campaign_id, month, SUM(amount) AS spend FROM marketing_spend GROUP BY 1, 2),
-first_deal AS (SELECT account_id, MIN(created_at) AS sql_date FROM opportunities GROUP BY 1)
-SELECT l.lead_id, l.created_at AS lead_created, l.utm_source, l.utm_medium, l.utm_campaign, l.campaign_id,
-       CAST(date_trunc('month', l.created_at) AS DATE) AS month,
-       l.account_id IS NOT NULL AS mql_flag, f.sql_date IS NOT NULL AS sql_flag,
-       a.created_date AS mql_date, f.sql_date, CAST(sp.spend AS DECIMAL(22,2)) AS spend_usd
-FROM leads l
-LEFT JOIN accounts a ON a.account_id = l.account_id
-LEFT JOIN first_deal f ON f.account_id = l.account_id
-LEFT JOIN spend sp ON sp.campaign_id = l.campaign_id AND sp.month = CAST(date_trunc('month', l.created_at) AS DATE)
+SELECT lead_id, lead_created, utm_source, utm_medium, utm_campaign, campaign_id, month, account_id IS NOT NULL AS mql_flag,
+       sql_date IS NOT NULL AS sql_flag, created_date AS mql_date, sql_date,
+       (SELECT CAST(SUM(amount) AS DECIMAL(22,2)) FROM marketing_spend s
+        WHERE s.campaign_id = dated.campaign_id AND s.month = dated.month) AS spend_usd
+FROM (SELECT leads.*, created_at AS lead_created, created_at - CAST(day(created_at) - 1 AS INTEGER) AS month, created_date,
+             (SELECT MIN(o.created_at) FROM opportunities o WHERE o.account_id = leads.account_id) AS sql_date
+      FROM leads LEFT JOIN (SELECT account_id, created_date FROM accounts) USING (account_id)) dated
 """
 
 FUNNEL_CONVERSION_SQL = f"""

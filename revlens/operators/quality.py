@@ -31,23 +31,6 @@ def normalize_dates(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: parse_date_text(F.col(c)) for c in cols})
 
 
-# Tight inclusive row-count bands sized for the original company extract of about 2,000 customers (tables without a band
-# there are checked for presence only).
-STRICT_ROW_BANDS: dict[str, tuple[int, int]] = {
-    "accounts": (3_600, 4_400),
-    "customers": (1_800, 2_200),
-    "leads": (63_000, 77_000),
-    "marketing_spend": (1_350, 1_650),
-    "opportunities": (5_400, 6_600),
-    "sales_activities": (60_000, 73_000),
-    "subscriptions": (2_700, 3_300),
-    "product_usage": (187_000, 229_000),
-    "support_tickets": (13_500, 16_500),
-    "nps_scores": (2_700, 3_300),
-    "churn_events": (315, 385),
-}
-
-
 def campaign_dates(campaigns: DataFrame) -> DataFrame:
     """Campaign start and end dates from text written M/D/YYYY or YYYY-MM-DD; NULL end = evergreen."""
     return campaigns.select("campaign_id", parse_date_text(F.col("start_date")).alias("start_date"),
@@ -204,7 +187,7 @@ class IntegrityError(RuntimeError):
 
 def enforce_integrity(report: DataFrame) -> DataFrame:
     """Fail the run when any check of the report is not OK; returns the report otherwise."""
-    failed = report.where(F.col("status") != "OK").select("check_type", "target", "status").limit(20).collect()
+    failed = report.where(F.col("status") != "OK").select("check_type", "target", "status").collect()
     if failed:
         listing = ", ".join(f"{r.check_type} {r.target}: {r.status}" for r in failed)
         raise IntegrityError(f"integrity checks failed: {listing}")

@@ -16,13 +16,13 @@ from revlens.functions.money import fraction, mean
 def fiscal_year_kpis(funnel: DataFrame, deals: DataFrame, finance: DataFrame, years=config.YEARS) -> DataFrame:
     """One row per year of the finance mart: funnel counts and conversions, bookings, mean deal, ARR, NDR.
 
-    With no lead in a year, new_leads is 0 while MQLs and SQLs are NULL; with no win, bookings are 0 and the
+    New leads are 0 in a year without any; MQLs and SQLs are NULL when no lead qualifies; with no win, bookings are 0 and the
     mean deal is NULL. Each source is aggregated to one row per year before the three meet on the year.
     """
     leads = (funnel.where(in_years(F.col("lead_created"), years))
              .groupBy(F.year("lead_created").alias("fiscal_year"))
-             .agg(F.count_distinct("lead_id").alias("new_leads"), F.count_if("mql_flag").alias("mqls"),
-                  F.count_if("sql_flag").alias("sqls")))
+             .agg(F.count_distinct("lead_id").alias("new_leads"), F.sum(F.when(F.col("mql_flag"), 1)).alias("mqls"),
+                  F.sum(F.when(F.col("sql_flag"), 1)).alias("sqls")))
     won = (deals.where((F.col("status") == "won") & in_years(F.col("actual_close"), years))
            .groupBy(F.year("actual_close").alias("fiscal_year"))
            .agg(F.sum("amount_usd").alias("pipeline_bookings"), mean("amount_usd").alias("avg_deal_size")))
@@ -101,12 +101,12 @@ def date_rollup(df: DataFrame, date_col: str, measure: Column | None = None) ->
 
     Rows with a NULL date count only in the total.
     """
-    measure = measure if measure is not None else F.count(F.lit(1))
+    measure = measure if measure is not None else F.count(F.lit(1)).cast("bigint")
     d = F.col(date_col)
     keyed = df.select(F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
                       d.alias("day"), F.lit(1).alias("_one"), *[c for c in df.columns if c != date_col])
     rolled = keyed.rollup("year", "quarter", "month", "day").agg(
-        measure.cast("bigint").alias("value"), F.grouping_id().alias("_gid"))
+        measure.alias("value"), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "day").when(F.col("_gid") == 1, "month")
              .when(F.col("_gid") == 3, "quarter").when(F.col("_gid") == 7, "year").otherwise("total"))
     return (rolled.withColumn("level", level)
@@ -253,8 +253,8 @@ def _fiscal_year_kpis_sql() -> str:
     from revlens.operators.sales import SALES_OPPORTUNITIES_SQL
     return f"""
 WITH fin AS ({FINANCE_OVERVIEW_SQL}),
-l AS (SELECT year(lead_created) AS y, COUNT(DISTINCT lead_id) AS new_leads, COUNT(*) FILTER (WHERE mql_flag) AS mqls,
-             COUNT(*) FILTER (WHERE sql_flag) AS sqls
+l AS (SELECT year(lead_created) AS y, COUNT(DISTINCT lead_id) AS new_leads, NULLIF(COUNT(*) FILTER (WHERE mql_flag), 0) AS mqls,
+             NULLIF(COUNT(*) FILTER (WHERE sql_flag), 0) AS sqls
       FROM ({MARKETING_FUNNEL_SQL}) WHERE year(lead_created) IN (2023, 2024) GROUP BY 1),
 d AS (SELECT year(actual_close) AS y, SUM(amount_usd) AS bookings, AVG(CAST(amount_usd AS DOUBLE)) AS avg_deal
       FROM ({SALES_OPPORTUNITIES_SQL}) WHERE status = 'won' AND year(actual_close) IN (2023, 2024) GROUP BY 1)

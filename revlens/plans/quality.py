@@ -19,7 +19,9 @@ def campaign_dates(spark: SparkSession, path: str) -> DataFrame:
 
 def dedupe_activities(spark: SparkSession, path: str, dest: str | None = None) -> DataFrame:
     """Write the activity log without copies to `dest` (default: a fresh folder under the shared checkpoint
-    folder), log how many copies were removed, and return the written table.
+    folder), write and log how many copies were removed, and return the written table.
+
+    The count is one row (rows_in, rows_out, copies_removed) in the folder `<dest>_copies_removed`.
 
     Writing once means the deduplicating shuffle runs once; both row counts then come from parquet
     metadata.
@@ -28,7 +30,9 @@ def dedupe_activities(spark: SparkSession, path: str, dest: str | None = None) -
     dest = dest or work_dir(spark, "activities")
     quality.dedupe_activities(raw).write.mode("overwrite").parquet(dest)
     clean = spark.read.schema(raw.schema).parquet(dest)
-    report = quality.copies_removed(raw, clean).first()
+    counts = f"{dest.rstrip('/')}_copies_removed"
+    quality.copies_removed(raw, clean).write.mode("overwrite").parquet(counts)
+    report = spark.read.parquet(counts).first()
     logger.info("activity log: %d rows in, %d rows out, %d copies removed",
                 report.rows_in, report.rows_out, report.copies_removed)
     return clean
@@ -47,4 +51,8 @@ def integrity_report(spark: SparkSession, path: str, expected=RAW_TABLES, enforc
     fails (IntegrityError) when a check is not OK, as a gate in front of a load."""
     tables = {n: (read_table(spark, path, n) if table_exists(spark, path, n) else None) for n in expected}
     report = quality.integrity_report(spark, tables, expected)
-    return quality.enforce_integrity(report) if enforce else report
+    if not enforce:
+        return report
+    stored = f"{work_dir(spark, 'integrity')}/report"  # kept for whoever looks into the failure
+    report.write.parquet(stored)
+    return quality.enforce_integrity(spark.read.parquet(stored))

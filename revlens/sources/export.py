@@ -53,8 +53,9 @@ def write_fiscal_year_kpis(kpis: DataFrame, dest: str) -> None:
 
 def _checksum_columns(df: DataFrame) -> list:
     cols = [F.col(f"`{c}`") for c in df.columns]
-    first = F.xxhash64(*cols).cast("decimal(38,0)")
-    second = F.xxhash64(F.lit("revlens-second-hash"), *cols).cast("decimal(38,0)")
+    nulls = F.array(*[c.isNull() for c in cols])  # the hash itself skips NULLs
+    first = F.xxhash64(*cols, nulls).cast("decimal(38,0)")
+    second = F.xxhash64(F.lit("revlens-second-hash"), *cols, nulls).cast("decimal(38,0)")
     return [F.count(F.lit(1)).alias("rows"), F.sum(first).alias("h1"), F.sum(second).alias("h2")]
 
 

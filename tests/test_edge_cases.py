@@ -164,10 +164,3 @@ def test_campaign_date_text_forms(spark):
          (5, None, " 5/6/2024", None, None, None), (6, None, None, None, None, None)], RAW_SCHEMAS["campaigns"])
     got = {r.campaign_id: r.start_date for r in quality.campaign_dates(df).collect()}
     assert got == {1: date(2024, 5, 26), 2: date(2024, 5, 6), 3: date(2024, 5, 6), 4: None, 5: None, 6: None}
-
-
-def test_subscription_arr_marks_open_ends(subs):
-    from revlens.operators import arr
-    rows = {r.subscription_id: r for r in arr.subscription_arr(subs).collect()}
-    assert rows[1].arr == D("1200.00") and rows[1].end_date_or_open == date(2024, 12, 31)
-    assert rows[3].end_date_or_open == date(2999, 12, 31)

@@ -193,11 +193,3 @@ def test_integrity_gate_passes_clean_tables(spark, scratch):
         table.write.mode("overwrite").parquet(table_path(folder, name))
     report = integrity_report(spark, folder, enforce=True)
     assert {r.status for r in report.collect()} == {"OK"}
-
-
-def test_strict_bands_flag_tables_outside_the_original_extract(spark):
-    tables = {n: read_table(spark, data_dir("sf0.001"), n) for n in RAW_TABLES}
-    report = {r.target: r.status for r in quality.check_row_bands(spark, tables, quality.STRICT_ROW_BANDS).collect()}
-    assert report["accounts"] == "OUT OF RANGE" and set(report) == set(quality.STRICT_ROW_BANDS)
-    loose = {r.target: r.status for r in quality.check_row_bands(spark, tables).collect()}
-    assert set(loose.values()) == {"OK"}
