@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 BLOCK = 32  #: documents
 PARTS = 1000  #: steps in which weights are measured
 MOST_PARTS = 100_000  #: longest schedule; more than that many sources must be grouped first
-BUCKET_ROWS = 20_000  #: documents that one task numbers at a time
+BUCKET_ROWS = 5_000  #: documents that one task numbers at a time
 
 
 def target_parts(sizes: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
