@@ -15,7 +15,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens import config
 from revlens.functions.dates import lit_date
 from revlens.functions.money import ARR_TYPE, arr
 
