@@ -32,6 +32,7 @@ from revlens.llm.words import Words, hash_words, mix, shingles, text_bytes
 WIDTH, THRESHOLD = 5, 0.8
 TREES, LONGEST_PREFIX, RECALL = 32, 8, 0.999999
 LINKED, CLOSE = 0.5, 0.8  #: estimated similarity to a pivot that puts a text in its group, and that settles it
+NODE_TEXTS = 65_536  #: texts (on average) of a trie node's block; a task compares the signatures of two blocks
 BLOCK_TEXTS, BLOCK_WORDS = 1024, 1_000_000  #: most texts and words (on average) of a block that is compared exactly
 
 
@@ -132,10 +133,16 @@ def _pivot_edges(nodes: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray,
 
 
 def candidate_groups(texts: DataFrame) -> DataFrame:
-    """(node, component) of texts (node, keys, signature) that may have links."""
+    """(node, component) of texts (node, keys, signature) that may have links.
+
+    Trie nodes of many texts are cut into blocks, and every two blocks of a node meet in some task.
+    """
     keys = texts.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key")
-    rows = keys.join(shared, "key").join(texts.select("node", "signature"), "node")
+    shared = keys.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key", F.ceil(F.col("c") / NODE_TEXTS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = keys.join(shared, "key").select("key", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    pair = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    rows = dealt.select("node", pair.alias("key")).join(texts.select("node", "signature"), "node")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         us, vs = [], []

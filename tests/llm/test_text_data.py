@@ -113,6 +113,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_trie_nodes_are_compared_in_blocks(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*words[:i], f"x{i}", *words[i + 1:]]) for i in range(60)]  # any two differ in two words
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert {c for _, c, _ in whole} == {0}
+    monkeypatch.setattr(near_duplicates, "NODE_TEXTS", 7)
+    assert {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()} == whole
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(1000, 1000 + i) for i in range(1, 200)] + [(7, 7), (5, 4), (5, 4)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
