@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.functions.dates import in_year
+from revlens.functions.keys import key_text, spread_key
 from revlens.functions.money import ratio
 
 
@@ -30,19 +31,15 @@ def marketing_funnel(leads: DataFrame, accounts: DataFrame, opps: DataFrame, spe
 
     MQL = the lead has an account id; SQL = that account has an opportunity. spend_usd is the campaign's
     spend in the lead's month and repeats on every lead of that campaign-month, so it must not be summed.
-    Most leads carry no account: those rows skip the account join instead of all hashing to the one
-    partition that holds the NULL key.
+    Most leads carry no account and some no campaign: their join keys are spread, so that no one task gets them all.
     """
     base = leads.select(
         "lead_id", F.col("created_at").alias("lead_created"), "utm_source", "utm_medium", "utm_campaign",
         "campaign_id", "account_id", F.trunc("created_at", "month").alias("month"))
-    milestones = account_milestones(accounts, opps)
-    with_account = base.where(F.col("account_id").isNotNull()).join(milestones, "account_id", "left")
-    without_account = (base.where(F.col("account_id").isNull())
-                       .withColumn("mql_date", F.lit(None).cast("date"))
-                       .withColumn("sql_date", F.lit(None).cast("date")))
-    funnel = with_account.unionByName(without_account)
-    return (funnel.join(campaign_month_spend(spend), ["campaign_id", "month"], "left")
+    milestones = account_milestones(accounts, opps).select(key_text("account_id").alias("_account"), "mql_date", "sql_date")
+    spent = campaign_month_spend(spend).select(key_text("campaign_id").alias("_campaign"), "month", "spend_usd")
+    keyed = base.withColumns({"_account": spread_key("account_id", "lead_id"), "_campaign": spread_key("campaign_id", "lead_id")})
+    return (keyed.join(milestones, "_account", "left").join(spent, ["_campaign", "month"], "left")
             .select("lead_id", "lead_created", "utm_source", "utm_medium", "utm_campaign", "campaign_id", "month",
                     F.col("account_id").isNotNull().alias("mql_flag"), F.col("sql_date").isNotNull().alias("sql_flag"),
                     "mql_date", "sql_date", F.col("spend_usd").cast("decimal(22,2)").alias("spend_usd")))

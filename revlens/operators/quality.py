@@ -114,10 +114,12 @@ def check_types(spark: SparkSession, tables: dict[str, DataFrame],
     return _union_all(parts).withColumn("status", F.when(F.col("bad_values") == 0, "OK").otherwise("BAD"))
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent key (every repeated row counts)."""
+def orphan_keys(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFrame:
+    """(key, n): non-NULL keys of the child that match no parent key, and the child's rows with each. Rows are counted
+    by key before the join, so a key with many rows crosses the network once per task."""
     keys = parent.select(F.col(fk.parent_column).alias(fk.column)).where(F.col(fk.column).isNotNull())
-    return child.where(F.col(fk.column).isNotNull()).join(keys, fk.column, "left_anti")
+    counts = child.where(F.col(fk.column).isNotNull()).groupBy(fk.column).agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(keys, fk.column, "left_anti")
 
 
 _CHECK_SCHEMA = "check_type string, target string, observed bigint, status string"
@@ -162,7 +164,7 @@ def check_foreign_keys(spark: SparkSession, tables: dict[str, DataFrame | None],
         child, parent = tables.get(fk.child), tables.get(fk.parent)
         if child is None or parent is None:
             continue
-        parts.append(orphan_rows(child, parent, fk).agg(F.count(F.lit(1)).alias("observed")).select(
+        parts.append(orphan_keys(child, parent, fk).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("observed")).select(
             F.lit("foreign_key").alias("check_type"), F.lit(fk.label).alias("target"), "observed",
             F.when(F.col("observed") == 0, "OK").otherwise("ORPHANS").alias("status")))
     return _union_all(parts)

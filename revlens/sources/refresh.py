@@ -4,167 +4,158 @@ Each batch is checked with the load rules (copies collapse, conflicting keys wit
 foreign keys are quarantined, campaign date text must parse). Rows of keyed tables replace the stored row of
 the same key or are inserted; marketing_spend, which has no key, is appended. Nothing is deleted.
 
-State under `dest`: complete snapshots in `snapshots/`, one report per applied batch in `_reports/`, and the
-commit log `_applied/`, one row per applied batch (batch id, sequence, snapshot), written last. A batch id
-already in the log is skipped, so reapplying changes nothing; a run stopped before its commit leaves the
-previous snapshot current and is simply run again. Each snapshot is read back from storage for the next batch,
-so lineage never grows with the number of batches.
+Keyed tables are stored in buckets of a hash of their keys. A batch rewrites the buckets that hold its keys and
+nothing else: a snapshot's manifest names the folder of every bucket, and those of unchanged buckets lie in
+earlier snapshots.
+
+State under `dest`: a folder per batch in `snapshots/` with its checked rows, changed buckets, manifest and
+report, and the commit log `_applied/`, one row per applied batch, written last. A batch id already in the log is
+skipped, so reapplying changes nothing; a run stopped before its commit leaves the previous snapshot current and
+is simply run again. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.sources.tables import LOAD_ORDER, PRIMARY_KEYS, WAREHOUSE_SCHEMAS, table_path
-from revlens.sources.warehouse import check_rows, quarantine_schema, typed_rows
+from revlens.sources.warehouse import check_rows, typed_rows
 
+#: Buckets per keyed table of a new warehouse; choose as many as keep one bucket of the largest table near a gigabyte.
+BUCKETS = 16
+LOG_SCHEMA = "batch_id string, seq bigint, snapshot string, buckets int"
+MANIFEST_SCHEMA = "table_name string, bucket int, path string"
 REPORT_SCHEMA = "table_name string, rows_inserted bigint, rows_updated bigint, rows_total bigint"
 
+Manifest = dict[str, dict[int, str]]  # table -> bucket -> folder
 
-def _log(spark: SparkSession, dest: str) -> DataFrame | None:
+
+def _log(spark: SparkSession, dest: str) -> DataFrame:
     try:
-        return spark.read.parquet(f"{dest}/_applied")
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{dest.rstrip('/')}/_applied")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return spark.createDataFrame([], LOG_SCHEMA)
         raise
 
 
-def applied_batches(spark: SparkSession, dest: str) -> list[str]:
-    log = _log(spark, dest)
-    return [] if log is None else [r.batch_id for r in log.select("batch_id").collect()]
+def _latest(log: DataFrame) -> Row | None:
+    return log.orderBy(F.desc("seq")).first()
 
 
-def current_state(spark: SparkSession, dest: str) -> tuple[int, str | None]:
-    log = _log(spark, dest)
-    if log is None:
-        return 0, None
-    row = log.orderBy(F.desc("seq")).first()
-    return int(row.seq), row.snapshot
+def _commit(spark: SparkSession, dest: str, batch_id: str, seq: int, snapshot: str, buckets: int) -> None:
+    spark.createDataFrame([(batch_id, seq, snapshot, buckets)], LOG_SCHEMA).write.mode("append").parquet(f"{dest}/_applied")
 
 
-def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A stored table folder, read with its declared warehouse schema."""
-    return spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(path)
+def _report(spark: SparkSession, snapshot: str) -> DataFrame:
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{snapshot}/_report")
 
 
-def _empty(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+def read_manifest(spark: SparkSession, dest: str) -> Manifest:
+    """The folder of each bucket of each table after the last committed batch."""
+    last = _latest(_log(spark, dest))
+    out: Manifest = {}
+    if last is not None:
+        for r in spark.read.schema(MANIFEST_SCHEMA).parquet(f"{last.snapshot}/_manifest").collect():
+            out.setdefault(r.table_name, {})[r.bucket] = r.path
+    return out
 
 
-def _changes(name: str, stored: DataFrame, valid: DataFrame | None) -> DataFrame:
-    """(table, inserted, updated, total) of one batch, from the batch's loaded rows and the stored table.
+def _read(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """Bucket folders of a table, read with its declared schema."""
+    reader = spark.read.schema(WAREHOUSE_SCHEMAS[name])
+    return reader.parquet(*paths) if paths else spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
 
-    Only the batch's keys are matched against the stored table, so the cost follows the batch size and a
-    stored row counts as updated only when some value changed.
-    """
-    stored_rows = stored.agg(F.count(F.lit(1)).alias("n"))
+
+def _is_orphan() -> Column:
+    return F.coalesce(F.col("_reason").startswith("orphan_"), F.lit(False))
+
+
+def _incoming(name: str, raw: DataFrame | None, held: DataFrame | None) -> DataFrame | None:
+    """Typed rows to check: the batch's, and those held back earlier because their parent had not arrived yet."""
     key = list(PRIMARY_KEYS.get(name, ()))
-    if valid is None:
-        stats = stored_rows.select(F.lit(0).alias("rows_inserted"), F.lit(0).alias("rows_updated"),
-                                   F.col("n").alias("rows_total"))
-    elif not key:
-        stats = stored_rows.unionByName(valid.agg(F.count(F.lit(1)).alias("b")), allowMissingColumns=True).agg(
-            F.sum("b").alias("rows_inserted"), F.lit(0).alias("rows_updated"),
-            (F.coalesce(F.sum("n"), F.lit(0)) + F.coalesce(F.sum("b"), F.lit(0))).alias("rows_total"))
-    else:
+    rows = typed_rows(name, raw) if raw is not None else None
+    if held is not None:
+        retry = held.where(_is_orphan()).drop("_reason", "_bucket").withColumn("_bad_date", F.lit(False))
+        if rows is not None and key:
+            retry = retry.join(rows.select(*key), key, "left_anti")
+        rows = retry if rows is None else rows.unionByName(retry)
+    return rows.dropDuplicates() if rows is not None and key else rows
+
+
+def _changes(name: str, stored: DataFrame, valid: DataFrame) -> DataFrame:
+    """(table, inserted, updated) of a batch's valid rows against the stored rows of their buckets. A stored row counts
+    as updated only when some value changed."""
+    key = list(PRIMARY_KEYS.get(name, ()))
+    if key:
         values = [c for c in valid.columns if c not in key]
-        old = stored.join(valid.select(*key), key, "left_semi").select(*key, F.struct(*values).alias("_old"))
-        matched = valid.select(*key, F.struct(*values).alias("_new")).join(old, key, "left")
-        batch = matched.agg(
-            F.count_if(F.col("_old").isNull()).alias("ins"),
-            F.count_if(F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("upd"))
-        stats = stored_rows.unionByName(batch, allowMissingColumns=True).agg(
-            F.coalesce(F.sum("ins"), F.lit(0)).alias("rows_inserted"),
-            F.coalesce(F.sum("upd"), F.lit(0)).alias("rows_updated"),
-            (F.coalesce(F.sum("n"), F.lit(0)) + F.coalesce(F.sum("ins"), F.lit(0))).alias("rows_total"))
-    return stats.select(F.lit(name).alias("table_name"), F.col("rows_inserted").cast("bigint"),
-                        F.col("rows_updated").cast("bigint"), F.col("rows_total").cast("bigint"))
-
-
-def _manifest(spark: SparkSession, snapshot: str | None) -> dict[str, str]:
-    """Table name -> folder of its current data in `snapshot` (untouched tables point at older folders)."""
-    if snapshot is None:
-        return {}
-    return {r.table_name: r.path for r in spark.read.parquet(f"{snapshot}/_manifest").collect()}
-
-
-def _pending_orphans(spark: SparkSession, manifest: dict[str, str], name: str) -> DataFrame | None:
-    """Rows held back earlier because their parent had not arrived yet; they are retried with every batch."""
-    path = manifest.get(f"_quarantine/{name}")
-    if path is None:
-        return None
-    return (spark.read.schema(quarantine_schema(name)).parquet(path).where(F.col("reject_reason").startswith("orphan_"))
-            .drop("reject_reason").withColumn("_bad_date", F.lit(False)))
-
-
-def apply_batch(spark: SparkSession, dest: str, batch_id: str, batch: dict[str, DataFrame]) -> DataFrame:
+        old = stored.select(*key, F.struct(*values).alias("_old"))
+        counts = valid.select(*key, F.struct(*values).alias("_new")).join(old, key, "left").agg(
+            F.count_if(F.col("_old").isNull()).alias("rows_inserted"),
+            F.count_if(F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("rows_updated"))
+    else:
+        counts = valid.agg(F.count(F.lit(1)).alias("rows_inserted"), F.lit(0).cast("bigint").alias("rows_updated"))
+    return counts.select(F.lit(name).alias("table_name"), "rows_inserted", "rows_updated")
+
+
+def apply_batch(spark: SparkSession, dest: str, batch_id: str, batch: dict[str, DataFrame],
+                buckets: int = BUCKETS) -> DataFrame:
     """Apply one raw batch (table name -> raw rows; absent tables are unchanged) and return its report.
 
     Rows held back as orphans by earlier batches are retried, so once every parent has arrived the tables
-    equal a full load of all batches, later batches winning per key. Tables the batch does not touch are
-    carried forward by reference, not rewritten.
+    equal a full load of all batches, later batches winning per key. `buckets` counts for the first batch only.
     """
     dest = dest.rstrip("/")
-    if batch_id in applied_batches(spark, dest):
-        return spark.read.parquet(f"{dest}/_reports/batch_id={batch_id}").select(
-            "table_name", "rows_inserted", "rows_updated", "rows_total")
-    seq, stored_snapshot = current_state(spark, dest)
-    stored_manifest = _manifest(spark, stored_snapshot)
-    snapshot = f"{dest}/snapshots/{seq + 1:08d}-{uuid.uuid4().hex}"
-    manifest: dict[str, str] = {}
+    log = _log(spark, dest)
+    done = log.where(F.col("batch_id") == batch_id).first()
+    if done is not None:
+        return _report(spark, done.snapshot)
+    last = _latest(log)
+    seq, buckets = (last.seq + 1, last.buckets) if last is not None else (1, buckets)
+    manifest = read_manifest(spark, dest)
+    totals = {r.table_name: r.rows_total for r in _report(spark, last.snapshot).collect()} if last is not None else {}
+    snapshot = f"{dest}/snapshots/{seq:08d}-{uuid.uuid4().hex}"
     refreshed: dict[str, DataFrame] = {}
-    reports = []
-    held: list[DataFrame] = []
+    changes: list[DataFrame] = []
     for name in LOAD_ORDER:
-        stored = _table(spark, stored_manifest[name], name) if name in stored_manifest else _empty(spark, name)
         columns = [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
         key = list(PRIMARY_KEYS.get(name, ()))
-        pending = _pending_orphans(spark, stored_manifest, name)
-        if name not in batch and pending is None:
-            if name in stored_manifest:
-                manifest[name] = stored_manifest[name]
-            else:
-                stored.write.mode("overwrite").parquet(table_path(snapshot, name))
-                manifest[name] = table_path(snapshot, name)
-            refreshed[name] = _table(spark, manifest[name], name)
-            reports.append(_changes(name, stored, None))
-            continue
-        rows = typed_rows(name, batch[name]) if name in batch else None
-        if pending is not None:
-            retry = pending.join(rows.select(*key), key, "left_anti") if (rows is not None and key) else pending
-            rows = retry if rows is None else rows.unionByName(retry)
-        if key:
-            rows = rows.dropDuplicates()
-        checked = check_rows(name, rows, refreshed).persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(checked)
-        quarantine = table_path(f"{snapshot}/_quarantine", name)
-        (checked.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reject_reason"))
-         .write.mode("overwrite").parquet(quarantine))
-        manifest[f"_quarantine/{name}"] = quarantine
-        valid = checked.where(F.col("_reason").isNull()).select(*columns)
-        merged = (stored.join(valid.select(*key), key, "left_anti").unionByName(valid) if key
-                  else stored.unionByName(valid))
-        merged.write.mode("overwrite").parquet(table_path(snapshot, name))
-        manifest[name] = table_path(snapshot, name)
-        refreshed[name] = _table(spark, manifest[name], name)
-        reports.append(_changes(name, stored, valid))
-    (spark.createDataFrame(sorted(manifest.items()), "table_name string, path string")
-     .coalesce(1).write.mode("overwrite").parquet(f"{snapshot}/_manifest"))
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    report.write.mode("overwrite").parquet(f"{dest}/_reports/batch_id={batch_id}")
-    for df in held:
-        df.unpersist()
-    (spark.createDataFrame([(batch_id, seq + 1, snapshot)], "batch_id string, seq bigint, snapshot string")
-     .write.mode("append").parquet(f"{dest}/_applied"))
-    return spark.read.parquet(f"{dest}/_reports/batch_id={batch_id}").select(
-        "table_name", "rows_inserted", "rows_updated", "rows_total")
+        waiting = manifest.get(f"_held/{name}", {}).get(0)
+        rows = _incoming(name, batch.get(name), spark.read.parquet(waiting) if waiting else None)
+        if rows is not None:
+            bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)) if key else F.lit(seq)
+            path = table_path(f"{snapshot}/_checked", name)
+            (check_rows(name, rows, refreshed).select(*columns, "_reason", bucket.cast("int").alias("_bucket"))
+             .write.parquet(path))
+            checked = spark.read.parquet(path)
+            found = checked.agg(F.collect_set(F.when(F.col("_reason").isNull(), F.col("_bucket"))).alias("touched"),
+                                F.count_if(_is_orphan()).alias("held")).first()  # at most one number per bucket
+            manifest[f"_held/{name}"] = {0: path} if found.held else {}
+            if found.touched:
+                stored_in = manifest.setdefault(name, {})
+                stored = _read(spark, name, [stored_in[b] for b in found.touched if b in stored_in])
+                valid = checked.where(F.col("_reason").isNull()).drop("_reason")
+                merged = valid
+                if key:
+                    kept = stored.join(valid.select(*key), key, "left_anti")
+                    merged = kept.withColumn("_bucket", bucket.cast("int")).unionByName(valid).repartition("_bucket")
+                merged.write.partitionBy("_bucket").parquet(table_path(snapshot, name))
+                stored_in.update({b: f"{table_path(snapshot, name)}/_bucket={b}" for b in found.touched})
+                changes.append(_changes(name, stored, valid.drop("_bucket")))
+        refreshed[name] = _read(spark, name, list(manifest.get(name, {}).values()))
+    counted = changes[0] if changes else spark.createDataFrame([], "table_name string, rows_inserted bigint, rows_updated bigint")
+    for c in changes[1:]:
+        counted = counted.unionByName(c)
+    by_table = {r.table_name: (r.rows_inserted, r.rows_updated) for r in counted.collect()}  # one row per table
+    report = [(name, *by_table.get(name, (0, 0)), totals.get(name, 0) + by_table.get(name, (0, 0))[0]) for name in LOAD_ORDER]
+    spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.parquet(f"{snapshot}/_report")
+    entries = [(name, b, path) for name, folders in manifest.items() for b, path in folders.items()]
+    spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{snapshot}/_manifest")
+    _commit(spark, dest, batch_id, seq, snapshot, buckets)
+    return _report(spark, snapshot)
 
 
 def incremental_refresh(spark: SparkSession, dest: str, batches: list[tuple[str, dict[str, DataFrame]]]) -> DataFrame:
@@ -179,7 +170,5 @@ def incremental_refresh(spark: SparkSession, dest: str, batches: list[tuple[str,
 
 def current_tables(spark: SparkSession, dest: str) -> dict[str, DataFrame]:
     """The refreshed warehouse as it stands after the last committed batch."""
-    _, snapshot = current_state(spark, dest)
-    manifest = _manifest(spark, snapshot)
-    return {name: _table(spark, manifest[name], name) if name in manifest else _empty(spark, name)
-            for name in LOAD_ORDER}
+    manifest = read_manifest(spark, dest)
+    return {name: _read(spark, name, list(manifest.get(name, {}).values())) for name in LOAD_ORDER}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions.dates import parse_date_text
+from revlens.functions.keys import key_text, spread_key
 from revlens.sources.tables import (FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, RAW_SCHEMAS, WAREHOUSE_SCHEMAS,
                                     read_table, table_path)
 
@@ -48,7 +49,8 @@ def check_rows(name: str, typed: DataFrame, parents: dict[str, DataFrame]) -> Da
     Reasons: bad_date, null_key, duplicate_key (the key sits on two different rows: all of them go), and
     orphan_<column> (a non-NULL foreign key matching no loaded parent row). Rows are hash-partitioned on the
     primary key once; copy removal and the per-key row count both reuse that partitioning, so the checks
-    cost one shuffle plus one join per foreign key (adaptive execution broadcasts small parents).
+    cost one shuffle plus one join per foreign key (adaptive execution broadcasts small parents). Rows without a
+    foreign key spread over all tasks of its join.
     """
     df = typed
     key = list(PRIMARY_KEYS.get(name, ()))
@@ -67,9 +69,8 @@ def check_rows(name: str, typed: DataFrame, parents: dict[str, DataFrame]) -> Da
     for fk in FOREIGN_KEYS:
         if fk.child != name or fk.parent not in parents:
             continue
-        known = (parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
-                 .withColumn(f"_has_{fk.column}", F.lit(True)))
-        df = df.join(known, fk.column, "left")
+        known = parents[fk.parent].select(key_text(fk.parent_column).alias("_key"), F.lit(True).alias(f"_has_{fk.column}"))
+        df = df.withColumn("_key", spread_key(fk.column, *typed.columns)).join(known, "_key", "left").drop("_key")
         reason = reason.when(F.col(fk.column).isNotNull() & F.col(f"_has_{fk.column}").isNull(),
                              F.lit(f"orphan_{fk.column}"))
     return df.withColumn("_reason", reason)

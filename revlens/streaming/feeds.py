@@ -10,11 +10,14 @@ fixed-size fingerprint per distinct row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revlens.functions.dates import week_index
+from revlens.functions.keys import key_text, spread_key
 from revlens.operators.marketing import account_milestones
 from revlens.sources.tables import RAW_SCHEMAS, read_table
 from revlens.streaming.sinks import UpsertSink
@@ -83,11 +86,10 @@ def weekly_usage_totals(usage: DataFrame) -> DataFrame:
                  F.sum("active_users").cast("bigint").alias("active_users")))
 
 
-def monthly_funnel_counts(leads: DataFrame, accounts: DataFrame, opps: DataFrame) -> DataFrame:
-    """Leads, MQLs and SQLs per lead month with the funnel's flags; accounts and deals are read whole."""
-    milestones = account_milestones(accounts, opps).select("account_id", "sql_date")
-    flagged = (leads.select("lead_id", "account_id", F.trunc("created_at", "month").alias("month"))
-               .join(milestones, "account_id", "left"))
+def monthly_funnel_counts(leads: DataFrame, milestones: DataFrame) -> DataFrame:
+    """Leads, MQLs and SQLs per lead month with the funnel's flags, from the accounts' dates (account_id, sql_date)."""
+    flagged = (leads.select("account_id", F.trunc("created_at", "month").alias("month"), spread_key("account_id", "lead_id").alias("_key"))
+               .join(milestones.select(key_text("account_id").alias("_key"), "sql_date"), "_key", "left"))
     return flagged.groupBy("month").agg(
         F.count(F.lit(1)).alias("leads"), F.count_if(F.col("account_id").isNotNull()).alias("mqls"),
         F.count_if(F.col("sql_date").isNotNull()).alias("sqls"))
@@ -117,9 +119,12 @@ def start_weekly_usage(spark: SparkSession, folder: str, dest: str, max_files_pe
 def start_monthly_funnel(spark: SparkSession, folder: str, dest: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True, wait: bool = True, dims_folder: str | None = None
                          ) -> StreamingQuery:
+    """The accounts' dates are worked out and stored once per start; every micro-batch reads the stored ones."""
     dims = dims_folder or folder
-    counts = monthly_funnel_counts(read_stream(spark, folder, "leads", max_files_per_trigger),
-                                   read_table(spark, dims, "accounts"), read_table(spark, dims, "opportunities"))
+    stored = f"{dest}/_milestones/{uuid.uuid4().hex}"
+    milestones = account_milestones(read_table(spark, dims, "accounts"), read_table(spark, dims, "opportunities"))
+    milestones.select("account_id", "sql_date").write.parquet(stored)
+    counts = monthly_funnel_counts(read_stream(spark, folder, "leads", max_files_per_trigger), spark.read.parquet(stored))
     return _start_upsert(counts, UpsertSink(f"{dest}/table", ["month"]), f"{dest}/_checkpoint", available_now, wait)
 
 

@@ -154,7 +154,7 @@ def test_spend_repeats_per_lead_and_cost_uses_raw_spend(spark):
 def test_orphans_count_every_repeated_child_row(spark):
     child = spark.createDataFrame([(1,), (9,), (9,), (None,)], "k bigint")
     parent = spark.createDataFrame([(1,)], "k bigint")
-    assert quality.orphan_rows(child, parent, ForeignKey("c", "k", "p", "k")).count() == 2
+    assert quality.orphan_keys(child, parent, ForeignKey("c", "k", "p", "k")).agg({"n": "sum"}).first()[0] == 2
 
 
 def test_campaign_date_text_forms(spark):

@@ -5,6 +5,9 @@ import io
 from datetime import date, timedelta
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
+from revlens.functions.keys import key_text, spread_key
 from revlens.operators import arr, finance, health
 from revlens.sources.tables import RAW_SCHEMAS
 
@@ -80,3 +83,17 @@ def test_churn_plan_joins_on_equality_only(spark):
     assert "NestedLoopJoin" not in plan
     conditions = [line for line in plan.splitlines() if line.startswith("Join condition:")]
     assert all("<" not in c and ">" not in c for c in conditions), conditions
+
+
+def test_rows_without_a_key_spread_over_the_tasks_of_a_join(spark):
+    leads = spark.range(4000).select(F.col("id").alias("lead_id"), F.when(F.col("id") % 5 == 0, F.col("id") % 100).alias("account_id"))
+    accounts = spark.range(0, 100, 10).select(key_text("id").alias("_key"), F.lit(True).alias("known"))
+    joined = leads.withColumn("_key", spread_key("account_id", "lead_id")).join(accounts.hint("merge"), "_key", "left")
+    plain = {r.lead_id for r in leads.where("account_id % 10 = 0").collect()}
+    assert {r.lead_id for r in joined.where("known").collect()} == plain and joined.count() == 4000
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r["count"] for r in joined.select("*").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(sizes) < 2000

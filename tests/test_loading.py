@@ -72,7 +72,7 @@ def test_refresh_equals_full_load_and_reapply_changes_nothing(spark, scratch):
         assert report[name].rows_total == tables[name].count()
     again = {r.table_name: tuple(r) for r in refresh.apply_batch(spark, dest, "b1", batches[1][1]).collect()}
     assert again == {k: tuple(v) for k, v in report.items()}
-    assert refresh.applied_batches(spark, dest).count("b1") == 1
+    assert spark.read.parquet(f"{dest}/_applied").count() == 2
 
 
 def test_refresh_updates_and_quarantines_conflicts(spark, scratch):
@@ -88,6 +88,38 @@ def test_refresh_updates_and_quarantines_conflicts(spark, scratch):
     assert report["accounts"].rows_total == accounts.count()
 
 
+def test_refresh_rewrites_only_buckets_with_changed_keys(spark, scratch):
+    src, dest = data_dir("sf0.001"), os.path.join(scratch, "inc")
+    accounts = read_table(spark, src, "accounts")
+    refresh.apply_batch(spark, dest, "one", {"accounts": accounts, "marketing_spend": read_table(spark, src, "marketing_spend")})
+    before = refresh.read_manifest(spark, dest)
+    changed = accounts.orderBy("account_id").limit(1).withColumn("segment", F.lit("other"))
+    refresh.apply_batch(spark, dest, "two", {"accounts": changed})
+    after = refresh.read_manifest(spark, dest)
+    assert after["marketing_spend"] == before["marketing_spend"]
+    assert len(before["accounts"]) == refresh.BUCKETS
+    assert sum(before["accounts"][b] != after["accounts"][b] for b in after["accounts"]) == 1
+    assert _rows(refresh.current_tables(spark, dest)["accounts"].where("segment = 'other'")) == _rows(changed)
+
+
+def test_refresh_stopped_before_its_commit_is_run_again(spark, scratch, monkeypatch):
+    accounts = read_table(spark, data_dir("sf0.001"), "accounts")
+    dest = os.path.join(scratch, "inc")
+    refresh.apply_batch(spark, dest, "one", {"accounts": accounts.where("account_id % 2 = 0")})
+    half = _rows(refresh.current_tables(spark, dest)["accounts"])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            refresh.apply_batch(spark, dest, "two", {"accounts": accounts.where("account_id % 2 = 1")})
+    assert _rows(refresh.current_tables(spark, dest)["accounts"]) == half
+    refresh.apply_batch(spark, dest, "two", {"accounts": accounts.where("account_id % 2 = 1")})
+    assert _rows(refresh.current_tables(spark, dest)["accounts"]) == _rows(accounts)
+
+
 def test_marts_round_trip_through_csv(spark, scratch):
     # Made-up text for the test: blanks, quotes, commas, line breaks, emoji, an empty string and a NULL.
     texts = ["  padded  ", 'say "hi", twice', "line\nbreak", "emoji \U0001F600", "", None, "x" * 5000]
