@@ -64,16 +64,15 @@ def customer_health(usage: DataFrame, customers: DataFrame, tickets: DataFrame,
     Usage share = active_users / logins x 100 (exact decimal, half-up, NULL unless logins > 0, not capped);
     tickets and the latest survey score of the same week index; the customer's latest plan on every week.
     Tickets and surveys dated in weeks without a usage row do not appear. Tickets, surveys and plans are
-    reduced to one row per (customer, week) or per customer before they meet the usage panel.
+    reduced to one row per (customer, week) or per customer before they meet the usage panel, which is shuffled by
+    customer and week once, and once more by customer if the customers are too many to broadcast.
     """
-    panel = usage.select("customer_id", "week", "active_users", "logins", "workflows_run",
-                         "usage_score", "feature_x_events", "feature_y_events").dropDuplicates()
-    known = customers.select("customer_id", "account_id", "segment", "status")
-    return (panel.join(known, "customer_id", "inner")
-            .withColumn("week_idx", F.col("week"))
-            .join(weekly_tickets(tickets, anchor), ["customer_id", "week_idx"], "left")
-            .join(weekly_latest_nps(nps, anchor), ["customer_id", "week_idx"], "left")
-            .join(latest_subscription(subs), "customer_id", "left")
+    by_week = ["customer_id", "week_idx"]
+    panel = (usage.select("customer_id", F.col("week").cast("int").alias("week_idx"), "active_users", "logins", "workflows_run",
+                          "usage_score", "feature_x_events", "feature_y_events").repartition(*by_week).dropDuplicates())
+    weekly = weekly_tickets(tickets, anchor).join(weekly_latest_nps(nps, anchor), by_week, "full")
+    known = customers.select("customer_id", "account_id", "segment", "status").join(latest_subscription(subs), "customer_id", "left")
+    return (panel.join(weekly, by_week, "left").join(known, "customer_id")
             .select("customer_id", "account_id", "segment", "status", F.col("week_idx").cast("int"),
                     week_start(F.col("week_idx"), anchor).alias("week_start"),
                     "active_users", "logins", "workflows_run",

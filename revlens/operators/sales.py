@@ -95,6 +95,16 @@ def fresh_stage_funnel(deals: DataFrame, as_of: date = config.AS_OF,
             .orderBy(F.desc("open_deals"), F.asc("current_stage")))
 
 
+def _wins_by_days(deals: DataFrame, years) -> DataFrame:
+    """Per year and days from creation to close: wins (n), wins up to that many days (upto) and the year's wins (total)."""
+    counts = (_wins(deals, years).where(F.col("created_at").isNotNull())
+              .groupBy("fiscal_year", F.datediff("actual_close", "created_at").alias("days"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("fiscal_year")
+    return (counts.withColumn("total", F.sum("n").over(w))
+            .withColumn("upto", F.sum("n").over(w.orderBy("days").rowsBetween(Window.unboundedPreceding, 0))))
+
+
 def sales_velocity(deals: DataFrame, years=config.YEARS) -> DataFrame:
     """Exact median days from creation to close of each year's wins (mean of the middle two when even).
 
@@ -102,12 +112,7 @@ def sales_velocity(deals: DataFrame, years=config.YEARS) -> DataFrame:
     of distinct day counts, and the median is read off the cumulative counts. No group ever holds the raw
     list of a year's wins.
     """
-    hist = (_wins(deals, years).where(F.col("created_at").isNotNull())
-            .groupBy("fiscal_year", F.datediff("actual_close", "created_at").alias("days"))
-            .agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("fiscal_year")
-    hist = (hist.withColumn("total", F.sum("n").over(w))
-            .withColumn("upto", F.sum("n").over(w.orderBy("days").rowsBetween(Window.unboundedPreceding, 0))))
+    hist = _wins_by_days(deals, years)
     lo_rank = F.floor((F.col("total") + 1) / 2)
     hi_rank = F.floor(F.col("total") / 2) + 1
     per_year = hist.groupBy("fiscal_year").agg(
@@ -119,14 +124,15 @@ def sales_velocity(deals: DataFrame, years=config.YEARS) -> DataFrame:
                     F.coalesce(F.col("wins"), F.lit(0)).cast("bigint").alias("wins")))
 
 
-def approx_deal_velocity(deals: DataFrame, years=config.YEARS, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quartiles of days from creation to close of each year's wins (mergeable sketches)."""
-    days = F.datediff("actual_close", "created_at")
-    q = F.percentile_approx(days, [0.25, 0.5, 0.75], accuracy)
-    return (_wins(deals, years).where(F.col("created_at").isNotNull())
-            .groupBy(F.col("fiscal_year").cast("int").alias("fiscal_year")).agg(q.alias("q"))
-            .select("fiscal_year", F.col("q")[0].cast("int").alias("p25"), F.col("q")[1].cast("int").alias("p50"),
-                    F.col("q")[2].cast("int").alias("p75")))
+def approx_deal_velocity(deals: DataFrame, years=config.YEARS) -> DataFrame:
+    """Quartiles of days from creation to close of each year's wins: of the day counts that occur, the one with the share
+    of faster wins nearest to the quartile, or the smaller of two as near. Wins are counted per day count first."""
+    def nearest(share: float):
+        off = F.abs(F.col("upto") - F.col("n") - share * F.col("total"))
+        return F.min(F.struct(off.alias("off"), "days"))["days"].cast("int")
+
+    return (_wins_by_days(deals, years).groupBy(F.col("fiscal_year").cast("int").alias("fiscal_year"))
+            .agg(nearest(0.25).alias("p25"), nearest(0.5).alias("p50"), nearest(0.75).alias("p75")))
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

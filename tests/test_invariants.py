@@ -61,7 +61,7 @@ def test_approximations_stay_within_bounds(spark):
         n = len(values)
         for frac, v in ((0.25, q.p25), (0.5, q.p50), (0.75, q.p75)):
             below = sum(1 for x in values if x < v)
-            assert abs(below - frac * n) <= max(1, 0.01 * n) + values.count(v)
+            assert abs(below - frac * n) <= max(1, 0.01 * n)
 
 
 def test_calendar_and_rollup_cover_their_ranges(spark):
