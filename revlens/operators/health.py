@@ -196,6 +196,21 @@ def renewal_flag_reasons(flags: DataFrame, nps_below: float = config.NPS_BELOW,
         "customer_id", F.when(low & many, "both").when(low, "low_nps").when(many, "tickets").alias("reason"))
 
 
+def renewal_risk_by_owner(flags: DataFrame, customers: DataFrame, accounts: DataFrame, reps: DataFrame) -> DataFrame:
+    """Flagged customers and their renewal ARR per account owner, so that each renewal at risk reaches who must call.
+
+    Customers without an account, with an unknown one or one without an owner form the row of owner NULL. Name and
+    whether the owner still works here are NULL for owners that the seller table lacks.
+    """
+    account_of = customers.groupBy("customer_id").agg(F.min("account_id").alias("account_id"))
+    owner_of = accounts.groupBy("account_id").agg(F.min("owner_id").alias("owner_id"))
+    sellers = reps.groupBy(F.col("rep_id").alias("owner_id")).agg(F.min("name").alias("owner_name"), F.min("is_active").alias("owner_active"))
+    per_owner = (renewal_call_list(flags).select("customer_id", "renewal_arr").join(account_of, "customer_id", "left")
+                 .join(owner_of, "account_id", "left").groupBy("owner_id")
+                 .agg(F.count(F.lit(1)).alias("flagged_customers"), F.sum("renewal_arr").cast("decimal(38,2)").alias("flagged_arr")))
+    return per_owner.join(sellers, "owner_id", "left").select("owner_id", "owner_name", "owner_active", "flagged_customers", "flagged_arr")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) at the default parameters.
 
 CUSTOMER_HEALTH_SQL = """
@@ -317,3 +332,12 @@ SELECT week_start, segment, COUNT(*) AS customers, CAST(SUM(ticket_volume) AS BI
        AVG(CAST(latest_nps_score AS DOUBLE)) AS avg_nps_panel
 FROM ({CUSTOMER_HEALTH_SQL}) GROUP BY 1, 2
 """
+
+RENEWAL_RISK_BY_OWNER_SQL = f"""
+SELECT owner_id, (SELECT min(name) FROM sales_reps WHERE rep_id = owner_id) AS owner_name,
+       (SELECT min(is_active) FROM sales_reps WHERE rep_id = owner_id) AS owner_active, COUNT(*) AS flagged_customers, SUM(renewal_arr) AS flagged_arr
+FROM (SELECT renewal_arr, (SELECT min(owner_id) FROM accounts a WHERE a.account_id = (
+        SELECT min(account_id) FROM customers c WHERE c.customer_id = f.customer_id)) AS owner_id
+      FROM ({RENEWAL_CALL_LIST_SQL}) f)
+GROUP BY owner_id
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens import config
@@ -97,6 +97,37 @@ def cost_per_qualified_lead(funnel: DataFrame, spend: DataFrame, campaigns: Data
             .orderBy(F.asc_nulls_last("cost_per_sql"), F.asc("source")))
 
 
+def campaign_influenced_bookings(campaigns: DataFrame, leads: DataFrame, opps: DataFrame, accounts: DataFrame,
+                                 spend: DataFrame) -> DataFrame:
+    """Per campaign: its spend, the known accounts its leads name, and the won deals of those accounts that closed on or
+    after the day of its first lead there.
+
+    Several campaigns may influence one deal, and each gets its full amount. Wins are added up per account and day, then
+    running totals from the latest day back serve every campaign that reached the account: deals are never paired with
+    leads. return_on_spend is NULL unless the campaign's spend is positive.
+    """
+    known = accounts.select("account_id").where(F.col("account_id").isNotNull())
+    reached = (leads.where(F.col("campaign_id").isNotNull() & F.col("account_id").isNotNull())
+               .groupBy("campaign_id", "account_id").agg(F.min("created_at").cast("date").alias("day"))
+               .join(known, "account_id", "left_semi"))
+    wins = (opps.where((F.col("status") == "won") & F.col("actual_close").isNotNull())
+            .groupBy("account_id", F.col("actual_close").alias("day"))
+            .agg(F.count(F.lit(1)).alias("deals"), F.sum("amount").alias("amount")))
+    since = Window.partitionBy("account_id").orderBy(F.desc("day"))  # the wins of a day include those of its ties
+    totals = (reached.where(F.col("day").isNotNull()).unionByName(wins, allowMissingColumns=True)
+              .select("campaign_id", F.sum("deals").over(since).alias("deals"), F.sum("amount").over(since).alias("amount"))
+              .where(F.col("campaign_id").isNotNull())
+              .groupBy("campaign_id").agg(F.sum("deals").alias("deals"), F.sum("amount").alias("amount")))
+    spent = spend.groupBy("campaign_id").agg(F.sum("amount").cast("decimal(22,2)").alias("spend"))
+    accounts_of = reached.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("reached_accounts"))
+    out = (campaigns.select("campaign_id", "source").join(spent, "campaign_id", "left")
+           .join(accounts_of, "campaign_id", "left").join(totals, "campaign_id", "left"))
+    booked = F.coalesce("amount", F.lit(0)).cast("decimal(22,2)")
+    return out.select("campaign_id", "source", "spend", F.coalesce("reached_accounts", F.lit(0)).alias("reached_accounts"),
+                      F.coalesce("deals", F.lit(0)).alias("influenced_deals"), booked.alias("influenced_bookings"),
+                      F.when(F.col("spend") > 0, booked.cast("double") / F.col("spend").cast("double")).alias("return_on_spend"))
+
+
 def approx_monthly_leads(leads: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct leads and distinct linked accounts per lead month (HyperLogLog++ sketches).
 
@@ -151,3 +182,16 @@ j AS (SELECT COALESCE(sp.source, q.source) AS source, sp.spend, COALESCE(q.sqls,
 SELECT source, CAST(spend AS DECIMAL(22,2)) AS spend, sqls, CAST(spend AS DOUBLE) / NULLIF(sqls, 0) AS cost_per_sql
 FROM j ORDER BY cost_per_sql NULLS LAST, source
 """
+
+CAMPAIGN_INFLUENCED_BOOKINGS_SQL = """
+WITH influenced AS (
+  SELECT DISTINCT l.campaign_id, o.opportunity_id, o.amount
+  FROM opportunities o JOIN leads l ON l.account_id = o.account_id AND l.created_at <= o.actual_close
+  WHERE o.status = 'won' AND o.account_id IN (SELECT account_id FROM accounts))
+SELECT campaign_id, source, CAST(spend AS DECIMAL(22,2)) AS spend,
+       (SELECT COUNT(DISTINCT account_id) FROM leads l SEMI JOIN accounts USING (account_id) WHERE l.campaign_id = c.campaign_id) AS reached_accounts,
+       COALESCE(deals, 0) AS influenced_deals, CAST(COALESCE(booked, 0) AS DECIMAL(22,2)) AS influenced_bookings,
+       CASE WHEN spend > 0 THEN CAST(COALESCE(booked, 0) AS DOUBLE) / CAST(spend AS DOUBLE) END AS return_on_spend
+FROM campaigns c LEFT JOIN (SELECT campaign_id, SUM(amount) AS spend FROM marketing_spend GROUP BY 1) USING (campaign_id)
+LEFT JOIN (SELECT campaign_id, COUNT(*) AS deals, SUM(amount) AS booked FROM influenced GROUP BY 1) USING (campaign_id)
+"""

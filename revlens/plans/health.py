@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import health
 from revlens.plans.marts import health_mart
-from revlens.sources.tables import Warehouse
+from revlens.sources.tables import Warehouse, read_table
 
 
 def customer_health(spark: SparkSession, path: str) -> DataFrame:
@@ -68,3 +68,8 @@ def support_response_times(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_health_by_segment(spark: SparkSession, path: str) -> DataFrame:
     return health.weekly_health_by_segment(health_mart(Warehouse(spark, path)))
+
+
+def renewal_risk_by_owner(spark: SparkSession, path: str) -> DataFrame:
+    wh = Warehouse(spark, path)
+    return health.renewal_risk_by_owner(_flags(spark, path), wh.customers, wh.accounts, read_table(spark, path, "sales_reps"))

@@ -30,3 +30,8 @@ def cost_per_qualified_lead(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_monthly_leads(spark: SparkSession, path: str) -> DataFrame:
     return marketing.approx_monthly_leads(Warehouse(spark, path).leads)
+
+
+def campaign_influenced_bookings(spark: SparkSession, path: str) -> DataFrame:
+    wh = Warehouse(spark, path)
+    return marketing.campaign_influenced_bookings(wh.campaigns, wh.leads, wh.opportunities, wh.accounts, wh.marketing_spend)

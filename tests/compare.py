@@ -13,7 +13,7 @@ from revlens.sources.tables import RAW_TABLES
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, "sales_reps"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
