@@ -101,6 +101,37 @@ def test_base_scores_equal_brute_force(spark):
     assert per_token[3] > per_token[100]  # familiar words are likelier
 
 
+def test_pair_scores_equal_brute_force_however_many_pairs(spark, monkeypatch):
+    r = random.Random(8)
+    texts = [" ".join(f"w{int(r.paretovariate(0.4)) % 40_000}" for _ in range(1500)) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    streams = [[None, *t.split(), None] for t in texts]
+    words = Counter(w for s in streams[:100] for w in s[1:])
+    pairs = Counter(p for s in streams[:100] for p in zip(s, s[1:]))
+    total = sum(words.values()) + len(words) + 1
+
+    def expected(s):
+        return sum(math.log10((2 ** (pairs[v, w].bit_length() - 1) if (v, w) in pairs else 4 * (words[w] + 1) / total) / (words[v] + 4)) for v, w in zip(s, s[1:]))
+
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 1e-3)
+    whole = {x["doc_id"]: x for x in lm_scoring.score(docs, F.col("doc_id") < 100).collect()}
+    for i, s in enumerate(streams):
+        assert whole[i]["score"] == pytest.approx(expected(s), rel=0.02)  # 1 in 100 unseen pairs seems seen
+    monkeypatch.setattr(lm_scoring, "FILTER_BYTES", 50_000)  # several rounds
+    for x in lm_scoring.score(docs, F.col("doc_id") < 100).collect():
+        for c in ("n_tokens", "n_known", "base_score", "score"):
+            assert x[c] == pytest.approx(whole[x["doc_id"]][c], rel=1e-9)
+
+
+def test_filters_grow_with_the_pairs(spark):
+    def size(n):
+        r = random.Random(n)
+        docs = spark.createDataFrame([(" ".join(f"w{r.randrange(10**6)}" for _ in range(1000)),) for _ in range(n)], "text string")
+        return lm_scoring.pair_filters(docs, 1001 * n)[0].agg(F.sum(F.length("bits"))).first()[0]
+
+    assert 7 < size(80) / size(10) < 9
+
+
 def test_scores_without_training_texts(spark):
     got = lm_scoring.score(spark.createDataFrame(ODD, "doc_id long, text string"), F.lit(False)).collect()
     assert len(got) == len(ODD) and all(r["train_tokens"] == 0 and r["n_known"] == 0 for r in got)
