@@ -4,7 +4,7 @@
 2. A word that looks disguised becomes a lattice of the letters each sign may stand for. The Viterbi path, which weighs
    the cost of every disguise against the language model, restores the word; other words stay as they are.
 3. The restored text is scored by the beginnings of its words, weighed by how much more often toxic documents of the
-   training sample hold them. A logistic curve over that evidence, fitted on the sample's other half, gives the score.
+   training sample hold them. Words with doubled letters, which may be spelled or stretched so, also count without them. A logistic curve over that evidence, fitted on the sample's other half, gives the score.
 
 Defined results: null and empty texts are scored like texts without evidence; repeated rows are scored each; columns
 other than the id and text are carried along and never looked at.
@@ -30,7 +30,7 @@ from revlens.llm.words import LOWER, Words, beginnings, hash_words, text_bytes
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "li", "+": "t"}
 SEPARATORS = ".-_*"
-DISGUISE_COST, DROP_COST, LITERAL_COST = 1.0, 0.7, 6.0
+DISGUISE_COST, DROP_COST, LITERAL_COST, BREAK_COST = 1.0, 0.7, 12.0, 1.0
 SPACED_LETTERS = 4  #: single letters in a row that count as one spaced-out word
 BEGINNINGS = range(4, 9)  #: bytes of a word that its features hold
 FEATURE_BITS = 22
@@ -43,8 +43,10 @@ _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[97:123] = np.arange(1, 27)
 _SYMBOL[128:] = 27 + (np.arange(128, 256) & 63)
 _SYMBOL = _SYMBOL[LOWER]
-_STANDS_IN = np.zeros(256, bool)
-_STANDS_IN[[ord(c) for c in [*LOOKALIKES, *SEPARATORS]]] = True
+_LOOKS_ALIKE = np.zeros(256, bool)
+_LOOKS_ALIKE[[ord(c) for c in LOOKALIKES]] = True
+_SEPARATES = np.zeros(256, bool)
+_SEPARATES[[ord(c) for c in SEPARATORS]] = True
 
 
 def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -67,12 +69,18 @@ def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def restore_word(word: str, cost: np.ndarray) -> str:
-    """The cheapest reading of one word: every sign is itself, a letter it looks like, or padding."""
+    """The cheapest reading of one word: every sign is itself, a letter it looks like, or padding. Spaces between
+    spaced-out letters are padding or part two words."""
     paths = {(0, 0): (0.0, "")}  # last two symbols: cost and letters so far
-    previous = ""
-    for c in word.lower():
-        readings = [(c, 0.0)] if c.isalpha() else [(c, LITERAL_COST), *((x, DISGUISE_COST) for x in LOOKALIKES.get(c, ""))]
-        if c in SEPARATORS or c == previous:
+    word = word.lower()
+    exclaimed = len(word.rstrip("!"))  # from here on, an exclamation mark may well be one
+    for i, c in enumerate(word):
+        if c == " ":
+            readings = [("", 0.0), (" ", BREAK_COST)]
+        else:
+            plain = c.isalpha() or i >= exclaimed
+            readings = [(c, 0.0 if plain else LITERAL_COST), *((x, DISGUISE_COST) for x in LOOKALIKES.get(c, ""))]
+        if c in SEPARATORS or (i and c == word[i - 1] and c * 3 in word[max(0, i - 2):i + 3]):
             readings.append(("", DROP_COST))
         after: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (paid, letters) in paths.items():
@@ -83,26 +91,40 @@ def restore_word(word: str, cost: np.ndarray) -> str:
                 if (x, y) not in after or total < after[x, y][0]:
                     after[x, y] = (total, letters + letter)
         paths = dict(sorted(after.items(), key=lambda p: p[1][0])[:_PATHS])
-        previous = c
     return min((paid + float(cost[a, b, 0]), letters) for (a, b), (paid, letters) in paths.items())[1]
 
 
+def restore_spaced(letters: list[str], cost: np.ndarray) -> str:
+    """The words that spaced-out letters may spell: all as one, parted where the language model would, and without a first
+    "a" or "i", which may be a word of its own."""
+    whole = restore_word("".join(letters), cost)
+    words = [whole, *restore_word(" ".join(letters), cost).split()]
+    if len(letters) > SPACED_LETTERS and whole[:1] in ("a", "i"):
+        words.append(whole[1:])
+    return " ".join(dict.fromkeys(words))
+
+
 def disguised(data: np.ndarray, offsets: np.ndarray, words: Words) -> list[tuple[int, int]]:
-    """Byte ranges of disguised words: a stand-in before a letter, a letter three times, or letters spaced out."""
+    """Byte ranges of disguised words: letters mixed with look-alikes, a separator before a letter, a letter three times, or
+    letters and look-alikes spaced out."""
+    if not len(words.starts):
+        return []
     letter = _SYMBOL[data] > 0
-    odd = np.zeros(len(data), bool)
-    odd[:-1] = _STANDS_IN[data[:-1]] & letter[1:]
+    odd = _LOOKS_ALIKE[data]
+    odd[:-1] |= _SEPARATES[data[:-1]] & letter[1:]
     low = LOWER[data]
     odd[:-2] |= letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])
     hits = np.unique(np.searchsorted(words.starts, np.flatnonzero(odd), "right") - 1)
+    letters = np.r_[0, np.cumsum(letter)]
+    hits = hits[(letters[words.ends[hits]] > letters[words.starts[hits]]) & (words.ends[hits] - words.starts[hits] > 1)]
     spans = [(int(words.starts[i]), int(words.ends[i])) for i in hits]
-    single = (words.ends - words.starts == 1) & (_SYMBOL[data[words.starts]] > 0) if len(words.starts) else np.zeros(0, bool)
+    single = (words.ends - words.starts == 1) & (letter | _LOOKS_ALIKE[data])[words.starts]
     if single.any():
         text_of = np.searchsorted(offsets, words.starts, "right")
         begins = single & np.r_[True, ~single[:-1] | (text_of[1:] != text_of[:-1])]
         finishes = single & np.r_[~single[1:] | (text_of[1:] != text_of[:-1]), True]
         for a, b in zip(np.flatnonzero(begins), np.flatnonzero(finishes)):
-            if b - a + 1 >= SPACED_LETTERS:
+            if b - a + 1 >= SPACED_LETTERS and letters[words.ends[b]] > letters[words.starts[a]]:
                 spans.append((int(words.starts[a]), int(words.ends[b])))
     return sorted(spans)
 
@@ -124,7 +146,8 @@ class Restorer:
             if raw not in self.known:
                 if len(self.known) > 200_000:
                     self.known.clear()
-                self.known[raw] = restore_word("".join(raw.decode("utf-8", "replace").split()), self.cost).encode()
+                parts = raw.decode("utf-8", "replace").split()
+                self.known[raw] = (restore_spaced(parts, self.cost) if len(parts) > 1 else restore_word("".join(parts), self.cost)).encode()
             pieces += [data[at:a].tobytes(), self.known[raw]]
             at, shifts[k] = b, len(self.known[raw]) - (b - a)
         pieces.append(data[at:].tobytes())
@@ -147,11 +170,31 @@ def restore_texts(docs: DataFrame, cost: np.ndarray, text: str = "text", into: s
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(into, T.StringType())]))
 
 
-def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def _undoubled(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words that hold a letter twice in a row, and those words with single letters, a space after each."""
+    low = LOWER[data]
+    again = np.r_[False, (low[1:] == low[:-1]) & (low[1:] >= 97) & (low[1:] <= 122)]
+    again[words.starts] = False
+    which = np.unique(np.searchsorted(words.starts, np.flatnonzero(again), "right") - 1)
+    sizes = words.ends[which] - words.starts[which] + 1
+    ends = np.cumsum(sizes)
+    at = np.arange(sizes.sum()) + np.repeat(words.starts[which] - ends + sizes, sizes)
+    at[ends - 1] = 0
+    out, keep = data[at], ~again[at]
+    out[ends - 1], keep[ends - 1] = 32, True
+    return which, out[keep]
+
+
+def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Features, each with the places of the words that have it, and where each text's words begin."""
     words = hash_words(data, offsets)
     if not len(words.starts):
-        return [np.zeros(0, np.int64)], words.offsets
-    return [(h >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) for h in beginnings(data, words, BEGINNINGS)], words.offsets
+        return [], words.offsets
+    which, single = _undoubled(data, words)
+    found = [(np.arange(len(words.starts)), h) for h in beginnings(data, words, BEGINNINGS)]
+    if len(which):
+        found += [(which, h) for h in beginnings(single, hash_words(single, np.array([0, len(single)])), BEGINNINGS)]
+    return [(at, (h >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)) for at, h in found], words.offsets
 
 
 def _row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -167,9 +210,9 @@ class ToxicityModel:
     def measure(self, restore: Restorer, column: pa.Array) -> np.ndarray:
         """By text: evidence, and the logarithm of the number of words."""
         features, offsets = _features(*restore(*text_bytes(column)))
-        weight = self.evidence[features[0]]
-        for f in features[1:]:
-            np.maximum(weight, self.evidence[f], out=weight)
+        weight = np.zeros(offsets[-1], np.float32)
+        for at, f in features:
+            weight[at] = np.maximum(weight[at], self.evidence[f])
         return np.column_stack([np.log1p(_row_sums(weight, offsets)), np.log1p(np.diff(offsets))])
 
 
@@ -187,7 +230,7 @@ def fit(docs: DataFrame, sample: DataFrame) -> ToxicityModel:
             features, offsets = _features(*restore(*text_bytes(batch.column("text"))))
             row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
             label = batch.column("label").to_numpy(zero_copy_only=False)
-            once = np.unique(np.concatenate([row << FEATURE_BITS | f for f in features]))
+            once = np.unique(np.concatenate([row[:0], *(row[at] << FEATURE_BITS | f for at, f in features)]))
             feature, toxic = once & ((1 << FEATURE_BITS) - 1), label[once >> FEATURE_BITS] == 1
             for k in (0, 1):
                 found, n = np.unique(feature[toxic == k], return_counts=True)

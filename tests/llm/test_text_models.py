@@ -42,6 +42,19 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert all("zorbnik" in r["restored"] for r in restored if r["doc_id"] > 1)
 
 
+def test_every_kind_of_disguise_is_seen_through(spark):
+    # "zorbnik" and "vass" are made-up insults, disguised for this test
+    docs, labels = labelled(spark, lambda i: prose(i, 30) + (" a zorbnik " if i % 2 else " a vass ") + prose(i + 1, 30), 480)
+    model = toxicity.fit(docs, training_sample(docs, labels, "bad"))
+    disguises = ["zorbn1k", "v4$$", "va55", "z 0 r b n 1 k", "z o r b n i k", "a z o r b n i k", "zzoorrbbnniikk", "zorrbnik", "zorbnik!", "i z o r b n i k"]
+    rows = [(i, f"{prose(900 + i)} {d} {prose(950 + i)}") for i, d in enumerate(["zorbnik", "vass", *disguises])]
+    clean = [(100 + i, f"{prose(900 + i)} {w} {prose(950 + i)}") for i, w in enumerate(["green!", "1 2 3 4 5", "walls"])]
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(spark.createDataFrame(rows + clean, "doc_id long, text string"), model).collect()}
+    plain = min(scores[0], scores[1])
+    assert plain > 0.5 and {d: scores[i + 2] for i, d in enumerate(disguises) if scores[i + 2] < plain - 0.02} == {}
+    assert all(scores[i] < 0.3 for i, _ in clean), scores
+
+
 @pytest.mark.parametrize("module, label", [(toxicity, "bad"), (quality_model, "good")])
 def test_classifiers_take_empty_tables(spark, module, label):
     docs = spark.createDataFrame([], "doc_id long, text string")
