@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: drop toxic, poor and repeated documents, mix the sources, encode.
 
 `run(spark, folder)` takes the tables `documents` and `labels` from a folder. Each stage's result is written to the cluster's
-shared folder and read back by the next, so a stage that fails is the only one to repeat.
+shared folder and read back by the next, so a stage that fails is the only one to repeat. The result's order is that of its
+columns slot and place.
 """
 
 from __future__ import annotations
@@ -35,15 +36,15 @@ def drop_repeated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The same documents, in an order that mixes their sources by weight."""
+    """The same documents, in an order that mixes their sources by weight: by slot, then place."""
     return mixing.in_order(mixing.mix_sources(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document, whether they decode to its text, and its slot and place in the mixed order."""
     vocabulary = bpe.read_vocabulary()
     decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
+    return decoded.select("slot", "place", "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
 
 

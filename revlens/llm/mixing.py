@@ -97,5 +97,6 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block:
 
 
 def in_order(mixed: DataFrame) -> DataFrame:
-    """The documents in the mixed order, over as many sorted partitions as the session uses; without slot and place."""
-    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").drop("slot", "place")
+    """The documents in the mixed order, over as many sorted partitions as the session uses. They keep slot and place,
+    as tables read back from several files come in any order."""
+    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from revlens.llm import bpe, chat_format, mixing, near_duplicates, nearest, token_counts
 from revlens.llm.components import components
 
@@ -80,6 +81,16 @@ def test_every_prefix_of_the_mix_is_within_a_block_of_its_weights(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string, slot int")).count() == 0
 
 
+def test_encoded_corpus_keeps_the_mixed_order(spark, scratch):
+    rows = [(i, "en", "ab"[i % 5 == 0], f"text {i} " * (i % 7)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")
+    corpus_pipeline.mix(spark, docs, scratch).write.parquet(scratch + "/mixed")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(scratch + "/mixed"), scratch)
+    expected = [r["doc_id"] for r in mixing.mix_sources(docs).orderBy("slot", "place").collect()]
+    assert [r["doc_id"] for r in encoded.orderBy("slot", "place").collect()] == expected
+    assert encoded.select("slot", "place").distinct().count() == len(rows)
+
+
 def _runs(text):
     w = (text or "").lower().split()
     return frozenset(zip(*[w[k:] for k in range(5)])) if len(w) >= 5 else frozenset([tuple(w)] if w else [])
