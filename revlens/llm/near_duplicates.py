@@ -1,9 +1,9 @@
 """Texts that share most of their runs of five words: a Jaccard similarity join with exact results per text.
 
 1. Texts with the same words in the same order are one text from here on.
-2. An LSH forest finds texts that may be alike. Every text has TREES short MinHash signatures; sorted by signature, each
-   tree's texts form a trie in which alike texts share a prefix. Prefixes start at their longest and are shortened until a
-   pair at the threshold shares one in some tree with probability RECALL.
+2. MinHash bands find texts that may be alike. Every text has TREES short signatures, and texts with an equal one share a
+   node. All signatures have the same length: the longest with which a pair at the threshold shares one with probability
+   RECALL.
 3. Inside a trie node, texts are compared with a few pivots by their whole signatures. Jaccard distance obeys the triangle
    inequality, so a text very close to a pivot needs no comparison of its own. This gives groups that hold every link.
 4. Texts of a group are compared exactly, in blocks of bounded size, and each counts its links.
