@@ -1,9 +1,9 @@
 """Nearest vectors by inner product, through an index of binary codes.
 
 Rotations learned from a bounded sample turn each vector into a code of CODE_BITS bits, which is cut into substrings, each
-with a table from its values to their rows. If two codes differ in fewer than m * (s + 1) bits, one of their m substrings
-differs in at most s. So looking up all substring values within s bits of the query's retrieves every code within that
-radius. The radius grows, query by query, until enough codes lie inside it; their original vectors then give the ranking.
+with a table of its values, so that a query's distance to each value is counted once. Summed over the m substrings, they give
+its distance to every code of a block. The radius grows by m bits at a time, query by query, until enough codes lie inside
+it; their original vectors then give the ranking.
 
 Queries meet all rows in blocks: a task holds one block of each, and the best of all blocks are ranked last. Inner products
 become angles by one more coordinate that gives all rows the same length.
