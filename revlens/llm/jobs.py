@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, lm_scoring, mixing, near_duplicates, nearest, quality_model, quality_rules, toxicity
+from revlens.llm import bpe, lm_scoring, mixing, near_duplicates, nearest, quality_model, quality_rules, toxicity, web_archive
 from revlens.llm.training import training_sample
+from revlens.session import work_dir
 
 TOXIC_FROM = 0.7  #: score from which a document counts as toxic
 GOOD_FROM = 0.3  #: score from which a document counts as good enough
@@ -72,3 +73,11 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold(7) == 2, F.lit(False))
     return (lm_scoring.score(docs, ~held_out)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in a new web archive says: where its text is stored, how long it is and its digest."""
+    archive = work_dir(spark, "llm/archive")
+    web_archive.write_archive(_table(spark, folder, "pages"), archive)
+    return (web_archive.read_archive(spark, archive, payloads=False)
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"))
