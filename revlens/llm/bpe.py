@@ -222,6 +222,27 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", into: str
     return docs.mapInArrow(run, schema)
 
 
+def encode_corpus(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """Replace each whole text by token_ids, their number n_tokens, and decodes: whether they stand for exactly that text. The
+    texts are read once and don't come back."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    added = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType(), False)), T.StructField("n_tokens", T.IntegerType()), T.StructField("decodes", T.BooleanType())])
+    docs = docs.drop(*(set(added.names) - {text}))
+    kept = [c for c in docs.columns if c != text]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared.value)
+        for batch in text_slices(batches, text):
+            texts = batch.column(text).fill_null("").to_pylist()
+            ids, offsets = codec.encode(texts)
+            data, ends = codec.decode(ids.astype(np.int64), offsets)
+            same = [data[a:b].tobytes() == t.encode() for t, a, b in zip(texts, ends[:-1], ends[1:])]
+            tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), tokens, pa.array(np.diff(offsets), pa.int32()), pa.array(same)], names=[*kept, *added.names])
+
+    return docs.mapInArrow(run, T.StructType([*(docs.schema[c] for c in kept), *added.fields]))
+
+
 def decode_tokens(encoded: DataFrame, vocabulary: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add the text that each array of token ids stands for; bytes that are no UTF-8 become the replacement character."""
     return _read_back(encoded, vocabulary, ids, T.StructType([T.StructField(into, T.StringType())]),
