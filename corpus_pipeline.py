@@ -42,10 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, whether they decode to its text, and its slot and place in the mixed order."""
-    vocabulary = bpe.read_vocabulary()
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select("slot", "place", "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
+    rows = docs.select("slot", "place", "doc_id", "lang", "source", "text")
+    return bpe.encode_corpus(rows, bpe.read_vocabulary())
 
 
 STAGES = [
