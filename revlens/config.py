@@ -16,6 +16,9 @@ ANCHOR = date(2023, 1, 2)
 AGE_EDGES = (90, 180)
 FRESH_DAYS = 180
 
+# Days ahead for which bookings of open deals are forecast.
+FORECAST_DAYS = 90
+
 # Exit-ARR plan of the year and the next quarter's bookings target.
 PLAN_EXIT = 70_000_000
 BOOKINGS_TARGET = 15_000_000

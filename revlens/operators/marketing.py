@@ -12,9 +12,10 @@ from revlens.functions.money import ratio
 
 
 def campaign_month_spend(spend: DataFrame) -> DataFrame:
-    """Spend per campaign and `month` value as stored (a mid-month day stays its own month value)."""
+    """Spend per campaign and `month` value as stored (a mid-month day stays its own month value). Campaigns are grouped by the
+    text key that leads join on, so that Spark sees it is unique and leaves the join out where nobody reads the spend."""
     return (spend.where(F.col("campaign_id").isNotNull() & F.col("month").isNotNull())
-            .groupBy("campaign_id", "month").agg(F.sum("amount").alias("spend_usd")))
+            .groupBy(key_text("campaign_id").alias("_campaign"), "month").agg(F.sum("amount").alias("spend_usd")))
 
 
 def account_milestones(accounts: DataFrame, opps: DataFrame) -> DataFrame:
@@ -37,9 +38,8 @@ def marketing_funnel(leads: DataFrame, accounts: DataFrame, opps: DataFrame, spe
         "lead_id", F.col("created_at").alias("lead_created"), "utm_source", "utm_medium", "utm_campaign",
         "campaign_id", "account_id", F.trunc("created_at", "month").alias("month"))
     milestones = account_milestones(accounts, opps).select(key_text("account_id").alias("_account"), "mql_date", "sql_date")
-    spent = campaign_month_spend(spend).select(key_text("campaign_id").alias("_campaign"), "month", "spend_usd")
     keyed = base.withColumns({"_account": spread_key("account_id", "lead_id"), "_campaign": spread_key("campaign_id", "lead_id")})
-    return (keyed.join(milestones, "_account", "left").join(spent, ["_campaign", "month"], "left")
+    return (keyed.join(milestones, "_account", "left").join(campaign_month_spend(spend), ["_campaign", "month"], "left")
             .select("lead_id", "lead_created", "utm_source", "utm_medium", "utm_campaign", "campaign_id", "month",
                     F.col("account_id").isNotNull().alias("mql_flag"), F.col("sql_date").isNotNull().alias("sql_flag"),
                     "mql_date", "sql_date", F.col("spend_usd").cast("decimal(22,2)").alias("spend_usd")))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions.dates import parse_date_text
-from revlens.sources.tables import FOREIGN_KEYS, PRIMARY_KEYS, RAW_TABLES, WAREHOUSE_SCHEMAS, ForeignKey
+from revlens.sources.tables import (ALL_TABLES, FOREIGN_KEYS, PEOPLE_FOREIGN_KEYS, PRIMARY_KEYS, WAREHOUSE_SCHEMAS,
+                                    ForeignKey)
 
 # Inclusive row-count bands per table for the integrity report.
 ROW_BANDS: dict[str, tuple[int, int]] = {
@@ -23,8 +24,12 @@ ROW_BANDS: dict[str, tuple[int, int]] = {
     "leads": (1, 5_000_000),
     "opportunities": (1, 1_000_000),
     "sales_activities": (1, 10_000_000),
+    "sales_reps": (1, 1_000),
+    "contacts": (1, 5_000_000),
 }
 
+ALL_FOREIGN_KEYS = FOREIGN_KEYS + PEOPLE_FOREIGN_KEYS
+
 
 def normalize_dates(df: DataFrame, cols) -> DataFrame:
     """Replace text date columns written M/D/YYYY or YYYY-MM-DD by dates (NULL where neither fits)."""
@@ -125,7 +130,7 @@ def orphan_keys(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFram
 _CHECK_SCHEMA = "check_type string, target string, observed bigint, status string"
 
 
-def check_presence(spark: SparkSession, tables: dict[str, DataFrame | None], expected=RAW_TABLES) -> DataFrame:
+def check_presence(spark: SparkSession, tables: dict[str, DataFrame | None], expected=ALL_TABLES) -> DataFrame:
     """One row per expected table: OK with its row count, or MISSING."""
     parts = [spark.createDataFrame([("presence", n, None, "MISSING") for n in expected if tables.get(n) is None],
                                    _CHECK_SCHEMA)]
@@ -154,7 +159,7 @@ def check_row_bands(spark: SparkSession, tables: dict[str, DataFrame | None],
 
 
 def check_foreign_keys(spark: SparkSession, tables: dict[str, DataFrame | None],
-                       foreign_keys=FOREIGN_KEYS) -> DataFrame:
+                       foreign_keys=ALL_FOREIGN_KEYS) -> DataFrame:
     """One row per foreign key: child rows whose non-NULL key has no parent (OK at 0, else ORPHANS), or
     TABLE MISSING when either side is absent. Each check is an anti-join."""
     missing = [("foreign_key", fk.label, None, "TABLE MISSING") for fk in foreign_keys
@@ -171,8 +176,8 @@ def check_foreign_keys(spark: SparkSession, tables: dict[str, DataFrame | None],
 
 
 def integrity_report(spark: SparkSession, tables: dict[str, DataFrame | None],
-                     expected=RAW_TABLES, bands: dict[str, tuple[int, int]] = ROW_BANDS,
-                     foreign_keys=FOREIGN_KEYS) -> DataFrame:
+                     expected=ALL_TABLES, bands: dict[str, tuple[int, int]] = ROW_BANDS,
+                     foreign_keys=ALL_FOREIGN_KEYS) -> DataFrame:
     """Presence, row-band and orphan-key checks over the raw tables, every check run, one row each.
 
     `tables` maps a name to its DataFrame, or to None when the table is missing. All counts are built into
@@ -232,12 +237,12 @@ CHECK_PRIMARY_KEYS_SQL = _primary_key_sql()
 
 def _integrity_sql() -> str:
     parts = [f"SELECT 'presence' AS check_type, '{t}' AS target, COUNT(*) AS observed, 'OK' AS status FROM {t}"
-             for t in RAW_TABLES]
+             for t in ALL_TABLES]
     parts += [f"SELECT 'row_band', '{t}', COUNT(*), CASE WHEN COUNT(*) BETWEEN {lo} AND {hi} THEN 'OK' "
               f"ELSE 'OUT OF RANGE' END FROM {t}" for t, (lo, hi) in ROW_BANDS.items()]
     parts += [f"SELECT 'foreign_key', '{fk.label}', COUNT(*), CASE WHEN COUNT(*) = 0 THEN 'OK' ELSE 'ORPHANS' END "
               f"FROM {fk.child} c WHERE c.{fk.column} IS NOT NULL AND NOT EXISTS "
-              f"(SELECT 1 FROM {fk.parent} p WHERE p.{fk.parent_column} = c.{fk.column})" for fk in FOREIGN_KEYS]
+              f"(SELECT 1 FROM {fk.parent} p WHERE p.{fk.parent_column} = c.{fk.column})" for fk in ALL_FOREIGN_KEYS]
     return "\nUNION ALL ".join(parts)
 
 

@@ -103,10 +103,9 @@ def date_rollup(df: DataFrame, date_col: str, measure: Column | None = None) ->
     """
     measure = measure if measure is not None else F.count(F.lit(1)).cast("bigint")
     d = F.col(date_col)
-    keyed = df.select(F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"),
-                      d.alias("day"), F.lit(1).alias("_one"), *[c for c in df.columns if c != date_col])
-    rolled = keyed.rollup("year", "quarter", "month", "day").agg(
-        measure.alias("value"), F.grouping_id().alias("_gid"))
+    keyed = df.withColumns({"_year": F.year(d), "_quarter": F.quarter(d), "_month": F.month(d), "_day": d})
+    rolled = keyed.rollup("_year", "_quarter", "_month", "_day").agg(measure.alias("value"), F.grouping_id().alias("_gid"))
+    rolled = rolled.withColumnsRenamed({"_year": "year", "_quarter": "quarter", "_month": "month", "_day": "day"})
     level = (F.when(F.col("_gid") == 0, "day").when(F.col("_gid") == 1, "month")
              .when(F.col("_gid") == 3, "quarter").when(F.col("_gid") == 7, "year").otherwise("total"))
     return (rolled.withColumn("level", level)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revlens import config
 from revlens.functions.dates import in_years, lit_date, year_spine
+from revlens.functions.keys import row_fingerprints
 from revlens.functions.money import arr, mean, ratio, zero_if_null
 from revlens.operators.arr import in_force_at_period_end
 
@@ -135,15 +136,16 @@ def approx_deal_velocity(deals: DataFrame, years=config.YEARS) -> DataFrame:
             .agg(nearest(0.25).alias("p25"), nearest(0.5).alias("p50"), nearest(0.75).alias("p75")))
 
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
-    """Distinct rows: rows equal in every column (NULL equal to NULL) collapse into one."""
-    return df.dropDuplicates()
+def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """`columns` of each distinct row: rows equal in every column (NULL equal to NULL) collapse into one. Rows are told apart
+    by 128-bit fingerprints, so only those and `columns` are shuffled, not long texts."""
+    return df.select(*columns, *row_fingerprints(df)).distinct().drop("_fp1", "_fp2")
 
 
 def touches_per_won_deal(deals: DataFrame, activities: DataFrame, years=config.YEARS) -> DataFrame:
     """Activities of any date per won deal of a close year, counting wins without activity as 0."""
     wins = _wins(deals, years).select("fiscal_year", "opportunity_id")
-    per_deal = (dedupe_rows(activities).where(F.col("opportunity_id").isNotNull())
+    per_deal = (distinct_rows(activities, "opportunity_id").where(F.col("opportunity_id").isNotNull())
                 .groupBy("opportunity_id").agg(F.count(F.lit(1)).alias("touches")))
     per_year = (wins.join(per_deal, "opportunity_id", "left").groupBy("fiscal_year")
                 .agg(F.count_distinct("opportunity_id").alias("won_deals"),
@@ -164,7 +166,7 @@ def account_overview(accounts: DataFrame, opps: DataFrame, activities: DataFrame
     deals = (opps.where(F.col("account_id").isNotNull()).groupBy("account_id")
              .agg(F.sum(F.when(F.col("status") == "open", F.col("amount"))).cast("decimal(22,2)").alias("open_amount"),
                   F.sum(F.when(F.col("status") == "won", F.col("amount"))).cast("decimal(22,2)").alias("won_amount")))
-    touches = (dedupe_rows(activities).where(F.col("account_id").isNotNull()).groupBy("account_id")
+    touches = (distinct_rows(activities, "account_id", "timestamp").where(F.col("account_id").isNotNull()).groupBy("account_id")
                .agg(F.count(F.lit(1)).alias("activities"), F.max("timestamp").alias("last_touch")))
     arr_per_customer = (subs.where(F.col("customer_id").isNotNull() & in_force_at_period_end(as_of))
                         .groupBy("customer_id").agg(F.sum(arr(F.col("monthly_value"))).alias("arr")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import quality
 from revlens.session import work_dir
-from revlens.sources.tables import PRIMARY_KEYS, RAW_TABLES, Warehouse, read_table, table_exists
+from revlens.sources.tables import ALL_TABLES, PRIMARY_KEYS, RAW_TABLES, Warehouse, read_table, table_exists
 
 logger = logging.getLogger("revlens")
 
@@ -46,7 +46,7 @@ def check_types(spark: SparkSession, path: str) -> DataFrame:
     return quality.check_types(spark, Warehouse(spark, path).tables(RAW_TABLES))
 
 
-def integrity_report(spark: SparkSession, path: str, expected=RAW_TABLES, enforce: bool = False) -> DataFrame:
+def integrity_report(spark: SparkSession, path: str, expected=ALL_TABLES, enforce: bool = False) -> DataFrame:
     """Every presence, band and orphan-key check, all run before any verdict. With `enforce`, the run
     fails (IntegrityError) when a check is not OK, as a gate in front of a load."""
     tables = {n: (read_table(spark, path, n) if table_exists(spark, path, n) else None) for n in expected}

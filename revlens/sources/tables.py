@@ -1,4 +1,4 @@
-"""The twelve raw tables: declared types, keys, relationships, and a reader for a folder of parquet tables.
+"""The raw tables: declared types, keys, relationships, and a reader for a folder of parquet tables.
 
 A warehouse folder holds one parquet dataset per table, `<folder>/<table>.parquet` (a file or a folder of
 part files). Reads are lazy: Catalyst prunes columns and pushes filters into the parquet scan.
@@ -55,8 +55,18 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                                 ("sequence_id", _L), ("sequence_step", _I)),
 }
 
+# The twelve tables that a warehouse load takes.
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# Sellers and contacts, kept by the CRM beside them.
+PEOPLE_SCHEMAS: dict[str, T.StructType] = {
+    "sales_reps": _schema(("rep_id", _L), ("name", _S), ("email", _S), ("region", _S), ("start_date", _D), ("is_active", _B)),
+    "contacts": _schema(("contact_id", _L), ("account_id", _L), ("first_name", _S), ("last_name", _S), ("email", _S),
+                        ("title", _S), ("phone", _S), ("created_at", _D), ("lead_source", _S), ("lead_status", _S)),
+}
+
+ALL_TABLES: tuple[str, ...] = (*RAW_TABLES, *PEOPLE_SCHEMAS)
+
 # Typed warehouse: as raw, except that campaign dates become dates.
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     **RAW_SCHEMAS,
@@ -108,6 +118,14 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("churn_events", "customer_id", "customers", "customer_id"),
 )
 
+# Foreign keys to and from sellers and contacts.
+PEOPLE_FOREIGN_KEYS: tuple[ForeignKey, ...] = (
+    ForeignKey("contacts", "account_id", "accounts", "account_id"),
+    ForeignKey("opportunities", "contact_id", "contacts", "contact_id"),
+    ForeignKey("opportunities", "sales_rep_id", "sales_reps", "rep_id"),
+    ForeignKey("sales_activities", "rep_id", "sales_reps", "rep_id"),
+)
+
 # Parents before children, so a child's foreign keys can be checked against loaded parents.
 LOAD_ORDER: tuple[str, ...] = (
     "campaigns", "accounts", "marketing_spend", "customers", "leads", "opportunities", "sales_activities",
@@ -150,7 +168,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, typed: bool = False):
         self.spark = spark
         self.folder = folder
-        self.schemas = WAREHOUSE_SCHEMAS if typed else RAW_SCHEMAS
+        self.schemas = (WAREHOUSE_SCHEMAS if typed else RAW_SCHEMAS) | PEOPLE_SCHEMAS
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -159,7 +177,7 @@ class Warehouse:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in RAW_SCHEMAS:
+        if name.startswith("_") or name not in self.schemas:
             raise AttributeError(name)
         return self.table(name)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revlens.functions.dates import week_index
-from revlens.functions.keys import key_text, spread_key
+from revlens.functions.keys import key_text, row_fingerprints, spread_key
 from revlens.operators.marketing import account_milestones
 from revlens.sources.tables import RAW_SCHEMAS, read_table
 from revlens.streaming.sinks import UpsertSink
@@ -39,15 +39,6 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
-def row_fingerprints(df: DataFrame) -> list:
-    """Two independent 64-bit hashes of a whole row. Spark's hashes skip NULL values, so the row's NULL mask
-    is hashed too: rows that differ only in where a NULL sits get different fingerprints."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    null_mask = F.array(*[c.isNull() for c in cols])
-    return [F.xxhash64(*cols, null_mask).alias("_fp1"),
-            F.xxhash64(F.lit("revlens-second-hash"), *cols, null_mask).alias("_fp2")]
-
-
 def dedupe_activity_stream(activities: DataFrame) -> DataFrame:
     """Distinct rows of the activity log, equal in every column (NULL equal to NULL), however late a copy.
 

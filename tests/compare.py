@@ -8,12 +8,12 @@ from decimal import Decimal
 
 import duckdb
 
-from revlens.sources.tables import RAW_TABLES
+from revlens.sources.tables import ALL_TABLES
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in (*RAW_TABLES, "sales_reps"):
+    for name in ALL_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
