@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import reporting
+from revlens.operators import reporting, slices
 from revlens.plans.marts import finance_mart, funnel_mart, deals_mart
 from revlens.session import work_dir
 from revlens.sources.export import KPI_SCHEMA, write_fiscal_year_kpis
@@ -32,6 +32,13 @@ def headline_measures(spark: SparkSession, path: str) -> DataFrame:
     return _headline(Warehouse(spark, path))
 
 
+def headline_measures_by_dimension(spark: SparkSession, path: str) -> DataFrame:
+    wh = Warehouse(spark, path)
+    return slices.headline_measures_by_dimension(
+        wh.subscriptions, wh.churn_events, wh.opportunities, wh.accounts, wh.leads, wh.sales_activities, wh.customers,
+        wh.nps_scores, wh.support_tickets)
+
+
 def kpi_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     return reporting.kpi_reconciliation(_headline(Warehouse(spark, path)), reporting.expected_cards(spark))
 
