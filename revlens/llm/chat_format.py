@@ -8,7 +8,8 @@ Control strings inside roles and texts (this template's and those of common chat
 first character, and one more if they had some, so that reading back restores every text exactly.
 
 Defined results: null roles and texts count as empty; turns without a number come first; turns with equal numbers are ordered by their formatted text, and
-repeated turns stay; a record that no mapping fits becomes one turn of role `unknown` that holds the record itself.
+repeated turns stay; a record that no mapping fits becomes one turn of role `unknown` that holds the record itself; a record over
+MOST_BYTES, which can't be parsed, fails the job.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 TRAINED_ROLE = "assistant"
+MOST_BYTES = 128 << 20  #: of a record; Spark's parsed JSON values hold no more
 #: What follows the first character of a control string: <|...|>, <s>, </s>, [INST], [/INST], <<SYS>>, <</SYS>>.
 _CONTROL_REST = r"(?=\||/?s>|/?INST\]|</?SYS>>)"
 
@@ -90,7 +92,9 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
         turns = turns.when(fingerprint(parsed) == known, layout.read(parsed))
     unknown = F.array(F.struct(F.lit("unknown").alias("role"), F.col(record).alias("text")))
     others = [F.col(f"`{c}`") for c in records.columns if c not in (record, "place", "role", "text")]
-    return (records.withColumn("_parsed", F.try_parse_json(record))
+    read = F.from_json(record, "variant", {"maxStringLen": str(2**31 - 1)})  # else texts of over 20 million characters fail
+    too_long = F.when(F.octet_length(record) > MOST_BYTES, F.raise_error(F.lit("a conversation record is too long to be parsed")).cast("variant"))
+    return (records.withColumn("_parsed", F.coalesce(read, too_long))
             .select(*others, F.posexplode(F.coalesce(turns, unknown)).alias("place", "_turn"))
             .select(*others, "place", "_turn.role", "_turn.text"))
 

@@ -29,7 +29,7 @@ COMMON_WORDS = {
     "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une"],
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "del", "se"],
 }
-_PLACE_BITS = 24  # of a word in a text; longer texts compare all of their windows
+_PLACE_BITS = 31  # of a word in a text; arrays hold no more
 
 
 def _repeated_words(df: DataFrame, words: str) -> DataFrame:
@@ -49,7 +49,7 @@ def _repeated_words(df: DataFrame, words: str) -> DataFrame:
 
     def packed(i: Column) -> Column:
         h = F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW)])
-        return F.shiftleft(F.when(F.size(w) < 1 << _PLACE_BITS, h).otherwise(0), _PLACE_BITS).bitwiseOR(i.cast("long"))
+        return F.shiftleft(h, _PLACE_BITS).bitwiseOR(i.cast("long"))
 
     def in_full(x: Column) -> Column:
         i = x.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")

@@ -5,8 +5,8 @@ revised count is one change of each sign. Totals are sums of changes, so a batch
 earlier text is read again.
 
 A batch counts once however often it is sent: its group sums are written to a folder of their own, and it takes effect
-when a small commit file, which only one writer can create, names that folder. A run that dies before leaves nothing that
-readers look at, and its repetition starts afresh.
+when a small commit file names that folder. The file is written under another name and then renamed, which only one writer can
+do. A run that dies before leaves nothing that readers look at, and its repetition starts afresh.
 
 Defined results: null sources and languages are groups of their own; a change with a null sign or count changes nothing;
 groups whose documents and tokens have all gone disappear; before the first batch the totals are empty.
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,14 +88,23 @@ class TokenTotals:
             return False
         sums = f"{self.folder}/sums/{batch}-{uuid.uuid4().hex}"
         group_sums(changes).coalesce(1).write.parquet(sums)  # a row per group
+        made, final = (self._path(f"{self.folder}/{name}") for name in (f"making/{uuid.uuid4().hex}.json", f"commits/{batch}.json"))
+        file = self._files.create(made, False)
+        file.write(f'{{"batch": "{batch}", "sums": "{sums}"}}\n'.encode())
+        file.close()
+        return self._rename(made, final)
+
+    def _rename(self, made, final) -> bool:
+        """Rename a file unless its new name is taken, which another writer may have done first."""
+        jvm, context = self.spark._jvm, self.spark.sparkContext
+        self._files.mkdirs(final.getParent())
+        names = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._files.getUri(), self.spark._jsc.hadoopConfiguration())
         try:
-            file = self._files.create(self._path(f"{self.folder}/commits/{batch}.json"), False)
-        except Exception as e:
-            if "exist" in str(e).lower():  # another writer was first
+            names.rename(made, final, context._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+        except Py4JJavaError as e:
+            if e.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
                 return False
             raise
-        file.write(f'{{"batch": "{batch}", "sums": "{sums}"}}\n'.encode())
-        file.close()
         return True
 
     def totals(self) -> DataFrame:

@@ -1,11 +1,13 @@
 """Encoding, chat formatting, token totals, mixing, near duplicates and vector search on small made-up rows."""
 
+import hashlib
 import json
 import os
 import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -48,6 +50,32 @@ def test_chat_layouts_become_the_same_turns(spark):
     assert turns.where("role = 'unknown'").count() == 1
 
 
+def test_very_long_turns_keep_role_and_text(spark):
+    record = F.concat(F.lit('{"role": "assistant", "text": "'), F.repeat(F.lit("long "), F.col("n")), F.lit('"}'))
+    records = spark.createDataFrame([(1, 0, 4_200_000)], "conv_id long, turn long, n int").select("conv_id", "turn", record.alias("record"))
+    turn = chat_format.canonical_turns(records).select("role", F.length("text"), F.md5("text")).first()
+    assert tuple(turn) == ("assistant", 21_000_000, hashlib.md5(b"long " * 4_200_000).hexdigest())
+
+
+def test_token_totals_survive_a_stop_before_the_commit(spark, scratch, monkeypatch):
+    changes = spark.createDataFrame([("a", "en", "v1", 1, 5)], "source string, lang string, tokenizer string, sign int, tokens long")
+    totals = token_counts.TokenTotals(spark, scratch + "/totals")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(token_counts.TokenTotals, "_rename", stop)
+    with pytest.raises(KeyboardInterrupt):
+        totals.apply("1", changes)
+    monkeypatch.undo()
+    assert totals.totals().count() == 0 and totals.apply("1", changes) and not totals.apply("1", changes)
+    assert tuple(totals.totals().first()) == ("a", "en", "v1", 1, 5)
+    made = totals._path(scratch + "/totals/other.json")
+    totals._files.create(made, False).close()
+    assert not totals._rename(made, totals._path(scratch + "/totals/commits/1.json"))  # another writer was first
+    assert totals.totals().count() == 1
+
+
 def test_token_totals_follow_signed_changes_once(spark, scratch):
     docs = spark.createDataFrame([(1, "a", "en", "one two"), (2, "a", None, None), (3, "b", "en", "three"), (3, "b", "en", "three")], "doc_id long, source string, lang string, text string")
     counted = token_counts.count_tokens(docs, "byte_bpe_50k").withColumn("tokenizer", F.lit("v1"))
