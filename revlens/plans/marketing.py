@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import marketing
+from revlens.operators import marketing, reach
 from revlens.plans.marts import funnel_mart
+from revlens.session import work_dir
 from revlens.sources.tables import Warehouse
 
 
@@ -35,3 +36,12 @@ def approx_monthly_leads(spark: SparkSession, path: str) -> DataFrame:
 def campaign_influenced_bookings(spark: SparkSession, path: str) -> DataFrame:
     wh = Warehouse(spark, path)
     return marketing.campaign_influenced_bookings(wh.campaigns, wh.leads, wh.opportunities, wh.accounts, wh.marketing_spend)
+
+
+def campaign_reach(spark: SparkSession, path: str, summaries: str | None = None) -> DataFrame:
+    """Summarise the leads into the folder `summaries` (default: a fresh one under the shared checkpoint folder) and answer
+    every period from there."""
+    wh = Warehouse(spark, path)
+    summaries = summaries or work_dir(spark, "campaign_reach")
+    reach.add_leads(wh.leads, wh.campaigns, summaries)
+    return reach.campaign_reach(reach.stored_summaries(spark, summaries))

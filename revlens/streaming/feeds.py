@@ -86,6 +86,15 @@ def monthly_funnel_counts(leads: DataFrame, milestones: DataFrame) -> DataFrame:
         F.count_if(F.col("sql_date").isNotNull()).alias("sqls"))
 
 
+#: The keys of each counter's stored table.
+COUNTER_KEYS = {"weekly_tickets": ["customer_id", "week_idx"], "weekly_usage": ["week"], "monthly_funnel": ["month"]}
+
+
+def counter_sink(counter: str, dest: str) -> UpsertSink:
+    """The table that a counter keeps under `dest`. Its `fold` is the upkeep to run now and then, also while the stream runs."""
+    return UpsertSink(f"{dest}/table", COUNTER_KEYS[counter])
+
+
 def _start_upsert(counts: DataFrame, sink: UpsertSink, checkpoint: str, available_now: bool,
                   wait: bool) -> StreamingQuery:
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -97,14 +106,14 @@ def _start_upsert(counts: DataFrame, sink: UpsertSink, checkpoint: str, availabl
 def start_weekly_tickets(spark: SparkSession, folder: str, dest: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True, wait: bool = True) -> StreamingQuery:
     counts = weekly_ticket_counts(read_stream(spark, folder, "support_tickets", max_files_per_trigger))
-    return _start_upsert(counts, UpsertSink(f"{dest}/table", ["customer_id", "week_idx"]),
+    return _start_upsert(counts, counter_sink("weekly_tickets", dest),
                          f"{dest}/_checkpoint", available_now, wait)
 
 
 def start_weekly_usage(spark: SparkSession, folder: str, dest: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True, wait: bool = True) -> StreamingQuery:
     counts = weekly_usage_totals(read_stream(spark, folder, "product_usage", max_files_per_trigger))
-    return _start_upsert(counts, UpsertSink(f"{dest}/table", ["week"]), f"{dest}/_checkpoint", available_now, wait)
+    return _start_upsert(counts, counter_sink("weekly_usage", dest), f"{dest}/_checkpoint", available_now, wait)
 
 
 def start_monthly_funnel(spark: SparkSession, folder: str, dest: str, max_files_per_trigger: int | None = None,
@@ -116,7 +125,7 @@ def start_monthly_funnel(spark: SparkSession, folder: str, dest: str, max_files_
     milestones = account_milestones(read_table(spark, dims, "accounts"), read_table(spark, dims, "opportunities"))
     milestones.select("account_id", "sql_date").write.parquet(stored)
     counts = monthly_funnel_counts(read_stream(spark, folder, "leads", max_files_per_trigger), spark.read.parquet(stored))
-    return _start_upsert(counts, UpsertSink(f"{dest}/table", ["month"]), f"{dest}/_checkpoint", available_now, wait)
+    return _start_upsert(counts, counter_sink("monthly_funnel", dest), f"{dest}/_checkpoint", available_now, wait)
 
 
 def activity_table(spark: SparkSession, dest: str) -> DataFrame:
@@ -124,17 +133,17 @@ def activity_table(spark: SparkSession, dest: str) -> DataFrame:
 
 
 def weekly_tickets_table(spark: SparkSession, dest: str) -> DataFrame:
-    return (UpsertSink(f"{dest}/table", ["customer_id", "week_idx"]).read(spark)
+    return (counter_sink("weekly_tickets", dest).read(spark)
             .select("customer_id", F.col("week_idx").cast("int"), F.col("tickets").cast("bigint")))
 
 
 def weekly_usage_table(spark: SparkSession, dest: str) -> DataFrame:
-    return UpsertSink(f"{dest}/table", ["week"]).read(spark).select(
+    return counter_sink("weekly_usage", dest).read(spark).select(
         F.col("week").cast("int"), "customers", "logins", "active_users")
 
 
 def monthly_funnel_table(spark: SparkSession, dest: str) -> DataFrame:
-    return UpsertSink(f"{dest}/table", ["month"]).read(spark).select("month", "leads", "mqls", "sqls")
+    return counter_sink("monthly_funnel", dest).read(spark).select("month", "leads", "mqls", "sqls")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) for what each sink holds once the

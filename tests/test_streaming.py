@@ -109,3 +109,24 @@ def test_fingerprints_tell_null_positions_apart(spark):
     from revlens.sources.tables import RAW_SCHEMAS
     df = spark.createDataFrame(rows, RAW_SCHEMAS["sales_activities"])
     assert feeds.dedupe_activity_stream(df).count() == 2
+
+
+def test_upkeep_keeps_the_table_and_bounds_what_readers_open(spark, scratch):
+    source, dest = os.path.join(scratch, "source"), os.path.join(scratch, "sink")
+    table = read_table(spark, data_dir("odd"), "support_tickets")
+    staged, sink = _land_files(spark, table, "support_tickets", source, 6), feeds.counter_sink("weekly_tickets", dest)
+    for upto in (2, 4):
+        _publish(staged, source, "support_tickets", upto, start=upto - 2)
+        feeds.start_weekly_tickets(spark, source, dest, max_files_per_trigger=1)
+        before = _as_set(feeds.weekly_tickets_table(spark, dest))
+        if upto == 4:  # a stop while folding: the unfinished base has no mark of completion
+            os.makedirs(f"{dest}/table/base/upto=3-unfinished")
+            assert _as_set(feeds.weekly_tickets_table(spark, dest)) == before
+        assert sink.fold(spark) and not sink.fold(spark)
+        assert _as_set(feeds.weekly_tickets_table(spark, dest)) == before
+        last, folders = sink.sources(spark)
+        assert last == upto - 1 and len(folders) == 1
+    _publish(staged, source, "support_tickets", 6, start=4)
+    feeds.start_weekly_tickets(spark, source, dest, max_files_per_trigger=1)
+    assert len(sink.sources(spark)[1]) == 3  # the base and two batches
+    assert _as_set(feeds.weekly_tickets_table(spark, dest)) == _as_set(feeds.weekly_ticket_counts(table))
