@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import sales
+from revlens.operators import deal_review, sales
 from revlens.plans.marts import deals_mart
 from revlens.sources.tables import Warehouse
 
@@ -57,3 +57,12 @@ def account_overview(spark: SparkSession, path: str) -> DataFrame:
 def open_deals_by_owner(spark: SparkSession, path: str) -> DataFrame:
     wh = Warehouse(spark, path)
     return sales.open_deals_by_owner(deals_mart(wh), wh.accounts)
+
+
+def open_deal_bridge(spark: SparkSession, path: str) -> DataFrame:
+    return deal_review.open_deal_bridge(deals_mart(Warehouse(spark, path)))
+
+
+def stale_deal_worklist(spark: SparkSession, path: str) -> DataFrame:
+    wh = Warehouse(spark, path)
+    return deal_review.stale_deal_worklist(deals_mart(wh), wh.sales_activities, wh.sales_reps)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from revlens.operators import outlook, people, reporting
+from revlens.plans import finance as finance_jobs
 from revlens.plans import marketing as marketing_jobs
 from tests.conftest import data_dir
 
@@ -71,3 +72,10 @@ def test_funnel_counts_do_not_read_spend(spark):
         assert "marketing_spend" not in job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
         assert "amount" not in job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "amount" in marketing_jobs.marketing_funnel(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_gap_causes_add_up_to_the_gap_of_the_year(spark):
+    folder = data_dir("sf0.01")
+    found = {r[0]: r[1] for r in finance_jobs.arr_gap_causes(spark, folder).groupBy("fiscal_year").agg(F.sum("gap")).collect()}
+    for r in finance_jobs.finance_overview(spark, folder).collect():
+        assert found[r.fiscal_year] == r.starting_arr + r.new_arr + r.expansion_arr - r.churn_arr - r.arr_end != 0
