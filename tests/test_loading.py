@@ -223,5 +223,11 @@ def test_integrity_gate_passes_clean_tables(spark, scratch):
             table = table.withColumn("start_date", F.col("start_date").cast("string")).withColumn(
                 "end_date", F.col("end_date").cast("string"))
         table.write.mode("overwrite").parquet(table_path(folder, name))
+    # made up for the test: a seller and a contact for every id that deals and activities name
+    deals, touches = (read_table(spark, folder, name) for name in ("opportunities", "sales_activities"))
+    sellers = deals.select("sales_rep_id").union(touches.select("rep_id")).distinct().toDF("rep_id")
+    sellers.where("rep_id is not null").write.parquet(table_path(folder, "sales_reps"))
+    people = deals.select("contact_id").distinct().where("contact_id is not null")
+    people.withColumn("account_id", F.lit(None).cast("long")).write.parquet(table_path(folder, "contacts"))
     report = integrity_report(spark, folder, enforce=True)
     assert {r.status for r in report.collect()} == {"OK"}
