@@ -109,6 +109,31 @@ def test_every_prefix_of_the_mix_is_within_a_block_of_its_weights(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string, slot int")).count() == 0
 
 
+def test_awkward_weights_are_kept_for_hundreds_of_thousands_of_slots(spark):
+    weights = {"a": 1 / 3, "b": 0.0001, "c": 2 / 3 - 0.0001}
+    shares = mixing.blocks_in_period(mixing.target_shares(spark.createDataFrame([(s, 9) for s in weights], "source string, n long"), weights))
+    plan = mixing.schedule(shares.select("source", "parts")).toPandas().sort_values("slot")
+    assert list(plan["slot"]) == list(range(plan["period"].iloc[0]))
+    order = np.tile(plan["source"].to_numpy(), -(-300_000 // len(plan)))
+    for source, weight in weights.items():
+        assert np.abs(np.cumsum(order == source) - weight * np.arange(1, len(order) + 1)).max() < 1
+
+
+def test_weights_without_a_common_period_are_kept_by_smaller_blocks(spark):
+    sizes = spark.range(300).select(F.concat(F.lit("s"), "id").alias("source"), (F.col("id") * F.col("id") + 7).alias("n"))
+    rows = mixing.blocks_in_period(mixing.target_shares(sizes)).toPandas()
+    total = np.sqrt(np.arange(300.0) ** 2 + 7).sum()
+    weight = np.sqrt(rows["source"].str[1:].astype(float) ** 2 + 7) / total
+    assert np.allclose(rows["share"] / mixing.WHOLE, weight, atol=1e-11)
+    assert (rows["parts"] >= weight * rows["full"] - 1e-6).all() and (rows["parts"] < weight * rows["full"] + 1).all()
+    # the documents of each source in its blocks: all of them once, in runs no longer than a block, in the order of slots
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.floor(F.sqrt(F.col("id") / 900))).alias("source"), F.lit(1).alias("period"), F.lit(2).alias("parts"))
+    got = mixing.mix_sources(docs, block=7).toPandas()
+    assert sorted(got["doc_id"]) == list(range(40_000)) and not got.duplicated(["slot", "place"]).any()
+    assert got["place"].between(0, 6).all() and (got.groupby("slot")["source"].nunique() == 1).all()
+    assert (got.groupby("slot")["place"].max() + 1 == got.groupby("slot").size()).all()
+
+
 def test_encoded_corpus_keeps_the_mixed_order(spark, scratch):
     rows = [(i, "en", "ab"[i % 5 == 0], f"text {i} " * (i % 7)) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")
