@@ -6,7 +6,8 @@ its distance to every code of a block. The radius grows by m bits at a time, que
 it; their original vectors then give the ranking.
 
 Queries meet all rows in blocks: a task holds one block of each, and the best of all blocks are ranked last. Inner products
-become angles by one more coordinate that gives all rows the same length.
+become angles by one more coordinate that gives all rows of a block the same length. The rows of a block are about equally
+long, as beside a much longer vector the others would all get nearly the same code.
 
 Defined results: vectors that are null, zero, of another length than most, or with null or non-finite components take no
 part; a query never finds its own id; rows that share an id count as one, with its best score.
@@ -14,6 +15,7 @@ part; a query never finds its own id; rows that share an id count as one, with i
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,29 +29,42 @@ SAMPLE = 20_000  #: vectors that the rotations are learned from
 ROWS_IN_BLOCK, QUERIES_IN_BLOCK = 16_384, 4_096
 ENOUGH = 0.02  #: share of a block that the radius must hold, at least
 LEAST = 200  #: codes that it must hold in any case
+LENGTHS_PER_DOUBLING = 3  #: ranges of length
 
 
 @dataclass(frozen=True)
 class Coder:
-    """Binary codes of vectors of equal length."""
+    """Binary codes of vectors that are brought to equal length."""
 
-    length: float  #: that all rows are brought to
     centre: np.ndarray
     directions: np.ndarray  #: one column for each bit
 
     def codes(self, x: np.ndarray, rows: bool) -> np.ndarray:
-        """Substring values; the extra coordinate is 0 for queries."""
-        square = (x**2).sum(1)
-        extra = np.sqrt(np.maximum(self.length**2 - square, 0)) if rows else np.zeros(len(x))
-        scale = self.length if rows else np.sqrt(square)[:, None]
-        bits = (np.column_stack([x, extra]) / scale - self.centre) @ self.directions > 0
+        """Substring values of a block's rows, or of queries, whose own length doesn't matter."""
+        lengths = _lengths(x)
+        bits = (_brought_to(x, lengths.max() if rows else lengths) - self.centre) @ self.directions > 0
         return np.packbits(bits, axis=1).view(np.uint16)
 
 
-def learn_codes(sample: np.ndarray, length: float, rounds: int = 20, seed: int = 3) -> Coder:
+def _lengths(x: np.ndarray) -> np.ndarray:
+    """Lengths of vectors without a zero one, also of those whose squares are no doubles."""
+    largest = np.abs(x).max(1)
+    return np.minimum(largest * np.linalg.norm(x / largest[:, None], axis=1), np.finfo(float).max)
+
+
+def _brought_to(x: np.ndarray, length: np.ndarray | float) -> np.ndarray:
+    """The vectors as parts of a length that none exceeds, with one more coordinate that makes up for what they lack."""
+    x = x / np.broadcast_to(length, len(x))[:, None]
+    return np.column_stack([x, np.sqrt(np.maximum(1 - (x**2).sum(1), 0))])
+
+
+def learn_codes(sample: np.ndarray, ranges: np.ndarray, rounds: int = 20, seed: int = 3) -> Coder:
     """Principal directions of the sample, rotated so that the signs of the coordinates lose as little as possible; several
-    rotations side by side where a code has more bits than the vectors have coordinates."""
-    x = np.column_stack([sample, np.sqrt(np.maximum(length**2 - (sample**2).sum(1), 0))]) / length
+    rotations side by side where a code has more bits than the vectors have coordinates. ranges: each vector's range of length."""
+    _, of_range = np.unique(ranges, return_inverse=True)
+    longest = np.zeros(of_range.max() + 1)
+    np.maximum.at(longest, of_range, _lengths(sample))
+    x = _brought_to(sample, longest[of_range])
     centre = x.mean(0)
     _, _, axes = np.linalg.svd((x - centre).T @ (x - centre))
     axes = axes[:min(sample.shape[1], CODE_BITS)].T
@@ -60,7 +75,7 @@ def learn_codes(sample: np.ndarray, length: float, rounds: int = 20, seed: int =
             u, _, w = np.linalg.svd(np.sign(v @ rotation).T @ v)
             rotation = (u @ w).T
         found.append(axes @ rotation)
-    return Coder(length, centre, np.column_stack(found)[:, :CODE_BITS])
+    return Coder(centre, np.column_stack(found)[:, :CODE_BITS])
 
 
 def search_block(query_codes: np.ndarray, queries: np.ndarray, codes: np.ndarray, rows: np.ndarray, k: int,
@@ -107,19 +122,27 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     values = F.col("embedding").cast("array<double>")
     good = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     vectors = vectors.where(F.col("vec_id").isNotNull() & good).select("vec_id", values.alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("_query"))
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
-    facts = vectors.agg(F.count("*").alias("rows"), F.count_if("_query").alias("queries"), F.max(norm).alias("length"), F.mode(F.size("embedding")).alias("size")).first()
+    largest = F.array_max(F.transform("embedding", F.abs))
+    norm = largest * F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + (x / largest) * (x / largest)))
+    vectors = vectors.withColumn("_range", F.floor(F.log2(F.least(norm, F.lit(sys.float_info.max))) * LENGTHS_PER_DOUBLING + 0.5).cast("int"))
+    facts = vectors.agg(F.count_if("_query").alias("queries"), F.mode(F.size("embedding"), deterministic=True).alias("size")).first()
     result = "query_id long, vec_id long, score double"
     if not facts["queries"]:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors = vectors.where(F.size("embedding") == facts["size"])
-    sample = vectors.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
-    coder = vectors.sparkSession.sparkContext.broadcast(learn_codes(_matrix(sample), facts["length"]))
-    row_blocks, query_blocks = -(-facts["rows"] // ROWS_IN_BLOCK), -(-facts["queries"] // QUERIES_IN_BLOCK)
+    sample = vectors.select("vec_id", "embedding", "_range").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
+    coder = vectors.sparkSession.sparkContext.broadcast(learn_codes(_matrix(sample), sample.column("_range").to_numpy()))
+    # a range of length is cut into blocks of its own; blocks are numbered through all ranges, of which doubles have 6,300 at most
+    ranges = vectors.groupBy("_range").agg(F.ceil(F.count("*") / ROWS_IN_BLOCK).cast("int").alias("_blocks"))
+    ranges = ranges.withColumn("_before", (F.sum("_blocks").over(W.orderBy("_range")) - F.col("_blocks")).cast("int"))
+    row_blocks, query_blocks = ranges.agg(F.sum("_blocks")).first()[0], -(-facts["queries"] // QUERIES_IN_BLOCK)
+
+    def block(blocks: Column) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
 
-    def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return df.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own),
-                         F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
+    def dealt(df: DataFrame, own: Column, other_blocks: int, names: tuple[str, str]) -> DataFrame:
+        # columns of their own, as both sides come from one table
+        return df.select(F.col("vec_id").alias("vec_id"), F.col("embedding").alias("embedding"), own.alias(names[0]), F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(names[1]))
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         empty = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
@@ -130,8 +153,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
         at, row, score = search_block(coder.value.codes(q, rows=False), q, coder.value.codes(x, rows=True), x, k, own, ids)
         return pa.table({"query_id": own[at], "vec_id": ids[row], "score": score})
 
-    rows = dealt(vectors, "rb", row_blocks, "qb", query_blocks).groupBy("qb", "rb")
-    found = dealt(vectors.where("_query"), "qb", query_blocks, "rb", row_blocks).groupBy("qb", "rb").cogroup(rows).applyInArrow(search, result)
+    rows = dealt(vectors.join(F.broadcast(ranges), "_range"), F.col("_before") + block(F.col("_blocks")), query_blocks, ("rb", "qb")).groupBy("qb", "rb")
+    queries = dealt(vectors.where("_query"), block(F.lit(query_blocks)), row_blocks, ("qb", "rb")).groupBy("qb", "rb")
+    found = queries.cogroup(rows).applyInArrow(search, result)
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

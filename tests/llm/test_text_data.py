@@ -210,3 +210,20 @@ def test_vector_search_recall_and_odd_rows(spark):
         assert len(found) == 10 and all(abs(s - scores[i]) < 1e-9 for i, s in found)
     assert hits / (10 * len(got)) >= 0.9
     assert nearest.nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("lengths", ["equal", "unequal", "one far longer"])
+def test_nearest_vectors_of_any_lengths_are_found(spark, lengths):
+    random_numbers = np.random.default_rng(5)
+    x = random_numbers.normal(size=(16_000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    if lengths == "unequal":
+        x *= random_numbers.lognormal(size=(len(x), 1))
+    elif lengths == "one far longer":
+        x[77] *= 1000
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    got = nearest.nearest_vectors(rows, F.col("vec_id") % 50 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    products = x[::50] @ x.T
+    products[np.arange(len(products)), np.arange(0, len(x), 50)] = -np.inf
+    best = np.argsort(-products, axis=1)[:, :20]
+    assert np.mean([len(got[50 * i] & set(b.tolist())) / 20 for i, b in enumerate(best)]) > 0.97
