@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import marketing, reach
+from revlens.operators import journey, marketing, reach
 from revlens.plans.marts import funnel_mart
 from revlens.session import work_dir
 from revlens.sources.tables import Warehouse
@@ -45,3 +45,8 @@ def campaign_reach(spark: SparkSession, path: str, summaries: str | None = None)
     summaries = summaries or work_dir(spark, "campaign_reach")
     reach.add_leads(wh.leads, wh.campaigns, summaries)
     return reach.campaign_reach(reach.stored_summaries(spark, summaries))
+
+
+def lead_to_cash(spark: SparkSession, path: str) -> DataFrame:
+    wh = Warehouse(spark, path)
+    return journey.lead_to_cash(wh.leads, wh.accounts, wh.campaigns, wh.opportunities, wh.customers, wh.subscriptions)
