@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from revlens.llm.store import stored
+
 BLOCK = 32  #: documents
 WHOLE = 10**12  #: parts that weights are measured in
 SHORTEST, LONGEST = 1_000, 30_000  #: full blocks in a period, with few sources; with many, at least one for each on average
@@ -115,7 +117,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block:
     rows = docs.select(*columns).crossJoin(F.broadcast(counted)).withColumn("_key", key)  # one row
     rows = rows.withColumn("_bucket", F.pmod("_key", F.greatest("_buckets", F.lit(1)))).drop("_buckets")
     sizes = rows.groupBy("source", "_bucket").agg(F.count("*").alias("n"))
-    shares = blocks_in_period(target_shares(sizes.groupBy("source").agg(F.sum("n").alias("n")), weights))
+    # a row per source, used several times below
+    shares = stored(blocks_in_period(target_shares(sizes.groupBy("source").agg(F.sum("n").alias("n")), weights)), "shares")
     before = sizes.select(F.col("source").alias("_source"), F.col("_bucket").alias("_b"),
                           (F.sum("n").over(W.partitionBy("source").orderBy("_bucket")) - F.col("n")).alias("_before"))
     # a block holds _docs / _blocks documents, at most `block`
