@@ -15,7 +15,6 @@ part; a query never finds its own id; rows that share an id count as one, with i
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,9 +121,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     values = F.col("embedding").cast("array<double>")
     good = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     vectors = vectors.where(F.col("vec_id").isNotNull() & good).select("vec_id", values.alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("_query"))
-    largest = F.array_max(F.transform("embedding", F.abs))
-    norm = largest * F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + (x / largest) * (x / largest)))
-    vectors = vectors.withColumn("_range", F.floor(F.log2(F.least(norm, F.lit(sys.float_info.max))) * LENGTHS_PER_DOUBLING + 0.5).cast("int"))
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
+    # where the squares are no doubles, the largest component is near enough
+    exponent = F.log2(norm)
+    exponent = F.when(F.abs(exponent) < 500, exponent).otherwise(F.log2(F.array_max(F.transform("embedding", F.abs))))
+    vectors = vectors.withColumn("_range", F.floor(exponent * LENGTHS_PER_DOUBLING + 0.5).cast("int"))
     facts = vectors.agg(F.count_if("_query").alias("queries"), F.mode(F.size("embedding"), deterministic=True).alias("size")).first()
     result = "query_id long, vec_id long, score double"
     if not facts["queries"]:

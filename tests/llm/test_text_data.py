@@ -227,3 +227,8 @@ def test_nearest_vectors_of_any_lengths_are_found(spark, lengths):
     products[np.arange(len(products)), np.arange(0, len(x), 50)] = -np.inf
     best = np.argsort(-products, axis=1)[:, :20]
     assert np.mean([len(got[50 * i] & set(b.tolist())) / 20 for i, b in enumerate(best)]) > 0.97
+
+
+def test_vectors_whose_squares_are_no_doubles_are_ranked(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1e-200, 0.0]), (2, [1e200, 1e200]), (3, [5e-324, 0.0]), (4, [-1e-200, 1.0])], "vec_id long, embedding array<double>")
+    assert [r["vec_id"] for r in nearest.nearest_vectors(rows, F.col("vec_id") == 0).orderBy("rank").collect()] == [2, 1, 3, 4]
