@@ -6,7 +6,9 @@ the same key or are inserted; marketing_spend, which has no key, is appended. No
 
 Keyed tables are stored in buckets of a hash of their keys. A batch rewrites the buckets that hold its keys and
 nothing else: a snapshot's manifest names the folder of every bucket, and those of unchanged buckets lie in
-earlier snapshots.
+earlier snapshots. Stored and new rows of a table meet in one shuffle, which is dealt over tasks by the hash that also picks
+the bucket, so that a task writes to one bucket and a large bucket is written by several tasks. How each row changed is
+written beside it (`_change`) and counted from there.
 
 State under `dest`: a folder per batch in `snapshots/` with its checked rows, changed buckets, manifest and
 report, and the commit log `_applied/`, one row per applied batch, written last. A batch id already in the log is
@@ -17,8 +19,9 @@ is simply run again. One writer at a time is assumed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.sources.tables import LOAD_ORDER, PRIMARY_KEYS, WAREHOUSE_SCHEMAS, table_path
@@ -26,7 +29,10 @@ from revlens.sources.warehouse import check_rows, typed_rows
 
 #: Buckets per keyed table of a new warehouse; choose as many as keep one bucket of the largest table near a gigabyte.
 BUCKETS = 16
-LOG_SCHEMA = "batch_id string, seq bigint, snapshot string, buckets int"
+#: Rows that one task merges and writes.
+ROWS_PER_TASK = 1_000_000
+#: `hashed_by` names the function that deals keys into buckets; warehouses that don't tell use xxhash64.
+LOG_SCHEMA = "batch_id string, seq bigint, snapshot string, buckets int, hashed_by string"
 MANIFEST_SCHEMA = "table_name string, bucket int, path string"
 REPORT_SCHEMA = "table_name string, rows_inserted bigint, rows_updated bigint, rows_total bigint"
 
@@ -46,8 +52,8 @@ def _latest(log: DataFrame) -> Row | None:
     return log.orderBy(F.desc("seq")).first()
 
 
-def _commit(spark: SparkSession, dest: str, batch_id: str, seq: int, snapshot: str, buckets: int) -> None:
-    spark.createDataFrame([(batch_id, seq, snapshot, buckets)], LOG_SCHEMA).write.mode("append").parquet(f"{dest}/_applied")
+def _commit(spark: SparkSession, dest: str, batch_id: str, seq: int, snapshot: str, buckets: int, hashed_by: str) -> None:
+    spark.createDataFrame([(batch_id, seq, snapshot, buckets, hashed_by)], LOG_SCHEMA).write.mode("append").parquet(f"{dest}/_applied")
 
 
 def _report(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -83,22 +89,20 @@ def _incoming(name: str, raw: DataFrame | None, held: DataFrame | None) -> DataF
         if rows is not None and key:
             retry = retry.join(rows.select(*key), key, "left_anti")
         rows = retry if rows is None else rows.unionByName(retry)
-    return rows.dropDuplicates() if rows is not None and key else rows
+    return rows
 
 
-def _changes(name: str, stored: DataFrame, valid: DataFrame) -> DataFrame:
-    """(table, inserted, updated) of a batch's valid rows against the stored rows of their buckets. A stored row counts
-    as updated only when some value changed."""
-    key = list(PRIMARY_KEYS.get(name, ()))
-    if key:
-        values = [c for c in valid.columns if c not in key]
-        old = stored.select(*key, F.struct(*values).alias("_old"))
-        counts = valid.select(*key, F.struct(*values).alias("_new")).join(old, key, "left").agg(
-            F.count_if(F.col("_old").isNull()).alias("rows_inserted"),
-            F.count_if(F.col("_old").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("rows_updated"))
-    else:
-        counts = valid.agg(F.count(F.lit(1)).alias("rows_inserted"), F.lit(0).cast("bigint").alias("rows_updated"))
-    return counts.select(F.lit(name).alias("table_name"), "rows_inserted", "rows_updated")
+def _merged(name: str, stored: DataFrame, valid: DataFrame, tasks: int) -> DataFrame:
+    """The stored rows of a keyed table with a batch's valid rows in place of those with the same key. `_change` is "inserted", or
+    "updated" where some value changed, else NULL."""
+    key = list(PRIMARY_KEYS[name])
+    row = F.struct(*[c for c in WAREHOUSE_SCHEMAS[name].names if c not in key])
+    columns = WAREHOUSE_SCHEMAS[name].names
+    rows = stored.select(*columns, F.lit(False).alias("_new")).union(valid.select(*columns, F.lit(True))).repartition(tasks, *key)
+    of_key = Window.partitionBy(*key).orderBy("_new")  # at most a stored and a new row
+    rows = rows.withColumns({"_old": F.lag(row).over(of_key), "_replaced": F.lead("_new").over(of_key).isNotNull()}).where("not _replaced")
+    change = F.when(F.col("_new") & F.col("_old").isNull(), "inserted").when(F.col("_new") & ~F.col("_old").eqNullSafe(row), "updated")
+    return rows.select(*columns, change.alias("_change"))
 
 
 def apply_batch(spark: SparkSession, dest: str, batch_id: str, batch: dict[str, DataFrame],
@@ -114,47 +118,51 @@ def apply_batch(spark: SparkSession, dest: str, batch_id: str, batch: dict[str,
     if done is not None:
         return _report(spark, done.snapshot)
     last = _latest(log)
-    seq, buckets = (last.seq + 1, last.buckets) if last is not None else (1, buckets)
+    seq, buckets, hashed_by = (last.seq + 1, last.buckets, last.hashed_by or "xxhash64") if last is not None else (1, buckets, "hash")
     manifest = read_manifest(spark, dest)
     totals = {r.table_name: r.rows_total for r in _report(spark, last.snapshot).collect()} if last is not None else {}
     snapshot = f"{dest}/snapshots/{seq:08d}-{uuid.uuid4().hex}"
     refreshed: dict[str, DataFrame] = {}
     changes: list[DataFrame] = []
+    hashed = {"hash": F.hash, "xxhash64": F.xxhash64}[hashed_by]
     for name in LOAD_ORDER:
         columns = [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
         key = list(PRIMARY_KEYS.get(name, ()))
         waiting = manifest.get(f"_held/{name}", {}).get(0)
         rows = _incoming(name, batch.get(name), spark.read.parquet(waiting) if waiting else None)
         if rows is not None:
-            bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)) if key else F.lit(seq)
+            bucket = F.pmod(hashed(*key), F.lit(buckets)) if key else F.lit(seq)
             path = table_path(f"{snapshot}/_checked", name)
-            (check_rows(name, rows, refreshed).select(*columns, "_reason", bucket.cast("int").alias("_bucket"))
+            (check_rows(name, rows, refreshed, collapse_copies=bool(key)).select(*columns, "_reason", bucket.cast("int").alias("_bucket"))
              .write.parquet(path))
             checked = spark.read.parquet(path)
             found = checked.agg(F.collect_set(F.when(F.col("_reason").isNull(), F.col("_bucket"))).alias("touched"),
-                                F.count_if(_is_orphan()).alias("held")).first()  # at most one number per bucket
+                                F.count_if(_is_orphan()).alias("held"), F.count("*").alias("rows")).first()  # at most one number per bucket
             manifest[f"_held/{name}"] = {0: path} if found.held else {}
             if found.touched:
                 stored_in = manifest.setdefault(name, {})
                 stored = _read(spark, name, [stored_in[b] for b in found.touched if b in stored_in])
                 valid = checked.where(F.col("_reason").isNull()).drop("_reason")
-                merged = valid
                 if key:
-                    kept = stored.join(valid.select(*key), key, "left_anti")
-                    merged = kept.withColumn("_bucket", bucket.cast("int")).unionByName(valid).repartition("_bucket")
+                    tasks = len(found.touched) * (1 + (totals.get(name, 0) + found.rows) // (ROWS_PER_TASK * buckets))
+                    tasks = buckets * -(-tasks // buckets)  # a multiple, so that a task's rows lie in one bucket
+                    merged = _merged(name, stored, valid, tasks).withColumn("_bucket", bucket.cast("int"))
+                else:
+                    merged = valid.withColumn("_change", F.lit("inserted"))
                 merged.write.partitionBy("_bucket").parquet(table_path(snapshot, name))
                 stored_in.update({b: f"{table_path(snapshot, name)}/_bucket={b}" for b in found.touched})
-                changes.append(_changes(name, stored, valid.drop("_bucket")))
+                changes.append(spark.read.schema("_change string").parquet(table_path(snapshot, name)).select(F.lit(name).alias("table_name"), "_change"))
         refreshed[name] = _read(spark, name, list(manifest.get(name, {}).values()))
-    counted = changes[0] if changes else spark.createDataFrame([], "table_name string, rows_inserted bigint, rows_updated bigint")
-    for c in changes[1:]:
-        counted = counted.unionByName(c)
-    by_table = {r.table_name: (r.rows_inserted, r.rows_updated) for r in counted.collect()}  # one row per table
+    by_table: dict[str, tuple[int, int]] = {}
+    if changes:
+        counted = reduce(DataFrame.union, changes).groupBy("table_name").agg(
+            F.count_if(F.col("_change") == "inserted").alias("inserted"), F.count_if(F.col("_change") == "updated").alias("updated"))
+        by_table = {r.table_name: (r.inserted, r.updated) for r in counted.collect()}  # one row per table
     report = [(name, *by_table.get(name, (0, 0)), totals.get(name, 0) + by_table.get(name, (0, 0))[0]) for name in LOAD_ORDER]
     spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.parquet(f"{snapshot}/_report")
     entries = [(name, b, path) for name, folders in manifest.items() for b, path in folders.items()]
     spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{snapshot}/_manifest")
-    _commit(spark, dest, batch_id, seq, snapshot, buckets)
+    _commit(spark, dest, batch_id, seq, snapshot, buckets, hashed_by)
     return _report(spark, snapshot)
 
 

@@ -43,20 +43,20 @@ def typed_rows(name: str, raw: DataFrame) -> DataFrame:
     return raw.select(*cols, bad.alias("_bad_date"))
 
 
-def check_rows(name: str, typed: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def check_rows(name: str, typed: DataFrame, parents: dict[str, DataFrame], collapse_copies: bool = False) -> DataFrame:
     """Tag every row with the first reason it must be rejected (`_reason`, NULL when it loads).
 
     Reasons: bad_date, null_key, duplicate_key (the key sits on two different rows: all of them go), and
     orphan_<column> (a non-NULL foreign key matching no loaded parent row). Rows are hash-partitioned on the
     primary key once; copy removal and the per-key row count both reuse that partitioning, so the checks
     cost one shuffle plus one join per foreign key (adaptive execution broadcasts small parents). Rows without a
-    foreign key spread over all tasks of its join.
+    foreign key spread over all tasks of its join. Exact copies collapse in the tables that are known for them, or if asked.
     """
     df = typed
     key = list(PRIMARY_KEYS.get(name, ()))
     if key:
         df = df.repartition(*key)
-    if name in COLLAPSE_COPIES:
+    if collapse_copies or name in COLLAPSE_COPIES:
         df = df.dropDuplicates()
     reason = F.when(F.col("_bad_date"), F.lit("bad_date"))
     if key:

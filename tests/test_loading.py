@@ -102,6 +102,28 @@ def test_refresh_rewrites_only_buckets_with_changed_keys(spark, scratch):
     assert _rows(refresh.current_tables(spark, dest)["accounts"].where("segment = 'other'")) == _rows(changed)
 
 
+def test_refresh_writes_a_large_bucket_with_several_tasks_and_splits_none(spark, scratch, monkeypatch):
+    accounts, dest = read_table(spark, data_dir("sf0.001"), "accounts"), os.path.join(scratch, "inc")
+    monkeypatch.setattr(refresh, "ROWS_PER_TASK", 10)
+    for batch in ("one", "two"):
+        refresh.apply_batch(spark, dest, batch, {"accounts": accounts.withColumn("segment", F.lit(batch))}, buckets=2)
+    tasks = 2 * (1 + 2 * accounts.count() // 20)
+    files = [len([f for f in os.listdir(folder) if f.endswith(".parquet")]) for folder in refresh.read_manifest(spark, dest)["accounts"].values()]
+    assert len(files) == 2 and min(files) > 1 and sum(files) <= tasks
+    assert _rows(refresh.current_tables(spark, dest)["accounts"]) == _rows(accounts.withColumn("segment", F.lit("two")))
+
+
+def test_refresh_keeps_the_buckets_of_an_older_warehouse(spark, scratch, monkeypatch):
+    accounts, dest = read_table(spark, data_dir("sf0.001"), "accounts"), os.path.join(scratch, "inc")
+    commit = refresh._commit
+    with monkeypatch.context() as patch:  # as written before the log named the hash
+        patch.setattr(refresh.F, "hash", refresh.F.xxhash64)
+        patch.setattr(refresh, "_commit", lambda *args: commit(*args[:-1], None))
+        refresh.apply_batch(spark, dest, "one", {"accounts": accounts})
+    refresh.apply_batch(spark, dest, "two", {"accounts": accounts.limit(3)})
+    assert _rows(refresh.current_tables(spark, dest)["accounts"]) == _rows(accounts)
+
+
 def test_refresh_stopped_before_its_commit_is_run_again(spark, scratch, monkeypatch):
     accounts = read_table(spark, data_dir("sf0.001"), "accounts")
     dest = os.path.join(scratch, "inc")
