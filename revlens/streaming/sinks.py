@@ -49,17 +49,20 @@ class UpsertSink:
         recent = self._complete(spark, "changes", folded)
         return max(recent, default=folded), [*([bases[folded]] if bases else []), *recent.values()]
 
-    def _table(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        """Latest row per key; folders in order of batches."""
+    def _table(self, spark: SparkSession, folders: list[str], columns: tuple[str, ...] = ()) -> DataFrame:
+        """Latest row per key, with all columns or the keys and `columns`; folders in order of batches."""
         schema = spark.read.parquet(folders[-1]).schema  # all are written from one query
         source = F.regexp_extract(F.col("_metadata.file_path"), "/(?:batch_id|upto)(?:=|%3D)([0-9]+)[^/]*/[^/]*$", 1).cast("long")
         rows = spark.read.schema(schema).parquet(*folders).select("*", source.alias("_batch"))
-        values = [c for c in schema.names if c not in self.keys]
+        values = [c for c in schema.names if c not in self.keys and (not columns or c in columns)]
+        if not values:
+            return rows.select(*self.keys).distinct()
         latest = F.max_by(F.struct(*values), F.col("_batch"))
         return rows.groupBy(*self.keys).agg(latest.alias("_v")).select(*self.keys, "_v.*")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._table(spark, self.sources(spark)[1])
+    def read(self, spark: SparkSession, *columns: str) -> DataFrame:
+        """The table as it stands: all columns, or the keys and `columns`, which alone are then read and shuffled."""
+        return self._table(spark, self.sources(spark)[1], columns)
 
     def fold(self, spark: SparkSession) -> bool:
         """Fold the changes so far into a new base; False if there are none since the last one."""
