@@ -3,7 +3,7 @@
 Each feed reads its table as a file stream (new files landing in the table's folder are new rows), keeps
 its progress in a checkpoint so a stopped run resumes without losing or repeating rows, and writes to a sink
 under `dest`. None of them uses a watermark: copies and late rows may arrive at any distance and a late row
-must never be dropped, so state keeps every key seen (held in the RocksDB state store at scale).
+must never be dropped, so state keeps every key seen, in RocksDB on the executors' disks, not on their heaps.
 The counters' state is small (one entry per customer-week, week or month); the activity cleaner keeps one
 fixed-size fingerprint per distinct row.
 """
@@ -14,11 +14,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from revlens.functions.dates import week_index
 from revlens.functions.keys import key_text, row_fingerprints, spread_key
 from revlens.operators.marketing import account_milestones
+from revlens.session import RECOMMENDED_CONF, session_conf
 from revlens.sources.tables import RAW_SCHEMAS, read_table
 from revlens.streaming.sinks import UpsertSink
 
@@ -31,7 +32,23 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
 
 
-def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
+def state_conf(spark: SparkSession) -> dict[str, str]:
+    """Settings of a feed's state: one part per task that the cluster runs at a time, however many partitions batch jobs use.
+
+    Every micro-batch opens and commits each part of the state, also where nothing changed, so parts beyond that only cost
+    time. Spark keeps the number and the store in the checkpoint: a feed that began with others resumes with those. Where
+    executors join only after the start, `spark.default.parallelism` should say how many tasks will run at a time.
+    """
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), provider: RECOMMENDED_CONF[provider],
+            "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}  # counting looks each key up once more
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, available_now: bool, wait: bool) -> StreamingQuery:
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    with session_conf(spark, state_conf(spark)):
+        query = writer.start()
     if wait:
         query.awaitTermination()
         if query.exception() is not None:
@@ -55,8 +72,7 @@ def start_activity_dedupe(spark: SparkSession, folder: str, dest: str, max_files
     stream = dedupe_activity_stream(read_stream(spark, folder, "sales_activities", max_files_per_trigger))
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{dest}/_checkpoint").option("path", f"{dest}/table"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), wait)
+    return _run(spark, writer, available_now, wait)
 
 
 def weekly_ticket_counts(tickets: DataFrame) -> DataFrame:
@@ -95,25 +111,24 @@ def counter_sink(counter: str, dest: str) -> UpsertSink:
     return UpsertSink(f"{dest}/table", COUNTER_KEYS[counter])
 
 
-def _start_upsert(counts: DataFrame, sink: UpsertSink, checkpoint: str, available_now: bool,
+def _start_upsert(spark: SparkSession, counts: DataFrame, sink: UpsertSink, checkpoint: str, available_now: bool,
                   wait: bool) -> StreamingQuery:
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(sink.write_batch))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), wait)
+    return _run(spark, writer, available_now, wait)
 
 
 def start_weekly_tickets(spark: SparkSession, folder: str, dest: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True, wait: bool = True) -> StreamingQuery:
     counts = weekly_ticket_counts(read_stream(spark, folder, "support_tickets", max_files_per_trigger))
-    return _start_upsert(counts, counter_sink("weekly_tickets", dest),
+    return _start_upsert(spark, counts, counter_sink("weekly_tickets", dest),
                          f"{dest}/_checkpoint", available_now, wait)
 
 
 def start_weekly_usage(spark: SparkSession, folder: str, dest: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True, wait: bool = True) -> StreamingQuery:
     counts = weekly_usage_totals(read_stream(spark, folder, "product_usage", max_files_per_trigger))
-    return _start_upsert(counts, counter_sink("weekly_usage", dest), f"{dest}/_checkpoint", available_now, wait)
+    return _start_upsert(spark, counts, counter_sink("weekly_usage", dest), f"{dest}/_checkpoint", available_now, wait)
 
 
 def start_monthly_funnel(spark: SparkSession, folder: str, dest: str, max_files_per_trigger: int | None = None,
@@ -125,7 +140,7 @@ def start_monthly_funnel(spark: SparkSession, folder: str, dest: str, max_files_
     milestones = account_milestones(read_table(spark, dims, "accounts"), read_table(spark, dims, "opportunities"))
     milestones.select("account_id", "sql_date").write.parquet(stored)
     counts = monthly_funnel_counts(read_stream(spark, folder, "leads", max_files_per_trigger), spark.read.parquet(stored))
-    return _start_upsert(counts, counter_sink("monthly_funnel", dest), f"{dest}/_checkpoint", available_now, wait)
+    return _start_upsert(spark, counts, counter_sink("monthly_funnel", dest), f"{dest}/_checkpoint", available_now, wait)
 
 
 def activity_table(spark: SparkSession, dest: str) -> DataFrame:

@@ -7,7 +7,8 @@ import shutil
 from pyspark.sql import functions as F
 
 from revlens.operators import marketing, quality
-from revlens.sources.tables import read_table
+from revlens.session import session_conf
+from revlens.sources.tables import RAW_SCHEMAS, read_table
 from revlens.streaming import feeds
 from tests.conftest import data_dir
 
@@ -101,12 +102,26 @@ def test_replayed_batch_does_not_duplicate(spark, scratch):
     assert _as_set(feeds.weekly_tickets_table(spark, dest)) == first
 
 
+def test_state_has_as_many_parts_as_tasks_run_at_a_time(spark, scratch):
+    # Made-up usage rows for the test, one of them twice.
+    rows = [(1, 0, 0.5, 2, 3, 1, 0, 0), (2, 0, 0.5, 1, 4, 1, 0, 0), (1, 0, 0.5, 2, 3, 1, 0, 0)]
+    spark.createDataFrame(rows, RAW_SCHEMAS["product_usage"]).write.parquet(f"{scratch}/source/product_usage.parquet")
+    own = {"spark.sql.shuffle.partitions": "23", "spark.sql.streaming.stateStore.providerClass":
+           "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}
+    with session_conf(spark, own):
+        query = feeds.start_weekly_usage(spark, f"{scratch}/source", f"{scratch}/sink")
+        assert {key: spark.conf.get(key) for key in own} == own
+    state = query.lastProgress["stateOperators"]
+    assert [s["numShufflePartitions"] for s in state] == [spark.sparkContext.defaultParallelism] * 2
+    assert all("rocksdbPutCount" in s["customMetrics"] for s in state)
+    assert _as_set(feeds.weekly_usage_table(spark, f"{scratch}/sink")) == [(0, 2, 7, 3)]
+
+
 def test_fingerprints_tell_null_positions_apart(spark):
     # Made-up rows for the test: equal values, NULL in different columns.
     rows = [(1, None, None, None, "email", None, "x", None, None, None),
             (1, None, None, None, "email", None, None, "x", None, None),
             (1, None, None, None, "email", None, None, "x", None, None)]
-    from revlens.sources.tables import RAW_SCHEMAS
     df = spark.createDataFrame(rows, RAW_SCHEMAS["sales_activities"])
     assert feeds.dedupe_activity_stream(df).count() == 2
 
